@@ -36,25 +36,25 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     placed = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__gr_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_pos"), _ROW_BITS)
-    local = F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    part = F.shiftright(F.col("__gr_pos"), _ROW_BITS)
+    local = F.col("__gr_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    sizes = placed.groupBy(part.alias("__gr_part")).agg(F.count(F.lit(1)).alias("__gr_size"))
     # One row per partition: a bounded table, so the window and broadcast are small.
     offsets = sizes.select(
-        "_part",
+        "__gr_part",
         F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__gr_size").over(Window.orderBy("__gr_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
-        ).alias("_offset"),
+        ).alias("__gr_offset"),
     )
     return (
-        placed.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("bigint"))
-        .drop("_part", "_pos", "_offset")
+        placed.withColumn("__gr_part", part)
+        .join(F.broadcast(offsets), "__gr_part")
+        .withColumn(name, (F.col("__gr_offset") + local + F.lit(1)).cast("bigint"))
+        .drop("__gr_part", "__gr_pos", "__gr_offset")
     )
 
 
