@@ -71,6 +71,9 @@ def format_box(box: Column) -> Column:
     Values are written as Python writes floats (shortest round-trip text,
     exponents below 1e-4 and from 1e16); a null field is ``None``.
     """
+    from boxloom.session import ship_package
+
+    ship_package()
     return _format_box_udf(box["x"], box["y"], box["width"], box["height"], box.isNotNull())
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from boxloom.functions.boxes import box_is_complete
 from boxloom.operators.ordering import global_rank
 from boxloom.operators.status import refresh_statuses
+from boxloom.session import ship_package
 from boxloom.tables import Tables, ensure_checkpoint_dir
 
 DEFAULT_BATCH_SIZE = 1_000_000
@@ -210,6 +211,7 @@ def _run_replay(
     """
     spark = events.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     batched, last = _batches(events, batch_size)
     replay_fn = _replay_labels if used_ids is not None else _replay_annotations
     empty_out = spark.createDataFrame([], _REPLAY_OUTPUT)

@@ -179,3 +179,110 @@ def dataset_roots(tasks: DataFrame) -> DataFrame:
 def file_stem_extension(images: DataFrame) -> DataFrame:
     st, ext = split_name_columns(F.col("original_filename"))
     return images.select("id", st.alias("stem"), ext.alias("extension"))
+
+
+def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(files, summary, rejects) of the YOLO export of every exportable task.
+
+    ``files``: archive_path, member_name, content, order; members are the
+    manifest, each annotated image with data (bytes unchanged) and its label
+    file when it has one.  ``summary``: task_id, archive_name, image_count,
+    label_file_count.  ``rejects``: annotated images without data.
+    """
+    ready = export_readiness(tables.tasks, tables.images, tables.annotations).where(
+        F.col("export_blocker").isNull()
+    ).select("task_id")
+    archive = F.concat(F.lit("task_"), F.col("task_id").cast("string"), F.lit("_yolo.zip"))
+    manifests = yolo_manifests(tables).select(
+        archive.alias("archive_path"),
+        F.lit("dataset.yaml").alias("member_name"),
+        F.encode("content", "UTF-8").alias("content"),
+        F.struct(F.lit(-1).cast("bigint").alias("a"), F.lit(0).alias("b")).alias("order"),
+    )
+    annotated = tables.annotations.select(F.col("image_id").alias("id")).distinct()
+    images = (
+        tables.images.select("id", "task_id", "original_filename", "data")
+        .join(annotated, "id", "left_semi")
+        .join(ready, "task_id", "left_semi")
+    )
+    with_data = images.where(F.col("data").isNotNull())
+    image_members = with_data.select(
+        "task_id",
+        archive.alias("archive_path"),
+        image_member_path(F.col("original_filename")).alias("member_name"),
+        F.col("data").alias("content"),
+        F.struct(F.col("id").alias("a"), F.lit(0).alias("b")).alias("order"),
+    )
+    labels = yolo_label_files(tables.images, tables.annotations, tables.labels).join(ready, "task_id", "left_semi")
+    label_members = labels.select(
+        "task_id",
+        archive.alias("archive_path"),
+        F.col("path").alias("member_name"),
+        F.encode("content", "UTF-8").alias("content"),
+        F.struct(F.col("image_id").alias("a"), F.lit(1).alias("b")).alias("order"),
+    )
+    files = manifests.unionByName(image_members.drop("task_id")).unionByName(label_members.drop("task_id"))
+    counts = (
+        ready.join(image_members.groupBy("task_id").agg(F.count(F.lit(1)).alias("image_count")), "task_id", "left")
+        .join(label_members.groupBy("task_id").agg(F.count(F.lit(1)).alias("label_file_count")), "task_id", "left")
+        .select(
+            "task_id",
+            archive.alias("archive_name"),
+            F.coalesce("image_count", F.lit(0)).cast("bigint").alias("image_count"),
+            F.coalesce("label_file_count", F.lit(0)).cast("bigint").alias("label_file_count"),
+        )
+    )
+    rejects = images.where(F.col("data").isNull()).select(
+        "task_id", F.col("id").alias("image_id"), F.lit("no_image_data").alias("reason")
+    )
+    return files, counts, rejects
+
+
+def _workbook_group(pdf):
+    import pandas as pd
+
+    from boxloom.sources.workbooks import workbook_bytes
+
+    pdf = pdf.sort_values("annotation_id")
+    task_id = int(pdf["task_id"].iloc[0])
+    data = pdf[pdf["annotation_id"].notna()]
+    rows = (
+        [None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in rec]
+        for rec in data[FLAT_COLUMNS].itertuples(index=False, name=None)
+    )
+    content = workbook_bytes("Annotations", FLAT_COLUMNS, rows)
+    return pd.DataFrame(
+        {
+            "task_id": [task_id],
+            "path": [f"task_{task_id}_annotations.xlsx"],
+            "row_count": [len(data)],
+            "content": [content],
+        }
+    )
+
+
+def task_workbooks(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """(workbooks, rejects): one XLSX per exportable task with its flat rows.
+
+    Tasks beyond the sheet row limit are counted first and rejected, so no
+    group larger than one sheet is ever gathered into a task.
+    """
+    from boxloom.session import ship_package
+    from boxloom.sources.workbooks import MAX_DATA_ROWS
+
+    ship_package(tables.tasks.sparkSession)
+    ready = export_readiness(tables.tasks, tables.images, tables.annotations).where(
+        F.col("export_blocker").isNull()
+    ).select("task_id")
+    rows, _ = flat_annotations(tables, with_rank=False)
+    sizes = rows.groupBy("task_id").agg(F.count(F.lit(1)).alias("_n"))
+    sized = ready.join(sizes, "task_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    fits = sized.where(F.col("_n") <= MAX_DATA_ROWS).select("task_id")
+    too_big = sized.where(F.col("_n") > MAX_DATA_ROWS).select("task_id", F.lit("sheet_row_limit").alias("reason"))
+    # An exportable task whose labels are all unknown still gets a workbook: a null row keeps its group.
+    placeholders = fits.select("task_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in FLAT_COLUMNS[1:]])
+    grouped = rows.join(fits, "task_id", "left_semi").unionByName(placeholders)
+    books = grouped.groupBy("task_id").applyInPandas(
+        _workbook_group, "task_id bigint, path string, row_count bigint, content binary"
+    )
+    return books, too_big

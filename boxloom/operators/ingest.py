@@ -29,6 +29,7 @@ from boxloom.functions.names import (
 )
 from boxloom.operators.changes import next_id_base
 from boxloom.operators.ordering import global_rank
+from boxloom.session import ship_package
 from boxloom.sources.archives import BAD_ARCHIVE, expand_archives
 from boxloom.sources.pixels import UndecodableImage, decode_image, encode_png
 from boxloom.tables import ensure_checkpoint_dir
@@ -120,6 +121,7 @@ def normalize_images(screened: DataFrame) -> DataFrame:
     reason; only candidates are decoded, the other rows pass through so the
     archives are expanded once.
     """
+    ship_package(screened.sparkSession)
     fields = [f for f in screened.schema.fields if f.name != "content"] + _DECODED_FIELDS
     return screened.mapInArrow(_normalize_batches, T.StructType(fields))
 

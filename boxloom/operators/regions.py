@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from boxloom.functions.boxes import box_is_complete, clamp_radius
 from boxloom.functions.names import crop_member_name
 from boxloom.operators.selection import annotations_for_labels
+from boxloom.session import ship_package
 from boxloom.sources.pixels import (
     UndecodableImage,
     decode_image,
@@ -76,6 +77,7 @@ def region_request_validation(requests: DataFrame, images: DataFrame, annotation
 
 def _work_items(tables: Tables, requests: DataFrame, action: str) -> DataFrame:
     """(request_id, image_id, original_filename, data, radius, boxes) for ok requests of one action."""
+    ship_package(requests.sparkSession)
     checked = validate_requests(requests, tables.images, tables.annotations)
     chosen = checked.where((F.col("outcome") == OK) & (F.col("action") == action))
     chosen_requests = requests.join(chosen.select("request_id", "radius"), "request_id")

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from boxloom.session import ship_package
+
 BAD_ARCHIVE = "bad_archive"
 OVERSIZED = "oversized_member"
 UNREADABLE = "unreadable_member"
@@ -97,4 +99,5 @@ def expand_archives(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTE
     An archive that is not a readable ZIP gives one row with error
     'bad_archive' and null member fields; an empty ZIP gives no rows.
     """
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInArrow(_expander(max_member_bytes), MEMBERS)

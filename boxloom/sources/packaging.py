@@ -102,7 +102,10 @@ def write_zip_archives(files: DataFrame, folder: str, partitions: int | None = N
     written in ascending order).  Returns the manifest
     (archive_path, member_count, bytes); it is computed by this call.
     """
+    from boxloom.session import ship_package
+
     spark = files.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     arranged = files.select("archive_path", "member_name", "content", "order").repartition(n, "archive_path").sortWithinPartitions(
         "archive_path", "order"
