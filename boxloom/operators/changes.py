@@ -181,12 +181,18 @@ def _replay_labels(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _batches(valid: DataFrame, batch_size: int) -> tuple[DataFrame, int]:
-    """Number edits into consecutive seq batches of at most batch_size."""
+    """Number edits into consecutive seq batches of at most batch_size.
+
+    A log that fits one batch needs no ranking; a longer one is ranked by a
+    range-partitioned sort and checkpointed, since the numbering depends on
+    the physical partitioning.
+    """
+    total = valid.count()
+    if total <= batch_size:
+        return valid.withColumn("batch", F.lit(0).cast("bigint")), (0 if total else -1)
     ranked = global_rank(valid, [F.col("seq").asc()], name="_pos")
     with_batch = ranked.withColumn("batch", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint"))
-    with_batch = with_batch.drop("_pos").checkpoint(eager=True)
-    last = with_batch.agg(F.max("batch")).first()[0]
-    return with_batch, (-1 if last is None else int(last))
+    return with_batch.drop("_pos").checkpoint(eager=True), (total - 1) // batch_size
 
 
 @dataclass
@@ -214,73 +220,48 @@ def _run_replay(
     ship_package(spark)
     batched, last = _batches(events, batch_size)
     replay_fn = _replay_labels if used_ids is not None else _replay_annotations
-    empty_out = spark.createDataFrame([], _REPLAY_OUTPUT)
-    outcomes = empty_out
+    outcomes = spark.createDataFrame([], _REPLAY_OUTPUT)
     deleted = spark.createDataFrame([], "id bigint")
     alive_adds = spark.createDataFrame([], "id bigint, key string")
     base = present_ids.select("id", "key")
     for b in range(last + 1):
         ev = batched.where(F.col("batch") == b).select("seq", "op", "target", "key")
-        current = base.join(deleted, "id", "left_anti").unionByName(alive_adds)
+        current = base if b == 0 else base.join(deleted, "id", "left_anti").unionByName(alive_adds)
         deletes = ev.where(F.col("op") == "delete").select(F.col("target").alias("id")).distinct()
-        n_deletes = ev.where(F.col("op") == "delete").count()
+        n_deletes = ev.agg(F.count_if(F.col("op") == "delete")).first()[0]
         with_presence = ev.join(
-            current.join(deletes, "id", "left_semi").select(
-                F.col("id").alias("target"), F.lit(True).alias("present"), F.col("key").alias("_tkey")
-            ),
+            current.join(deletes, "id", "left_semi").select(F.col("id").alias("target"), F.lit(True).alias("present")),
             "target",
             "left",
-        ).select(
-            "seq",
-            "op",
-            "target",
-            F.coalesce("present", F.lit(False)).alias("present"),
-            F.when(F.col("op") == "delete", F.col("_tkey")).otherwise(F.col("key")).alias("key"),
-        )
+        ).select("seq", "op", "target", F.coalesce("present", F.lit(False)).alias("present"), "key")
         tops = current.orderBy(F.col("id").desc()).limit(n_deletes + 1)
-        parts = [
-            with_presence.select(
-                F.lit(b).cast("bigint").alias("batch"), F.lit("event").alias("role"), "seq", "op", "target", "present", "key"
-            ),
-            tops.select(
+
+        def rows(df: DataFrame, role: str, with_seq: bool = False) -> DataFrame:
+            return df.select(
                 F.lit(b).cast("bigint").alias("batch"),
-                F.lit("top").alias("role"),
-                F.lit(None).cast("bigint").alias("seq"),
-                F.lit(None).cast("string").alias("op"),
-                F.col("id").alias("target"),
-                F.lit(True).alias("present"),
+                F.lit(role).alias("role"),
+                (F.col("seq") if with_seq else F.lit(None).cast("bigint")).alias("seq"),
+                (F.col("op") if with_seq else F.lit(None).cast("string")).alias("op"),
+                "target",
+                "present",
                 "key",
-            ),
-        ]
+            )
+
+        stacked = rows(with_presence, "event", with_seq=True).unionByName(
+            rows(tops.select(F.col("id").alias("target"), F.lit(True).alias("present"), "key"), "top")
+        )
         if keyed is not None:
             add_keys = ev.where(F.col("op") == "add").select("key").distinct()
             same_key = current.join(add_keys, "key", "left_semi")
-            parts.append(
-                same_key.select(
-                    F.lit(b).cast("bigint").alias("batch"),
-                    F.lit("keyed").alias("role"),
-                    F.lit(None).cast("bigint").alias("seq"),
-                    F.lit(None).cast("string").alias("op"),
-                    F.col("id").alias("target"),
-                    F.lit(True).alias("present"),
-                    "key",
-                )
+            stacked = stacked.unionByName(
+                rows(same_key.select(F.col("id").alias("target"), F.lit(True).alias("present"), "key"), "keyed")
             )
         if used_ids is not None:
-            parts.append(
-                used_ids.join(deletes, "id", "left_semi").select(
-                    F.lit(b).cast("bigint").alias("batch"),
-                    F.lit("used").alias("role"),
-                    F.lit(None).cast("bigint").alias("seq"),
-                    F.lit(None).cast("string").alias("op"),
-                    F.col("id").alias("target"),
-                    F.lit(None).cast("boolean").alias("present"),
-                    F.lit(None).cast("string").alias("key"),
-                )
+            in_use = used_ids.join(deletes, "id", "left_semi").select(
+                F.col("id").alias("target"), F.lit(None).cast("boolean").alias("present"), F.lit(None).cast("string").alias("key")
             )
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
+            stacked = stacked.unionByName(rows(in_use, "used"))
+        # One group per batch: the replay sees only this batch's events and the bounded top ids.
         result = stacked.groupBy("batch").applyInPandas(replay_fn, _REPLAY_OUTPUT).checkpoint(eager=True)
         accepted_deletes = (
             result.where(F.col("accepted") & F.col("new_id").isNull())
@@ -288,23 +269,21 @@ def _run_replay(
             .select(F.col("target").alias("id"))
             .distinct()
         )
-        # Adds from earlier batches die when this batch deletes their id.
-        outcomes = outcomes.join(
-            accepted_deletes.select(F.col("id").alias("new_id"), F.lit(True).alias("_gone")), "new_id", "left"
-        ).select(
-            "seq",
-            "new_id",
-            "accepted",
-            (F.col("alive") & F.col("_gone").isNull()).alias("alive"),
-            "reason",
-        )
-        outcomes = outcomes.unionByName(result).checkpoint(eager=True)
-        deleted = deleted.unionByName(accepted_deletes).distinct().checkpoint(eager=True)
-        alive_adds = (
-            outcomes.where(F.col("alive"))
-            .join(batched.select("seq", "key"), "seq")
-            .select(F.col("new_id").alias("id"), "key")
-        )
+        if b == 0:
+            outcomes, deleted = result, accepted_deletes
+        else:
+            # Adds from earlier batches die when this batch deletes their id.
+            outcomes = outcomes.join(
+                accepted_deletes.select(F.col("id").alias("new_id"), F.lit(True).alias("_gone")), "new_id", "left"
+            ).select("seq", "new_id", "accepted", (F.col("alive") & F.col("_gone").isNull()).alias("alive"), "reason")
+            outcomes = outcomes.unionByName(result).checkpoint(eager=True)
+            deleted = deleted.unionByName(accepted_deletes).distinct().checkpoint(eager=True)
+        if b < last:
+            alive_adds = (
+                outcomes.where(F.col("alive"))
+                .join(batched.select("seq", "key"), "seq")
+                .select(F.col("new_id").alias("id"), "key")
+            )
     return ReplayResult(outcomes=outcomes, deleted_ids=deleted)
 
 
@@ -334,10 +313,20 @@ def classify_annotation_edits(edits: DataFrame, images: DataFrame) -> DataFrame:
     return checked.withColumn("static_reason", reason).drop("_image_known")
 
 
+@dataclass
+class AnnotationReplay:
+    classified: DataFrame  # the deduplicated log with static_reason
+    outcomes: DataFrame  # seq, new_id, accepted, alive, reason
+    deleted_ids: DataFrame  # id
+    survivors: DataFrame  # id, image_id, label_id, bounding_box: adds alive at the end
+    final: DataFrame  # the annotations table after the log
+
+
 def replay_annotation_edits(
     edits: DataFrame, annotations: DataFrame, images: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(classified, outcomes, final_annotations) for an annotation edit log."""
+) -> AnnotationReplay:
+    """Replay an annotation edit log against ``annotations``."""
+    # Checkpointed so that the many uses below see a leaf, not the whole log plan.
     classified = classify_annotation_edits(edits, images).checkpoint(eager=True)
     events = classified.where(F.col("static_reason").isNull()).select(
         "seq", "op", F.col("annotation_id").alias("target"), F.lit(None).cast("string").alias("key")
@@ -351,41 +340,67 @@ def replay_annotation_edits(
     final = annotations.join(replay.deleted_ids, "id", "left_anti").select(
         "id", "image_id", "label_id", "bounding_box"
     ).unionByName(survivors)
-    return classified, replay.outcomes, final
+    return AnnotationReplay(classified, replay.outcomes, replay.deleted_ids, survivors, final)
 
 
-def apply_annotation_edits(
-    tables: Tables, edits: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
-) -> AnnotationEditResult:
-    """Apply an annotation edit log in seq order and refresh touched statuses."""
-    classified, outcomes, final = replay_annotation_edits(edits, tables.annotations, tables.images, batch_size)
-    with_op = outcomes.join(classified.select("seq", "op", "image_id", "annotation_id"), "seq")
-    rejects = classified.where(F.col("static_reason").isNotNull()).select(
+def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rejects, touched_image_ids, removed_rows) of a replay against the table it started from.
+
+    ``removed_rows`` (id, image_id, label_id, origin) are the rows accepted
+    deletes took away: origin 'start' for rows of the starting table, 'added'
+    for rows added earlier in the same log.
+    """
+    with_op = replay.outcomes.join(
+        replay.classified.select("seq", "op", "image_id", "label_id", "annotation_id"), "seq"
+    ).checkpoint(eager=True)
+    rejects = replay.classified.where(F.col("static_reason").isNotNull()).select(
         "seq", "op", F.col("static_reason").alias("reason")
     ).unionByName(with_op.where(~F.col("accepted")).select("seq", "op", "reason"))
-    # Images touched: those of accepted adds and of the rows accepted deletes removed.
     added_images = with_op.where(F.col("accepted") & (F.col("op") == "add")).select(F.col("image_id").alias("id"))
     removed = with_op.where(F.col("accepted") & (F.col("op") == "delete")).select(
         F.col("annotation_id").alias("target"), "seq"
     )
-    removed_originals = removed.join(
-        tables.annotations.select(F.col("id").alias("target"), F.col("image_id").alias("id")), "target"
-    ).select("id")
-    add_rows = with_op.where(F.col("op") == "add").select(F.col("new_id").alias("target"), "seq", "image_id")
-    removed_adds = (
-        removed.alias("d")
-        .join(add_rows.alias("a"), (F.col("d.target") == F.col("a.target")) & (F.col("a.seq") < F.col("d.seq")))
-        .select(F.col("a.image_id").alias("id"))
+    # A delete removes the row its target named at that moment: the latest earlier add of
+    # that id, else the starting row.
+    add_rows = with_op.where(F.col("op") == "add").select(
+        F.col("new_id").alias("target"), F.col("seq").alias("add_seq"), "image_id", "label_id"
+    )
+    candidates = removed.join(add_rows, "target", "left").where(
+        F.col("add_seq").isNull() | (F.col("add_seq") < F.col("seq"))
+    )
+    from pyspark.sql import Window
+
+    latest = candidates.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("seq").orderBy(F.col("add_seq").desc_nulls_last()))
+    ).where(F.col("_r") == 1)
+    from_adds = latest.where(F.col("add_seq").isNotNull()).select(
+        F.col("target").alias("id"), "image_id", "label_id", F.lit("added").alias("origin")
+    )
+    from_start = (
+        removed.join(latest.where(F.col("add_seq").isNotNull()).select("seq"), "seq", "left_anti")
+        .join(annotations.select(F.col("id").alias("target"), "image_id", "label_id"), "target")
+        .select(F.col("target").alias("id"), "image_id", "label_id", F.lit("start").alias("origin"))
     )
-    touched_ids = added_images.unionByName(removed_originals).unionByName(removed_adds).distinct()
-    touched, new_images, new_tasks = refresh_statuses(tables.tasks, tables.images, final, touched_ids)
+    removed_rows = from_adds.unionByName(from_start).checkpoint(eager=True)
+    touched = added_images.unionByName(removed_rows.select(F.col("image_id").alias("id"))).distinct()
+    return rejects, touched, removed_rows
+
+
+def apply_annotation_edits(
+    tables: Tables, edits: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
+) -> AnnotationEditResult:
+    """Apply an annotation edit log in seq order and refresh touched statuses."""
+    replay = replay_annotation_edits(edits, tables.annotations, tables.images, batch_size)
+    rejects, touched_ids, _ = edit_effects(replay, tables.annotations)
+    touched, new_images, new_tasks = refresh_statuses(tables.tasks, tables.images, replay.final, touched_ids)
+    outcomes = replay.outcomes.join(replay.classified.select("seq", "op"), "seq")
     return AnnotationEditResult(
-        annotations=final,
+        annotations=replay.final,
         images=new_images,
         tasks=new_tasks,
         rejects=rejects,
         touched=touched,
-        outcomes=with_op.select("seq", "op", "new_id", "accepted"),
+        outcomes=outcomes.select("seq", "op", "new_id", "accepted"),
     )
 
 
