@@ -182,3 +182,17 @@ ANNOTATED_IMAGES_SQL = """
 SELECT i.id, i.task_id, count(*)::BIGINT AS annotation_count
 FROM images i JOIN annotations a ON a.image_id = i.id GROUP BY i.id, i.task_id
 """
+
+
+def approx_top_labels(spark: SparkSession, root: str) -> DataFrame:
+    from boxloom.operators import approx
+
+    t = load_tables(spark, root)
+    return approx.approx_top_labels(t.annotations, t.labels)
+
+
+def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    from boxloom.operators import approx
+
+    t = load_tables(spark, root)
+    return approx.approx_label_counts(t.annotations, t.labels)
