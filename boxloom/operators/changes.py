@@ -180,19 +180,20 @@ def _replay_labels(pdf: pd.DataFrame) -> pd.DataFrame:
     return _replay(pdf, check_in_use=True)
 
 
-def _batches(valid: DataFrame, batch_size: int) -> tuple[DataFrame, int]:
+def _batches(valid: DataFrame, batch_size: int) -> tuple[DataFrame, int, int]:
     """Number edits into consecutive seq batches of at most batch_size.
 
     A log that fits one batch needs no ranking; a longer one is ranked by a
     range-partitioned sort and checkpointed, since the numbering depends on
     the physical partitioning.
     """
-    total = valid.count()
+    stats = valid.agg(F.count(F.lit(1)), F.count_if(F.col("op") == "delete")).first()
+    total, deletes = stats[0], stats[1]
     if total <= batch_size:
-        return valid.withColumn("batch", F.lit(0).cast("bigint")), (0 if total else -1)
+        return valid.withColumn("batch", F.lit(0).cast("bigint")), (0 if total else -1), deletes
     ranked = global_rank(valid, [F.col("seq").asc()], name="_pos")
     with_batch = ranked.withColumn("batch", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint"))
-    return with_batch.drop("_pos").checkpoint(eager=True), (total - 1) // batch_size
+    return with_batch.drop("_pos").checkpoint(eager=True), (total - 1) // batch_size, deletes
 
 
 @dataclass
@@ -218,7 +219,7 @@ def _run_replay(
     spark = events.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    batched, last = _batches(events, batch_size)
+    batched, last, n_deletes_first = _batches(events, batch_size)
     replay_fn = _replay_labels if used_ids is not None else _replay_annotations
     outcomes = spark.createDataFrame([], _REPLAY_OUTPUT)
     deleted = spark.createDataFrame([], "id bigint")
@@ -228,7 +229,7 @@ def _run_replay(
         ev = batched.where(F.col("batch") == b).select("seq", "op", "target", "key")
         current = base if b == 0 else base.join(deleted, "id", "left_anti").unionByName(alive_adds)
         deletes = ev.where(F.col("op") == "delete").select(F.col("target").alias("id")).distinct()
-        n_deletes = ev.agg(F.count_if(F.col("op") == "delete")).first()[0]
+        n_deletes = n_deletes_first if b == 0 and last == 0 else ev.agg(F.count_if(F.col("op") == "delete")).first()[0]
         with_presence = ev.join(
             current.join(deletes, "id", "left_semi").select(F.col("id").alias("target"), F.lit(True).alias("present")),
             "target",
@@ -352,7 +353,7 @@ def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[Data
     """
     with_op = replay.outcomes.join(
         replay.classified.select("seq", "op", "image_id", "label_id", "annotation_id"), "seq"
-    ).checkpoint(eager=True)
+    )
     rejects = replay.classified.where(F.col("static_reason").isNotNull()).select(
         "seq", "op", F.col("static_reason").alias("reason")
     ).unionByName(with_op.where(~F.col("accepted")).select("seq", "op", "reason"))
@@ -381,7 +382,7 @@ def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[Data
         .join(annotations.select(F.col("id").alias("target"), "image_id", "label_id"), "target")
         .select(F.col("target").alias("id"), "image_id", "label_id", F.lit("start").alias("origin"))
     )
-    removed_rows = from_adds.unionByName(from_start).checkpoint(eager=True)
+    removed_rows = from_adds.unionByName(from_start)
     touched = added_images.unionByName(removed_rows.select(F.col("image_id").alias("id"))).distinct()
     return rejects, touched, removed_rows
 
@@ -392,7 +393,9 @@ def apply_annotation_edits(
     """Apply an annotation edit log in seq order and refresh touched statuses."""
     replay = replay_annotation_edits(edits, tables.annotations, tables.images, batch_size)
     rejects, touched_ids, _ = edit_effects(replay, tables.annotations)
-    touched, new_images, new_tasks = refresh_statuses(tables.tasks, tables.images, replay.final, touched_ids)
+    touched, new_images, new_tasks = refresh_statuses(
+        tables.tasks, tables.images, replay.final, touched_ids, checkpoint_small=True
+    )
     outcomes = replay.outcomes.join(replay.classified.select("seq", "op"), "seq")
     return AnnotationEditResult(
         annotations=replay.final,

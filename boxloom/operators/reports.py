@@ -169,9 +169,13 @@ def _overview_rows(tasks: DataFrame, tables: Tables) -> DataFrame:
 
 
 def task_overview(tables: Tables) -> DataFrame:
-    """Every task with image progress and per-label counts, ranked newest first."""
+    """Every task with image progress and per-label counts, ranked newest first.
+
+    Only the task keys go through the ranking sort; the overview rows join
+    the ranks by id.
+    """
     rows = _overview_rows(tables.tasks, tables)
-    ranked = global_rank(rows, newest_first_order())
+    ranked = rows.join(tasks_newest_first(tables.tasks), "id")
     return ranked.select(
         "rank", "id", "name", "status", "created_at", "total_images", "labeled_images", "annotation_summary"
     )

@@ -63,7 +63,11 @@ def derive_task_status(tasks: DataFrame, image_status: DataFrame, status_col: st
 
 
 def refresh_statuses(
-    tasks: DataFrame, images: DataFrame, annotations: DataFrame, touched_image_ids: DataFrame
+    tasks: DataFrame,
+    images: DataFrame,
+    annotations: DataFrame,
+    touched_image_ids: DataFrame,
+    checkpoint_small: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Recompute statuses of touched images and then of their tasks only.
 
@@ -82,6 +86,9 @@ def refresh_statuses(
         "task_id",
         F.when(F.col("_annotated"), F.lit(LABELED)).otherwise(F.lit(UNLABELED)).alias("new_status"),
     )
+    if checkpoint_small:
+        # The touched set is small next to the tables; materialising it keeps the merges simple.
+        new_image_status = new_image_status.checkpoint(eager=True)
     merged_images = images.join(
         new_image_status.select("id", "new_status"), "id", "left"
     ).withColumn("status", F.coalesce(F.col("new_status"), F.col("status"))).drop("new_status")
@@ -97,6 +104,8 @@ def refresh_statuses(
         F.col("task_id").alias("id"),
         task_status_from(F.col("_labeled"), F.col("_images"), F.lit(None).cast("string")).alias("new_status"),
     )
+    if checkpoint_small:
+        new_task_status = new_task_status.checkpoint(eager=True)
     merged_tasks = tasks.join(new_task_status, "id", "left").withColumn(
         "status", F.coalesce(F.col("new_status"), F.col("status"))
     ).drop("new_status")
