@@ -206,3 +206,20 @@ CLAMPED_BLUR_RADIUS_SQL = """
 SELECT request_id, CASE WHEN blur_radius IS NULL THEN NULL ELSE greatest(1, least(blur_radius, 50)) END::INT AS radius
 FROM region_requests
 """
+
+TASK_IMAGES_SQL = """
+SELECT id, task_id, original_filename, status, width, height, base64(data) AS data_base64 FROM images
+"""
+
+FILE_STEM_EXTENSION_SQL = """
+WITH e AS (SELECT id, original_filename AS n,
+                  regexp_extract(original_filename, '(?s)^(?:.*/)?\\.*[^./][^/]*(\\.[^./]*)$', 1) AS ext
+           FROM images)
+SELECT id, left(n, length(n) - length(ext)) AS stem, ext AS extension FROM e
+"""
+
+EXPORT_MEMBER_PATHS_SQL = """
+WITH s AS (""" + FILE_STEM_EXTENSION_SQL + """)
+SELECT i.id, 'images/' || i.original_filename AS image_path, 'labels/' || s.stem || '.txt' AS label_path
+FROM images i JOIN s ON s.id = i.id
+"""

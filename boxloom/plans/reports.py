@@ -196,3 +196,13 @@ def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
 
     t = load_tables(spark, root)
     return approx.approx_label_counts(t.annotations, t.labels)
+
+LABELS_BY_NAME_SQL = """
+SELECT id, name, row_number() OVER (ORDER BY name COLLATE "binary", id)::BIGINT AS rank FROM box_labels
+"""
+
+APPROX_LABEL_COUNTS_SQL = """
+SELECT l.id AS label_id, l.name, count(*)::BIGINT AS approx_count
+FROM annotations a JOIN box_labels l ON a.label_id = l.id
+GROUP BY l.id, l.name
+"""
