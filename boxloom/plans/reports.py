@@ -206,3 +206,22 @@ SELECT l.id AS label_id, l.name, count(*)::BIGINT AS approx_count
 FROM annotations a JOIN box_labels l ON a.label_id = l.id
 GROUP BY l.id, l.name
 """
+
+DASHBOARD_SUMMARY_SQL = """
+WITH o AS (""" + TASK_OVERVIEW_SQL + """),
+top AS (""" + TOP_LABELS_SQL + """)
+SELECT (SELECT count(*) FROM tasks)::BIGINT AS total_tasks,
+       (SELECT count(*) FROM images)::BIGINT AS total_images,
+       (SELECT count(*) FROM box_labels)::BIGINT AS total_labels,
+       (SELECT count(*) FROM annotations)::BIGINT AS total_annotations,
+       (SELECT coalesce(map_from_entries(list({'k': status, 'v': n})), MAP {})
+          FROM (SELECT status, count(*)::BIGINT AS n FROM tasks WHERE status IS NOT NULL GROUP BY status)) AS task_status_counts,
+       (SELECT coalesce(map_from_entries(list({'k': status, 'v': n})), MAP {})
+          FROM (SELECT status, count(*)::BIGINT AS n FROM images WHERE status IS NOT NULL GROUP BY status)) AS image_status_counts,
+       (SELECT coalesce(list({'name': name, 'count': annotation_count} ORDER BY rank), [])
+          FROM top) AS top_labels,
+       (SELECT coalesce(list({'id': id, 'name': name, 'status': status, 'created_at': created_at,
+                              'total_images': total_images, 'labeled_images': labeled_images,
+                              'annotation_summary': annotation_summary} ORDER BY rank), [])
+          FROM o WHERE rank <= 5) AS recent_tasks
+"""

@@ -63,13 +63,21 @@ def spark_rows(df):
     return cols, [tuple(zip(cols, (normalize(v) for v in row))) for row in df.collect()]
 
 
+def _sort_maps(rows, map_columns):
+    """Map values compare as sets of entries."""
+    if not map_columns:
+        return rows
+    return [tuple((c, tuple(sorted(v)) if c in map_columns and v is not None else v) for c, v in row) for row in rows]
+
+
 def key(row):
     return repr(row)
 
 
-def assert_same(df, root: str, sql: str):
+def assert_same(df, root: str, sql: str, map_columns=()):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(root, sql)
+    s_rows, d_rows = _sort_maps(s_rows, map_columns), _sort_maps(d_rows, map_columns)
     assert s_cols == d_cols, (s_cols, d_cols)
     s_sorted = sorted(s_rows, key=key)
     d_sorted = sorted(d_rows, key=key)
