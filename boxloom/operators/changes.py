@@ -301,7 +301,14 @@ class AnnotationEditResult:
 def classify_annotation_edits(edits: DataFrame, images: DataFrame) -> DataFrame:
     """Edits deduplicated by seq with a static ``reason`` (null when it needs the replay)."""
     log = dedupe_log(edits)
-    known = images.select(F.col("id").alias("image_id"), F.lit(True).alias("_image_known"))
+    # The image ids the log mentions are few; the image table is filtered by them
+    # (a broadcastable semi join) instead of being shuffled whole.
+    mentioned = log.select("image_id").where(F.col("image_id").isNotNull()).distinct()
+    known = (
+        images.select(F.col("id").alias("image_id"))
+        .join(mentioned, "image_id", "left_semi")
+        .select("image_id", F.lit(True).alias("_image_known"))
+    )
     checked = log.join(known, "image_id", "left")
     op = F.col("op")
     add_incomplete = F.col("label_id").isNull() | ~box_is_complete(F.col("bounding_box"))

@@ -65,7 +65,13 @@ class _ArchiveWriter:
         self.zip.close()
         self.stream.close()
         size = self.fs.get_file_info(self.temp).size
-        self.fs.move(self.temp, self.final)
+        try:
+            self.fs.move(self.temp, self.final)
+        except OSError:
+            # Another attempt of this task already published the archive; drop our own copy.
+            if self.fs.get_file_info(self.final).type != pafs.FileType.File:
+                raise
+            self.fs.delete_file(self.temp)
         return self.name, self.count, int(size or 0)
 
 
