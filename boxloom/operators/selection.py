@@ -107,3 +107,9 @@ def export_readiness(tasks: DataFrame, images: DataFrame, annotations: DataFrame
 
 def clamped_blur_radius(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", clamp_radius(F.col("blur_radius")).alias("radius"))
+
+
+def by_ids(table: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Rows of ``table`` whose ``key`` is among ``ids`` (first column); a semi join, so repeats add nothing."""
+    wanted = ids.select(F.col(ids.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return table.join(wanted, key, "left_semi")

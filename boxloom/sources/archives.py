@@ -101,3 +101,22 @@ def expand_archives(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTE
     """
     ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInArrow(_expander(max_member_bytes), MEMBERS)
+
+
+def read_inbox(spark, folder: str) -> DataFrame:
+    """The upload inbox as rows (path, name, modification_time, length, content).
+
+    Uses Spark's binaryFile source, which does not list files whose names
+    start with '_' or '.', nor zero-byte files; such uploads need the listing
+    to come from elsewhere (the jobs accept any DataFrame of this shape).
+    """
+    from pyspark.sql import functions as F
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return listing.select(
+        "path",
+        F.substring_index("path", "/", -1).alias("name"),
+        "modification_time",
+        "length",
+        "content",
+    )
