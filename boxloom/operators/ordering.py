@@ -19,11 +19,6 @@ from boxloom.tables import ensure_checkpoint_dir
 _ROW_BITS = 33
 
 
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
-
-
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row under ``order``.
 
@@ -32,9 +27,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     by the trailing ones and no key range lands whole in one task.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or _partitions(df)
+    # Without an explicit count, adaptive execution merges neighbouring key ranges of small inputs.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     placed = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("__gr_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)

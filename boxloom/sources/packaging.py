@@ -112,8 +112,8 @@ def write_zip_archives(files: DataFrame, folder: str, partitions: int | None = N
 
     spark = files.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    arranged = files.select("archive_path", "member_name", "content", "order").repartition(n, "archive_path").sortWithinPartitions(
+    arranged = files.select("archive_path", "member_name", "content", "order")
+    arranged = (arranged.repartition(partitions, "archive_path") if partitions else arranged.repartition("archive_path")).sortWithinPartitions(
         "archive_path", "order"
     )
     manifest_path = folder.rstrip("/") + "/_manifest"

@@ -8,6 +8,7 @@ selects ``images.data`` never reads pixel bytes.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -64,13 +65,18 @@ def scratch_root(spark: SparkSession) -> str:
 
     Jobs that write results put them under a fresh sub-folder of
     ``spark.checkpoint.dir`` so that executors on every node can reach them.
+    Only a local session without that setting gets a new folder of its own,
+    since all its tasks share one machine; a cluster session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs that write outputs need a shared folder")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        return spark.sparkContext.getCheckpointDir()
+    raise ValueError("spark.checkpoint.dir is not set; jobs that write outputs need a shared folder")
 
 
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
