@@ -148,6 +148,25 @@ def register_tasks(uploads: DataFrame, tasks: DataFrame, now: datetime.datetime
     )
 
 
+# Target bytes of archive content per task for expansion and decoding.
+BYTES_PER_TASK = 64 * 1024 * 1024
+
+
+def work_partitions(uploads: DataFrame) -> tuple[int, int]:
+    """Task counts for expansion and decoding, from the listing's byte lengths.
+
+    Explicit counts keep CPU-heavy Python stages spread over the cluster;
+    left to adaptive execution, small byte volumes would collapse into one task.
+    """
+    stats = uploads.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    archives, total = int(stats[0]), int(stats[1])
+    parallel = uploads.sparkSession.sparkContext.defaultParallelism
+    by_bytes = total // BYTES_PER_TASK + 1
+    archive_parts = max(1, min(archives, max(parallel, by_bytes)))
+    member_parts = max(parallel, 4 * by_bytes)
+    return archive_parts, member_parts
+
+
 @dataclass
 class IngestResult:
     registered: DataFrame  # path, task_id, name, status (final), created_at
@@ -175,7 +194,12 @@ def ingest_archives(
     if task_base is not None:
         registered = registered.withColumn("task_id", F.col("task_id") - F.lit(next_id_base(tasks)) + F.lit(task_base))
     registered = registered.checkpoint(eager=True)
-    everything = normalize_images(screen_entries(expand_archives(uploads))).checkpoint(eager=True)
+    archive_parts, member_parts = work_partitions(uploads)
+    spread = uploads.repartition(archive_parts, "path")
+    members = screen_entries(expand_archives(spread))
+    # Decoding is the costly step: members of one large archive are spread over many tasks.
+    members = members.repartition(member_parts, "path", "entry_index")
+    everything = normalize_images(members).checkpoint(eager=True)
     members = everything.where(F.col("error").isNull())
     bad = everything.where(F.col("error") == BAD_ARCHIVE).select("path").distinct()
     kept = members.where(F.col("ok")).join(registered.select("path", "task_id"), "path")

@@ -89,11 +89,16 @@ def _work_items(tables: Tables, requests: DataFrame, action: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("annotation_id", "bounding_box"))).alias("boxes")
     )
     pixels = tables.images.select(F.col("id").alias("image_id"), "original_filename", "data")
-    return (
+    items = (
         grouped.join(chosen.select("request_id", "radius"), "request_id")
         .join(pixels, "image_id")
         .select("request_id", "image_id", "original_filename", "data", "radius", "boxes")
     )
+    # Pixel work is CPU-bound Python: spread the items over every core rather than
+    # leaving them in the few partitions the image scan happens to have.
+    spark = requests.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return items.repartition(parts, "request_id", "image_id")
 
 
 def _pixel_box(box):
