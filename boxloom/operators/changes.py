@@ -107,26 +107,26 @@ def _replay(pdf: pd.DataFrame, check_in_use: bool) -> pd.DataFrame:
         key_of[tid] = tkey
         if tkey is not None:
             key_count[tkey] = key_count.get(tkey, 0) + 1
-    for _, row in events.iterrows():
-        if row["op"] == "delete" and pd.notna(row["target"]):
-            t = int(row["target"])
-            if t not in present:
-                present[t] = bool(row["present"]) if pd.notna(row["present"]) else False
+    deletes = events[(events["op"] == "delete") & events["target"].notna()]
+    for target, flag in zip(deletes["target"].astype("int64").tolist(), deletes["present"].tolist()):
+        if target not in present:
+            present[target] = bool(flag) if flag is not None and not pd.isna(flag) else False
     # Present ids holding a key an add asks about, but not among the tops.
-    for _, row in pdf[pdf["role"] == "keyed"].iterrows():
-        t = int(row["target"])
-        if t not in present:
-            present[t] = True
-            key_of[t] = row["key"]
-            key_count[row["key"]] = key_count.get(row["key"], 0) + 1
-        elif present[t] and key_of.get(t) is None:
-            key_of[t] = row["key"]
-            key_count[row["key"]] = key_count.get(row["key"], 0) + 1
+    keyed = pdf[pdf["role"] == "keyed"]
+    for target, key in zip(keyed["target"].astype("int64").tolist(), keyed["key"].tolist()):
+        if target not in present:
+            present[target] = True
+            key_of[target] = key
+            key_count[key] = key_count.get(key, 0) + 1
+        elif present[target] and key_of.get(target) is None:
+            key_of[target] = key
+            key_count[key] = key_count.get(key, 0) + 1
     top = _TopIds(tops["target"].astype("int64").tolist(), present)
     h = top.top()
     last_assigner: dict[int, int] = {}
     out_seq, out_new, out_ok, out_reason = [], [], [], []
-    for seq, op, target, key in zip(events["seq"], events["op"], events["target"], events["key"]):
+    columns = (events["seq"].tolist(), events["op"].tolist(), events["target"].tolist(), events["key"].tolist())
+    for seq, op, target, key in zip(*columns):
         seq = int(seq)
         if op == "add":
             if key is not None and pd.notna(key) and key_count.get(key, 0) > 0:
