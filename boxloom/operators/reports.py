@@ -145,11 +145,15 @@ def _summaries(counts: DataFrame) -> DataFrame:
     )
 
 
-def _overview_rows(tasks: DataFrame, tables: Tables) -> DataFrame:
+def _overview_rows(tasks: DataFrame, tables: Tables, few: bool = False) -> DataFrame:
+    """Overview fields of ``tasks``; with ``few`` the annotations are first cut to those tasks' images."""
     task_ids = tasks.select(F.col("id").alias("task_id"))
     images = tables.images.select("id", "task_id", "status").join(task_ids, "task_id", "left_semi")
     progress = task_progress(tasks, images)
-    counts = task_label_counts(images, tables.annotations, tables.labels)
+    annotations = tables.annotations
+    if few:
+        annotations = annotations.join(images.select(F.col("id").alias("image_id")), "image_id", "left_semi")
+    counts = task_label_counts(images, annotations, tables.labels)
     summary = _summaries(counts)
     empty = F.array().cast("array<struct<label_name:string,count:bigint>>")
     return (
@@ -184,7 +188,7 @@ def task_overview(tables: Tables) -> DataFrame:
 def recent_tasks(tables: Tables, n: int = RECENT_TASKS) -> DataFrame:
     """The n newest tasks with overview fields; the limit comes before the joins."""
     newest = top_n(tables.tasks.select("id", "name", "status", "created_at"), newest_first_order(), n)
-    rows = _overview_rows(newest.drop("rank"), tables).join(newest.select("id", "rank"), "id")
+    rows = _overview_rows(newest.drop("rank"), tables, few=True).join(newest.select("id", "rank"), "id")
     return rows.select(
         "rank", "id", "name", "status", "created_at", "total_images", "labeled_images", "annotation_summary"
     )
