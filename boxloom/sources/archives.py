@@ -103,20 +103,36 @@ def expand_archives(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTE
     return archives.select("path", "content").mapInArrow(_expander(max_member_bytes), MEMBERS)
 
 
-def read_inbox(spark, folder: str) -> DataFrame:
-    """The upload inbox as rows (path, name, modification_time, length, content).
+# The columns Spark's binaryFile source produces.
+BINARY_FILE_LISTING = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
 
-    Uses Spark's binaryFile source, which does not list files whose names
-    start with '_' or '.', nor zero-byte files; such uploads need the listing
-    to come from elsewhere (the jobs accept any DataFrame of this shape).
-    """
+
+def listing_to_archives(listing: DataFrame) -> DataFrame:
+    """binaryFile rows as inbox rows (path, name, modification_time, length, content)."""
     from pyspark.sql import functions as F
 
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return listing.select(
         "path",
         F.substring_index("path", "/", -1).alias("name"),
-        "modification_time",
+        F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
+
+
+def read_inbox(spark, folder: str) -> DataFrame:
+    """The upload inbox as rows (path, name, modification_time, length, content).
+
+    Uses Spark's binaryFile source, which does not list files whose names
+    start with '_' or '.', nor zero-byte files; such uploads need the listing
+    to come from elsewhere (the jobs accept any DataFrame of this shape).
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return listing_to_archives(listing)

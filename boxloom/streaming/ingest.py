@@ -93,11 +93,27 @@ def start_ingest_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(schemas.ARCHIVES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source)
+    """Start ingesting from ``source``.
+
+    ``source_format`` 'binaryFile' watches a folder of uploaded files (Spark
+    does not list names starting with '_' or '.', nor zero-byte files);
+    'parquet' reads rows of the inbox listing schema from Parquet files.
+    """
+    if source_format == "binaryFile":
+        from boxloom.sources.archives import BINARY_FILE_LISTING, listing_to_archives
+
+        reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_LISTING)
+        reader = reader.option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = listing_to_archives(reader.load(source))
+    else:
+        reader = spark.readStream.schema(schemas.ARCHIVES)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = reader.parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         process_archive_batch(spark, tasks, images, batch, batch_id, state_dir)

@@ -95,3 +95,41 @@ def test_ingest_stream_restart_never_duplicates(spark):
     assert {r.path: r.image_count for r in report if r.image_count} == want
     statuses = {r.path: r.status for r in batch.registered.collect()}
     assert {r.path: r.status for r in report} == statuses
+
+
+def test_ingest_stream_from_an_inbox_folder(spark):
+    import io
+    import zipfile
+
+    import numpy as np
+
+    from boxloom import schemas
+    from boxloom.sources.pixels import encode_png
+
+    def archive(n):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as z:
+            for i in range(n):
+                z.writestr(f"d/img_{i}.png", encode_png(np.full((3, 4, 3), i, np.uint8)))
+            z.writestr("d/readme.txt", b"made up for the test")
+        return buffer.getvalue()
+
+    work = _folder()
+    inbox, state, checkpoint = (os.path.join(work, n) for n in ("inbox", "state", "checkpoint"))
+    os.makedirs(inbox)
+    tasks = spark.createDataFrame([], schemas.TASKS)
+    images = spark.createDataFrame([], schemas.IMAGES)
+    for round_, files in enumerate([{"a.zip": archive(2), "b.ZIP": archive(1)}, {"c.zip": archive(3), "d.zip": b"not a zip"}]):
+        for name, content in files.items():
+            with open(os.path.join(inbox, name), "wb") as handle:
+                handle.write(content)
+        query = ingest_stream.start_ingest_stream(
+            spark, inbox, tasks, images, state, checkpoint, source_format="binaryFile"
+        )
+        query.awaitTermination()
+    report = {r.name: r for r in ingest_stream.ingest_stream_report(spark, state).collect()}
+    assert set(report) == {"a.zip", "c.zip", "d.zip"}
+    assert (report["a.zip"].image_count, report["c.zip"].image_count, report["d.zip"].status) == (2, 3, "failed")
+    assert sorted(r.task_id for r in report.values()) == [1, 2, 3]
+    ids = sorted(r.image_id for r in ingest_stream.committed_images(spark, state).collect())
+    assert ids == [1, 2, 3, 4, 5]
