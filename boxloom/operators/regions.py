@@ -75,6 +75,43 @@ def region_request_validation(requests: DataFrame, images: DataFrame, annotation
     )
 
 
+# Scan filters are built from at most this many id ranges.
+MAX_SCAN_RANGES = 32
+
+
+def id_ranges(spans: DataFrame) -> list[tuple[int, int]] | None:
+    """Merged (lo, hi) id ranges covering ``spans`` rows (lo, hi), at most MAX_SCAN_RANGES of them.
+
+    Images of one task have consecutive ids, so one range per request covers
+    its images.  The spans are one row per request; the nearest ranges are
+    merged until few enough remain.  Returns None when there is nothing.
+    """
+    rows = sorted((int(r.lo), int(r.hi)) for r in spans.select("lo", "hi").collect() if r.lo is not None)
+    if not rows:
+        return None
+    merged = [list(rows[0])]
+    for lo, hi in rows[1:]:
+        if lo <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], hi)
+        else:
+            merged.append([lo, hi])
+    while len(merged) > MAX_SCAN_RANGES:
+        gaps = [(merged[i + 1][0] - merged[i][1], i) for i in range(len(merged) - 1)]
+        _, i = min(gaps)
+        merged[i][1] = merged[i + 1][1]
+        del merged[i + 1]
+    return [(lo, hi) for lo, hi in merged]
+
+
+def ranges_filter(column, ranges: list[tuple[int, int]]):
+    """A literal range predicate the Parquet reader can use to skip row groups."""
+    cond = None
+    for lo, hi in ranges:
+        part = (column >= F.lit(lo)) & (column <= F.lit(hi))
+        cond = part if cond is None else cond | part
+    return cond
+
+
 def _work_items(tables: Tables, requests: DataFrame, action: str) -> DataFrame:
     """(request_id, image_id, original_filename, data, radius, boxes) for ok requests of one action."""
     ship_package(requests.sparkSession)
@@ -89,6 +126,9 @@ def _work_items(tables: Tables, requests: DataFrame, action: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("annotation_id", "bounding_box"))).alias("boxes")
     )
     pixels = tables.images.select(F.col("id").alias("image_id"), "original_filename", "data")
+    ranges = id_ranges(grouped.groupBy("request_id").agg(F.min("image_id").alias("lo"), F.max("image_id").alias("hi")))
+    if ranges is not None:
+        pixels = pixels.where(ranges_filter(F.col("image_id"), ranges))
     items = (
         grouped.join(chosen.select("request_id", "radius"), "request_id")
         .join(pixels, "image_id")
