@@ -42,9 +42,23 @@ NO_ANNOTATIONS = "no_annotations"
 MAX_BOX_PIXELS = 100_000_000
 
 
-def validate_requests(requests: DataFrame, images: DataFrame, annotations: DataFrame) -> DataFrame:
-    """(request_id, task_id, action, outcome, action_known, selected_annotations, selected_images, radius)."""
+def select_boxes(requests: DataFrame, images: DataFrame, annotations: DataFrame) -> DataFrame:
+    """(request_id, annotation_id, image_id, label_id, bounding_box) chosen by each request.
+
+    One pass over the annotations; checkpointed, since validation and every
+    image job read it.  It holds only the requested tasks' chosen boxes.
+    """
     selected = annotations_for_labels(requests, images, annotations)
+    boxes = annotations.select(F.col("id").alias("annotation_id"), "bounding_box")
+    return selected.join(boxes, "annotation_id").checkpoint(eager=True)
+
+
+def validate_requests(
+    requests: DataFrame, images: DataFrame, annotations: DataFrame, selected: DataFrame | None = None
+) -> DataFrame:
+    """(request_id, task_id, action, outcome, action_known, selected_annotations, selected_images, radius)."""
+    if selected is None:
+        selected = annotations_for_labels(requests, images, annotations)
     counts = selected.groupBy("request_id").agg(
         F.countDistinct("annotation_id").alias("selected_annotations"),
         F.countDistinct("image_id").alias("selected_images"),
@@ -112,16 +126,21 @@ def ranges_filter(column, ranges: list[tuple[int, int]]):
     return cond
 
 
-def _work_items(tables: Tables, requests: DataFrame, action: str) -> DataFrame:
+def _work_items(
+    tables: Tables,
+    requests: DataFrame,
+    action: str,
+    checked: DataFrame | None = None,
+    selected: DataFrame | None = None,
+) -> DataFrame:
     """(request_id, image_id, original_filename, data, radius, boxes) for ok requests of one action."""
     ship_package(requests.sparkSession)
-    checked = validate_requests(requests, tables.images, tables.annotations)
+    if selected is None:
+        selected = select_boxes(requests, tables.images, tables.annotations)
+    if checked is None:
+        checked = validate_requests(requests, tables.images, tables.annotations, selected)
     chosen = checked.where((F.col("outcome") == OK) & (F.col("action") == action))
-    chosen_requests = requests.join(chosen.select("request_id", "radius"), "request_id")
-    selected = annotations_for_labels(chosen_requests, tables.images, tables.annotations)
-    with_boxes = selected.join(
-        tables.annotations.select(F.col("id").alias("annotation_id"), "bounding_box"), "annotation_id"
-    )
+    with_boxes = selected.join(chosen.select("request_id"), "request_id", "left_semi")
     grouped = with_boxes.groupBy("request_id", "image_id").agg(
         F.array_sort(F.collect_list(F.struct("annotation_id", "bounding_box"))).alias("boxes")
     )
@@ -208,9 +227,11 @@ def _crop_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_CROPS)
 
 
-def crop_regions(tables: Tables, requests: DataFrame) -> DataFrame:
+def crop_regions(
+    tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
+) -> DataFrame:
     """One PNG per selected annotation of ok crop requests."""
-    items = _work_items(tables, requests, CROP)
+    items = _work_items(tables, requests, CROP, checked, selected)
     schema = T.StructType(
         [
             T.StructField("request_id", T.LongType()),
@@ -306,8 +327,15 @@ def _redact_batches(blur: bool):
     return run
 
 
-def _redacted(tables: Tables, requests: DataFrame, action: str, count_name: str) -> DataFrame:
-    items = _work_items(tables, requests, action)
+def _redacted(
+    tables: Tables,
+    requests: DataFrame,
+    action: str,
+    count_name: str,
+    checked: DataFrame | None = None,
+    selected: DataFrame | None = None,
+) -> DataFrame:
+    items = _work_items(tables, requests, action, checked, selected)
     schema = T.StructType(
         [
             T.StructField("request_id", T.LongType()),
@@ -321,12 +349,16 @@ def _redacted(tables: Tables, requests: DataFrame, action: str, count_name: str)
     return items.mapInArrow(_redact_batches(action == BLUR), schema).withColumnRenamed("changed_pixels", count_name)
 
 
-def blacken_regions(tables: Tables, requests: DataFrame) -> DataFrame:
-    return _redacted(tables, requests, BLACKEN, "blackened_pixels")
+def blacken_regions(
+    tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
+) -> DataFrame:
+    return _redacted(tables, requests, BLACKEN, "blackened_pixels", checked, selected)
 
 
-def blur_regions(tables: Tables, requests: DataFrame) -> DataFrame:
-    return _redacted(tables, requests, BLUR, "blurred_pixels")
+def blur_regions(
+    tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
+) -> DataFrame:
+    return _redacted(tables, requests, BLUR, "blurred_pixels", checked, selected)
 
 
 def region_archive_name():
@@ -343,16 +375,22 @@ def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFr
     never share a file.  ``failures`` lists the
     crops and images that failed, with reason 'region_failed'.
     """
-    checked = validate_requests(requests, tables.images, tables.annotations)
+    # The chosen boxes and one row per request: computed once, shared by the three image jobs.
+    selected = select_boxes(requests, tables.images, tables.annotations)
+    checked = validate_requests(requests, tables.images, tables.annotations, selected).checkpoint(eager=True)
     ok = checked.where(F.col("outcome") == OK).select(
         "request_id",
         F.concat(F.col("request_id").cast("string"), F.lit("/"), region_archive_name()).alias("archive_path"),
     )
-    crops = crop_regions(tables, requests).select(
+    crops = crop_regions(tables, requests, checked, selected).select(
         "request_id", "member_name", "ok", "content", F.col("annotation_id").alias("_k")
     )
-    black = blacken_regions(tables, requests).select("request_id", "member_name", "ok", "content", F.col("image_id").alias("_k"))
-    blurred = blur_regions(tables, requests).select("request_id", "member_name", "ok", "content", F.col("image_id").alias("_k"))
+    black = blacken_regions(tables, requests, checked, selected).select(
+        "request_id", "member_name", "ok", "content", F.col("image_id").alias("_k")
+    )
+    blurred = blur_regions(tables, requests, checked, selected).select(
+        "request_id", "member_name", "ok", "content", F.col("image_id").alias("_k")
+    )
     produced = crops.unionByName(black).unionByName(blurred)
     files = produced.where(F.col("ok")).join(ok, "request_id").select(
         "archive_path",
