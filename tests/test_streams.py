@@ -133,3 +133,28 @@ def test_ingest_stream_from_an_inbox_folder(spark):
     assert sorted(r.task_id for r in report.values()) == [1, 2, 3]
     ids = sorted(r.image_id for r in ingest_stream.committed_images(spark, state).collect())
     assert ids == [1, 2, 3, 4, 5]
+
+
+def test_edit_stream_compaction_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(edit_stream, "SNAPSHOT_EVERY", 2)
+    root = data_dir("sf0.001")
+    base = load_tables(spark, root)
+    log = read_table(spark, root, "annotation_edits")
+    work = _folder()
+    inbox, state, checkpoint = (os.path.join(work, n) for n in ("inbox", "state", "checkpoint"))
+    seqs = sorted(r.seq for r in log.select("seq").distinct().collect())
+    step = max(1, len(seqs) // 5)
+    for i in range(5):
+        part = seqs[i * step : (i + 1) * step] if i < 4 else seqs[4 * step :]
+        log.where(F.col("seq").isin(part)).coalesce(1).write.parquet(os.path.join(inbox, f"piece={i}"))
+    query = edit_stream.start_edit_stream(spark, inbox + "/*", base, state, checkpoint, max_files_per_trigger=1)
+    query.awaitTermination()
+    final = edit_stream.EditState(spark, base, state)
+    assert final.snapshot is not None
+    want = changes.apply_annotation_edits(base, log)
+    assert sorted(final.annotations().collect()) == sorted(want.annotations.collect())
+    assert sorted(final.rejects().collect()) == sorted(want.rejects.collect())
+    images, _ = final.statuses()
+    assert sorted(images.select("id", "status").collect()) == sorted(want.images.select("id", "status").collect())
+    assert sorted(final.task_progress().collect()) == sorted(reports.task_progress(base.tasks, want.images).collect())
+    assert sorted(final.label_counts().collect()) == sorted(reports.label_counts(want.annotations, base.labels).collect())
