@@ -27,10 +27,13 @@ MANIFEST = T.StructType(
         T.StructField("archive_path", T.StringType()),
         T.StructField("member_count", T.LongType()),
         T.StructField("bytes", T.LongType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 
-_MANIFEST_ARROW = pa.schema([("archive_path", pa.string()), ("member_count", pa.int64()), ("bytes", pa.int64())])
+_MANIFEST_ARROW = pa.schema(
+    [("archive_path", pa.string()), ("member_count", pa.int64()), ("bytes", pa.int64()), ("location", pa.string())]
+)
 
 
 def filesystem_for(path: str):
@@ -43,7 +46,8 @@ def filesystem_for(path: str):
 
 
 class _ArchiveWriter:
-    def __init__(self, filesystem, folder: str, name: str):
+    def __init__(self, filesystem, folder: str, name: str, location: str):
+        self.location = location
         self.fs = filesystem
         self.final = f"{folder}/{name}"
         parent, leaf = posixpath.split(self.final)
@@ -72,7 +76,7 @@ class _ArchiveWriter:
             if self.fs.get_file_info(self.final).type != pafs.FileType.File:
                 raise
             self.fs.delete_file(self.temp)
-        return self.name, self.count, int(size or 0)
+        return self.name, self.count, int(size or 0), self.location
 
 
 def _writer(folder: str):
@@ -90,7 +94,7 @@ def _writer(folder: str):
                     if current is not None:
                         for key, value in zip(_MANIFEST_ARROW.names, current.close()):
                             done[key].append(value)
-                    current = _ArchiveWriter(filesystem, base, archive)
+                    current = _ArchiveWriter(filesystem, base, archive, f"{folder.rstrip('/')}/{archive}")
                 if members[i] is not None:
                     current.add(members[i], contents[i].as_py() or b"")
         if current is not None:
