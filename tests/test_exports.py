@@ -25,6 +25,7 @@ def small(spark):
         [(1, "lane.zip.backup.zip", "ready", None), (2, "t, \"2\".ZIP", "ready", None), (3, "none.zip", "ready", None)],
         schemas.TASKS,
     )
+    # Image bytes made up for the test; exports copy them without decoding.
     images = spark.createDataFrame(
         [
             (10, 1, "cam.3_shot.12.png", b"\x89PNG-not-really", "labeled", 64, 32),

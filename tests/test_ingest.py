@@ -59,6 +59,7 @@ def _zip(members):
 
 @pytest.fixture(scope="module")
 def archives(spark):
+    # Archives made up for the test, including deliberately truncated, empty and non-ZIP bytes.
     ts = datetime.datetime(2025, 3, 1, tzinfo=datetime.timezone.utc)
     main = _zip(
         [

@@ -40,6 +40,7 @@ def world(spark):
         [
             (10, 1, "cam.1_a.png", encode_png(_pixels(10, 64, 32)), "labeled", 64, 32),
             (12, 1, "b.png", encode_png(_pixels(12, 64, 32)), "labeled", 64, 32),
+            # Deliberately truncated bytes, made up for the test.
             (13, 1, "broken.png", b"\x89PNG\r\n\x1a\nxx", "labeled", 64, 32),
             (20, 2, "c.png", encode_png(_pixels(20, 40, 30)), "labeled", 40, 30),
         ],
