@@ -125,12 +125,19 @@ def _replay(pdf: pd.DataFrame, check_in_use: bool) -> pd.DataFrame:
     h = top.top()
     last_assigner: dict[int, int] = {}
     out_seq, out_new, out_ok, out_reason = [], [], [], []
+
+    def emit(seq: int, new_id, accepted: bool, reason) -> None:
+        out_seq.append(seq)
+        out_new.append(new_id)
+        out_ok.append(accepted)
+        out_reason.append(reason)
+
     columns = (events["seq"].tolist(), events["op"].tolist(), events["target"].tolist(), events["key"].tolist())
     for seq, op, target, key in zip(*columns):
         seq = int(seq)
         if op == "add":
             if key is not None and pd.notna(key) and key_count.get(key, 0) > 0:
-                out_seq.append(seq), out_new.append(None), out_ok.append(False), out_reason.append(EXISTS)
+                emit(seq, None, False, EXISTS)
                 continue
             nid = h + 1
             present[nid] = True
@@ -140,15 +147,14 @@ def _replay(pdf: pd.DataFrame, check_in_use: bool) -> pd.DataFrame:
             top.push(nid)
             h = nid
             last_assigner[nid] = seq
-            out_seq.append(seq), out_new.append(nid), out_ok.append(True), out_reason.append(None)
+            emit(seq, nid, True, None)
         else:
             t = int(target)
             if not present.get(t, False):
-                reason = UNKNOWN_LABEL if check_in_use else UNKNOWN_ANNOTATION
-                out_seq.append(seq), out_new.append(None), out_ok.append(False), out_reason.append(reason)
+                emit(seq, None, False, UNKNOWN_LABEL if check_in_use else UNKNOWN_ANNOTATION)
                 continue
             if check_in_use and t in used:
-                out_seq.append(seq), out_new.append(None), out_ok.append(False), out_reason.append(IN_USE)
+                emit(seq, None, False, IN_USE)
                 continue
             present[t] = False
             k = key_of.pop(t, None)
@@ -156,7 +162,7 @@ def _replay(pdf: pd.DataFrame, check_in_use: bool) -> pd.DataFrame:
                 key_count[k] -= 1
             if t == h:
                 h = top.top()
-            out_seq.append(seq), out_new.append(None), out_ok.append(True), out_reason.append(None)
+            emit(seq, None, True, None)
     alive = [
         (nid is not None and present.get(nid, False) and last_assigner.get(nid) == s)
         for s, nid in zip(out_seq, out_new)
