@@ -30,7 +30,7 @@ from boxloom.functions.names import (
 from boxloom.operators.changes import next_id_base
 from boxloom.operators.ordering import global_rank
 from boxloom.session import ship_package
-from boxloom.sources.archives import BAD_ARCHIVE, expand_archives
+from boxloom.sources.archives import BAD_ARCHIVE, expand_archives, fetch_member_bytes, list_archive_members
 from boxloom.sources.pixels import UndecodableImage, decode_image, encode_png
 from boxloom.tables import ensure_checkpoint_dir
 
@@ -182,11 +182,14 @@ def ingest_archives(
     now: datetime.datetime | None = None,
     task_base: int | None = None,
     image_base: int | None = None,
+    from_files: bool = False,
 ) -> IngestResult:
     """Turn uploads into tasks and image rows continuing the current tables.
 
-    The decoded members are checkpointed once; ids, counts and rejects are
-    all derived from that one materialisation.
+    ``archives`` holds the inbox listing; with ``from_files`` its ``content``
+    is not used and the archives are read from their paths.  The decoded
+    members are checkpointed once; ids, counts and rejects are all derived
+    from that one materialisation.
     """
     ensure_checkpoint_dir(archives.sparkSession)
     uploads = read_archives(archives)
@@ -196,9 +199,16 @@ def ingest_archives(
     registered = registered.checkpoint(eager=True)
     archive_parts, member_parts = work_partitions(uploads)
     spread = uploads.repartition(archive_parts, "path")
-    members = screen_entries(expand_archives(spread))
-    # Decoding is the costly step: members of one large archive are spread over many tasks.
-    members = members.repartition(member_parts, "path", "entry_index")
+    if from_files:
+        # Archives stay in storage: list members from the central directories, then read
+        # only the candidates, each task seeking to the members it was given.
+        members = screen_entries(list_archive_members(spread))
+        members = members.repartition(member_parts, "path", "entry_index")
+        members = fetch_member_bytes(members.withColumn("_read", F.col("outcome") == CANDIDATE), "_read").drop("_read")
+    else:
+        members = screen_entries(expand_archives(spread))
+        # Decoding is the costly step: members of one large archive are spread over many tasks.
+        members = members.repartition(member_parts, "path", "entry_index")
     everything = normalize_images(members).checkpoint(eager=True)
     members = everything.where(F.col("error").isNull())
     bad = everything.where(F.col("error") == BAD_ARCHIVE).select("path").distinct()

@@ -115,16 +115,18 @@ BINARY_FILE_LISTING = T.StructType(
 
 
 def listing_to_archives(listing: DataFrame) -> DataFrame:
-    """binaryFile rows as inbox rows (path, name, modification_time, length, content)."""
+    """binaryFile rows as inbox rows (path, name, modification_time, length[, content])."""
     from pyspark.sql import functions as F
 
-    return listing.select(
+    columns = [
         "path",
         F.substring_index("path", "/", -1).alias("name"),
         F.col("modificationTime").alias("modification_time"),
         "length",
-        "content",
-    )
+    ]
+    if "content" in listing.columns:
+        columns.append("content")
+    return listing.select(*columns)
 
 
 def read_inbox(spark, folder: str) -> DataFrame:
@@ -136,3 +138,102 @@ def read_inbox(spark, folder: str) -> DataFrame:
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return listing_to_archives(listing)
+
+
+_LISTED = pa.schema(
+    [
+        ("path", pa.string()),
+        ("entry_index", pa.int32()),
+        ("entry_name", pa.string()),
+        ("size", pa.int64()),
+        ("error", pa.string()),
+        ("member_error", pa.string()),
+        ("content", pa.binary()),
+    ]
+)
+
+
+def _open_zip(path: str):
+    from boxloom.sources.packaging import filesystem_for
+
+    filesystem, local = filesystem_for(path)
+    handle = filesystem.open_input_file(local)
+    return handle, zipfile.ZipFile(handle)
+
+
+def _list_members(batches):
+    for batch in batches:
+        out = {name: [] for name in _LISTED.names}
+        for path in batch.column("path").to_pylist():
+            try:
+                handle, archive = _open_zip(path)
+            except Exception:
+                rows = [(path, None, None, None, BAD_ARCHIVE, None, None)]
+            else:
+                with handle:
+                    rows = [
+                        (path, i, info.filename, int(info.file_size), None, None, None)
+                        for i, info in enumerate(archive.infolist())
+                    ]
+            for row in rows:
+                for name, value in zip(_LISTED.names, row):
+                    out[name].append(value)
+        yield pa.RecordBatch.from_pydict(out, schema=_LISTED)
+
+
+def list_archive_members(uploads: DataFrame) -> DataFrame:
+    """Members of archives named by ``path``, read from storage: only each central directory is read.
+
+    Same columns as ``expand_archives`` with ``content`` left null; a file
+    that is not a readable ZIP gives one 'bad_archive' row.
+    """
+    ship_package(uploads.sparkSession)
+    return uploads.select("path").mapInArrow(_list_members, MEMBERS)
+
+
+def _fetcher(wanted: str, max_member_bytes: int):
+    def fetch(batches):
+        opened: dict[str, tuple] = {}
+        try:
+            for batch in batches:
+                columns = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+                contents, problems = [], []
+                for i, path in enumerate(columns["path"]):
+                    data = problem = None
+                    if columns[wanted][i] and columns["entry_index"][i] is not None:
+                        try:
+                            if path not in opened:
+                                opened[path] = _open_zip(path)
+                            info = opened[path][1].infolist()[columns["entry_index"][i]]
+                            if info.file_size > max_member_bytes:
+                                problem = OVERSIZED
+                            else:
+                                data = opened[path][1].read(info)
+                        except Exception:
+                            problem = UNREADABLE
+                    contents.append(data)
+                    problems.append(problem if problem else columns["member_error"][i])
+                arrays = []
+                for name in batch.schema.names:
+                    if name == "content":
+                        arrays.append(pa.array(contents, pa.binary()))
+                    elif name == "member_error":
+                        arrays.append(pa.array(problems, pa.string()))
+                    else:
+                        arrays.append(batch.column(name))
+                yield pa.RecordBatch.from_arrays(arrays, names=batch.schema.names)
+        finally:
+            for handle, _ in opened.values():
+                handle.close()
+
+    return fetch
+
+
+def fetch_member_bytes(members: DataFrame, wanted: str, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+    """Fill ``content`` for rows whose boolean column ``wanted`` is true, seeking into each archive.
+
+    Rows keep their order and columns; each task opens an archive once and
+    reads only the members it was given.
+    """
+    ship_package(members.sparkSession)
+    return members.mapInArrow(_fetcher(wanted, max_member_bytes), members.schema)

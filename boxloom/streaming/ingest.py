@@ -56,7 +56,13 @@ def committed_images(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def process_archive_batch(
-    spark: SparkSession, tasks: DataFrame, images: DataFrame, rows: DataFrame, batch_id: int, state_dir: str
+    spark: SparkSession,
+    tasks: DataFrame,
+    images: DataFrame,
+    rows: DataFrame,
+    batch_id: int,
+    state_dir: str,
+    from_files: bool = False,
 ) -> None:
     if st.committed_attempt(state_dir, batch_id):
         return
@@ -72,7 +78,13 @@ def process_archive_batch(
         st.commit(folder)
         return
     result = ingest.ingest_archives(
-        fresh, tasks, images, now=datetime.datetime.now(), task_base=task_base, image_base=image_base
+        fresh,
+        tasks,
+        images,
+        now=datetime.datetime.now(),
+        task_base=task_base,
+        image_base=image_base,
+        from_files=from_files,
     )
     # The task rows and their image rows are written before the one commit marker.
     result.images.write.parquet(os.path.join(folder, "images"))
@@ -108,15 +120,19 @@ def start_ingest_stream(
         reader = reader.option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        rows = listing_to_archives(reader.load(source))
+        # Only the listing is streamed; archives are read from their paths, member by member.
+        listing = listing_to_archives(reader.load(source).select("path", "modificationTime", "length"))
+        rows = listing.withColumn("content", F.lit(None).cast("binary"))
     else:
         reader = spark.readStream.schema(schemas.ARCHIVES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         rows = reader.parquet(source)
 
+    from_files = source_format == "binaryFile"
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_archive_batch(spark, tasks, images, batch, batch_id, state_dir)
+        process_archive_batch(spark, tasks, images, batch, batch_id, state_dir, from_files)
 
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -6,6 +6,7 @@ import struct
 import zipfile
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from boxloom import schemas
@@ -191,3 +192,30 @@ def test_png_codec_round_trips_all_filters():
         data = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 5, 7, 8, 2, 0, 0, 0)) + chunk(b"IDAT", body) + chunk(b"IEND", b"")
         decoded, rgba = decode_image(data)
         assert not rgba and (decoded == pixels).all()
+
+
+def test_ingest_from_files_equals_inline_content(spark, archives, scratch_dir):
+    import os
+
+    from boxloom.sources.archives import read_inbox
+
+    folder = os.path.join(scratch_dir, "inbox_files")
+    os.makedirs(folder, exist_ok=True)
+    for row in archives.collect():
+        with open(os.path.join(folder, row.name), "wb") as handle:
+            handle.write(row.content)
+    listing = read_inbox(spark, folder)
+    tasks = spark.createDataFrame([], schemas.TASKS)
+    images = spark.createDataFrame([], schemas.IMAGES)
+    now = datetime.datetime(2025, 5, 5)
+    inline = ingest.ingest_archives(listing, tasks, images, now=now)
+    by_path = ingest.ingest_archives(listing.drop("content").withColumn("content", F.lit(None).cast("binary")), tasks, images, now=now, from_files=True)
+
+    def rows(result):
+        return sorted(
+            (r.path, r.entry_index, r.image_id, r.original_filename, r.width, r.height, r.channels, r.data)
+            for r in result.images.collect()
+        )
+
+    assert rows(by_path) == rows(inline) and len(rows(inline)) > 0
+    assert sorted(tuple(r) for r in by_path.outcomes.collect()) == sorted(tuple(r) for r in inline.outcomes.collect())
