@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_BLUR_RADIUS = 50
+# Blur radii are limited to this range.
 MIN_BLUR_RADIUS = 1
+MAX_BLUR_RADIUS = 50
 
 BOX_FIELDS = ("x", "y", "width", "height")
 

@@ -14,6 +14,7 @@ from boxloom.operators.ordering import global_rank, top_n
 from boxloom.operators.status import LABELED
 from boxloom.tables import Tables
 
+# Lengths of the dashboard's recent-task and top-label lists.
 RECENT_TASKS = 5
 TOP_LABELS = 5
 
