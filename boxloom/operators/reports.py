@@ -196,20 +196,29 @@ def recent_tasks(tables: Tables, n: int = RECENT_TASKS) -> DataFrame:
 
 
 def dashboard_summary(tables: Tables) -> DataFrame:
-    """The one-row dashboard: totals, status maps, top labels and recent tasks."""
+    """The one-row dashboard: totals, status maps, top labels and recent tasks.
+
+    Each table is aggregated once: the status histograms also give the task
+    and image totals, and the per-label counts give the annotation total and
+    the top labels.
+    """
     spark: SparkSession = tables.tasks.sparkSession
-    top = top_labels(tables.annotations, tables.labels)
+    task_status = task_status_counts(tables.tasks)
+    image_status = image_status_counts(tables.images)
+    per_label = tables.annotations.groupBy("label_id").agg(F.count(F.lit(1)).alias("annotation_count"))
+    known = per_label.join(tables.labels.select(F.col("id").alias("label_id"), "name"), "label_id")
+    top = top_n(known, [F.col("annotation_count").desc(), F.col("label_id").asc()], TOP_LABELS)
     recent = recent_tasks(tables)
     return spark.sql(
         """
-        SELECT (SELECT count(*) FROM {tasks}) AS total_tasks,
-               (SELECT count(*) FROM {images}) AS total_images,
+        SELECT (SELECT coalesce(sum(task_count), 0) FROM {task_status}) AS total_tasks,
+               (SELECT coalesce(sum(image_count), 0) FROM {image_status}) AS total_images,
                (SELECT count(*) FROM {labels}) AS total_labels,
-               (SELECT count(*) FROM {annotations}) AS total_annotations,
+               (SELECT coalesce(sum(annotation_count), 0) FROM {per_label}) AS total_annotations,
                (SELECT map_from_entries(collect_list(struct(status, task_count)))
-                  FROM {task_status}) AS task_status_counts,
+                  FROM {task_status} WHERE status IS NOT NULL) AS task_status_counts,
                (SELECT map_from_entries(collect_list(struct(status, image_count)))
-                  FROM {image_status}) AS image_status_counts,
+                  FROM {image_status} WHERE status IS NOT NULL) AS image_status_counts,
                (SELECT coalesce(
                          transform(array_sort(collect_list(struct(rank, name, annotation_count))),
                                    e -> named_struct('name', e.name, 'count', e.annotation_count)),
@@ -227,14 +236,21 @@ def dashboard_summary(tables: Tables) -> DataFrame:
                          array())
                   FROM {recent}) AS recent_tasks
         """,
-        tasks=tables.tasks.select("id"),
-        images=tables.images.select("id"),
+        task_status=task_status,
+        image_status=image_status,
         labels=tables.labels.select("id"),
-        annotations=tables.annotations.select("id"),
-        task_status=task_status_counts(tables.tasks).where(F.col("status").isNotNull()),
-        image_status=image_status_counts(tables.images).where(F.col("status").isNotNull()),
+        per_label=per_label,
         top=top,
         recent=recent,
+    ).select(
+        F.col("total_tasks").cast("bigint"),
+        F.col("total_images").cast("bigint"),
+        F.col("total_labels").cast("bigint"),
+        F.col("total_annotations").cast("bigint"),
+        "task_status_counts",
+        "image_status_counts",
+        "top_labels",
+        "recent_tasks",
     )
 
 
