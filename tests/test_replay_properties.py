@@ -46,3 +46,30 @@ def test_batched_replay_equals_sequential(spark, start, log, batch):
     rows, rejects = brute.replay_annotation_edits(frame, start_frame, {1, 2})
     assert got == sorted((k, v[0]) for k, v in rows.items())
     assert {r.seq: r.reason for r in result.rejects.collect()} == {k: v[1] for k, v in rejects.items()}
+
+
+label_edit = st.one_of(
+    st.tuples(st.just("add"), st.sampled_from(["Cat", "cat", "CAT ", "Dog", "dog", "", "Bird"])),
+    st.tuples(st.just("delete"), st.integers(1, 7)),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    start=st.lists(st.sampled_from(["Cat", "Dog", "Ant"]), unique=True, max_size=3),
+    log=st.lists(label_edit, min_size=1, max_size=10),
+    batch=st.integers(1, 4),
+    used=st.sets(st.integers(1, 7), max_size=3),
+)
+def test_batched_label_replay_equals_sequential(spark, start, log, batch, used):
+    labels = spark.createDataFrame([(i + 1, name) for i, name in enumerate(start)], schemas.LABELS)
+    annotations = spark.createDataFrame([(100 + u, 1, u, None) for u in sorted(used)], schemas.ANNOTATIONS)
+    rows = []
+    for seq, (op, value) in enumerate(log, start=1):
+        rows.append((seq, "add", value, None, None) if op == "add" else (seq, "delete", None, value, None))
+    result = changes.apply_label_edits(labels, annotations, spark.createDataFrame(rows, schemas.LABEL_EDITS), batch)
+    want, want_rejects = brute.replay_label_edits(
+        pd.DataFrame(rows, columns=["seq", "op", "name", "label_id", "submitted_at"]), labels.toPandas(), set(used)
+    )
+    assert {r.id: r.name for r in result.labels.collect()} == want
+    assert {r.seq: (r.op, r.reason) for r in result.rejects.collect()} == want_rejects
