@@ -89,20 +89,25 @@ def region_request_validation(requests: DataFrame, images: DataFrame, annotation
     )
 
 
-# Scan filters are built from at most this many id ranges.
+# Scan filters are built from at most this many id ranges, and only when the
+# requests of one run span at most MAX_SPANS separate tasks.
 MAX_SCAN_RANGES = 32
+MAX_SPANS = 1000
 
 
 def id_ranges(spans: DataFrame) -> list[tuple[int, int]] | None:
     """Merged (lo, hi) id ranges covering ``spans`` rows (lo, hi), at most MAX_SCAN_RANGES of them.
 
     Images of one task have consecutive ids, so one range per request covers
-    its images.  The spans are one row per request; the nearest ranges are
-    merged until few enough remain.  Returns None when there is nothing.
+    its images.  The spans are one row per request, fetched with a limit;
+    the nearest ranges are merged until few enough remain.  Returns None when
+    there is nothing to read or too many spans to list.
     """
-    rows = sorted((int(r.lo), int(r.hi)) for r in spans.select("lo", "hi").collect() if r.lo is not None)
-    if not rows:
+    fetched = spans.select("lo", "hi").where(F.col("lo").isNotNull()).limit(MAX_SPANS + 1).collect()
+    if not fetched or len(fetched) > MAX_SPANS:
+        # Nothing to read, or too many requests to list: the scan is left unfiltered.
         return None
+    rows = sorted((int(r.lo), int(r.hi)) for r in fetched)
     merged = [list(rows[0])]
     for lo, hi in rows[1:]:
         if lo <= merged[-1][1] + 1:
