@@ -67,6 +67,7 @@ def six_decimals(value: Column) -> Column:
 
 
 def yolo_line(class_idx: Column, yolo: dict[str, Column]) -> Column:
+    """Class number and the four YOLO values at six decimals, space-separated."""
     return F.concat_ws(
         " ",
         class_idx.cast("string"),

@@ -30,6 +30,7 @@ def stem(path: Column) -> Column:
 
 
 def last_segment(path: Column) -> Column:
+    """The text after the last "/"."""
     return F.substring_index(path, "/", -1)
 
 
@@ -49,14 +50,17 @@ def dataset_root(task_name: Column) -> Column:
 
 
 def image_member_path(filename: Column) -> Column:
+    """'images/' plus the stored file name."""
     return F.concat(F.lit("images/"), filename)
 
 
 def label_member_path(filename: Column) -> Column:
+    """'labels/' plus the stem and '.txt'."""
     return F.concat(F.lit("labels/"), stem(filename), F.lit(".txt"))
 
 
 def crop_member_name(filename: Column, annotation_id: Column) -> Column:
+    """Stem, '_crop_', the annotation id and '.png'."""
     return F.concat(stem(filename), F.lit("_crop_"), annotation_id.cast("string"), F.lit(".png"))
 
 

@@ -87,6 +87,7 @@ def yolo_class_index(images: DataFrame, annotations: DataFrame, labels: DataFram
 
 
 def yolo_boxes(images: DataFrame, annotations: DataFrame) -> DataFrame:
+    """(annotation_id, image_id, x_center, y_center, width_norm, height_norm) for annotations on existing images."""
     joined = annotations.select(F.col("id").alias("annotation_id"), "image_id", "bounding_box").join(
         images.select(F.col("id").alias("image_id"), "width", "height"), "image_id"
     )
@@ -165,6 +166,7 @@ def yolo_manifests(tables: Tables) -> DataFrame:
 
 
 def export_member_paths(images: DataFrame) -> DataFrame:
+    """(id, image_path, label_path) of every image inside exported archives."""
     return images.select(
         "id",
         image_member_path(F.col("original_filename")).alias("image_path"),
@@ -173,10 +175,12 @@ def export_member_paths(images: DataFrame) -> DataFrame:
 
 
 def dataset_roots(tasks: DataFrame) -> DataFrame:
+    """(task_id, root) for every task."""
     return tasks.select(F.col("id").alias("task_id"), dataset_root(F.col("name")).alias("root"))
 
 
 def file_stem_extension(images: DataFrame) -> DataFrame:
+    """(id, stem, extension) of every stored image name."""
     st, ext = split_name_columns(F.col("original_filename"))
     return images.select("id", st.alias("stem"), ext.alias("extension"))
 

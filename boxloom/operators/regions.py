@@ -84,6 +84,7 @@ def validate_requests(
 
 
 def region_request_validation(requests: DataFrame, images: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The per-request checks without the task and action columns."""
     return validate_requests(requests, images, annotations).select(
         "request_id", "outcome", "action_known", "selected_annotations", "selected_images", "radius"
     )
@@ -357,16 +358,19 @@ def _redacted(
 def blacken_regions(
     tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
 ) -> DataFrame:
+    """One RGBA PNG per (ok blacken request, selected image) with the boxes blacked out."""
     return _redacted(tables, requests, BLACKEN, "blackened_pixels", checked, selected)
 
 
 def blur_regions(
     tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
 ) -> DataFrame:
+    """One RGBA PNG per (ok blur request, selected image) with the boxes blurred."""
     return _redacted(tables, requests, BLUR, "blurred_pixels", checked, selected)
 
 
 def region_archive_name():
+    """'task_' || task_id || '_' || action || '.zip'."""
     return F.concat(F.lit("task_"), F.col("task_id").cast("string"), F.lit("_"), F.col("action"), F.lit(".zip"))
 
 

@@ -20,6 +20,7 @@ TOP_LABELS = 5
 
 
 def newest_first_order():
+    """created_at descending, ties by id descending."""
     return [F.col("created_at").desc(), F.col("id").desc()]
 
 
@@ -51,10 +52,12 @@ def table_totals(tables: Tables) -> DataFrame:
 
 
 def task_status_counts(tasks: DataFrame) -> DataFrame:
+    """(status, task_count) for each stored status."""
     return tasks.groupBy("status").agg(F.count(F.lit(1)).alias("task_count"))
 
 
 def image_status_counts(images: DataFrame) -> DataFrame:
+    """(status, image_count) for each stored status."""
     return images.groupBy("status").agg(F.count(F.lit(1)).alias("image_count"))
 
 

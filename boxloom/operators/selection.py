@@ -32,12 +32,14 @@ def task_annotations(images: DataFrame, annotations: DataFrame, task_ids: DataFr
 
 
 def annotations_with_label_names(annotations: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, image_id, label_id, label_name) for annotations with known labels."""
     return annotations.join(
         labels.select(F.col("id").alias("label_id"), F.col("name").alias("label_name")), "label_id"
     ).select("id", "image_id", "label_id", "label_name")
 
 
 def annotations_with_image_fields(annotations: DataFrame, images: DataFrame) -> DataFrame:
+    """(id, image_id, task_id, original_filename, width, height) for annotations on existing images."""
     return annotations.select("id", "image_id").join(
         images.select(F.col("id").alias("image_id"), "task_id", "original_filename", "width", "height"), "image_id"
     ).select("id", "image_id", "task_id", "original_filename", "width", "height")
@@ -58,6 +60,7 @@ def boxes_per_image(images: DataFrame, annotations: DataFrame) -> DataFrame:
 
 
 def region_request_targets(requests: DataFrame, tasks: DataFrame) -> DataFrame:
+    """(request_id, task_id, task_found, task_name, task_status) per region request."""
     found = tasks.select(
         F.col("id").alias("task_id"), F.col("name").alias("task_name"), F.col("status").alias("task_status"),
         F.lit(True).alias("_found"),
@@ -106,6 +109,7 @@ def export_readiness(tasks: DataFrame, images: DataFrame, annotations: DataFrame
 
 
 def clamped_blur_radius(requests: DataFrame) -> DataFrame:
+    """(request_id, radius) per region request."""
     return requests.select("request_id", clamp_radius(F.col("blur_radius")).alias("radius"))
 
 

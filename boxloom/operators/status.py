@@ -37,6 +37,7 @@ def derive_image_status(images: DataFrame, annotations: DataFrame) -> DataFrame:
 
 
 def task_status_from(labeled_count: Column, image_count: Column, stored: Column) -> Column:
+    """Task status from its labeled and total image counts; no images keeps the stored one."""
     return (
         F.when(F.coalesce(image_count, F.lit(0)) == 0, stored)
         .when(labeled_count == image_count, F.lit(COMPLETED))

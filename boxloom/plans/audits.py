@@ -12,73 +12,89 @@ from boxloom.tables import load_tables, read_table
 
 
 def status_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored image and task statuses that disagree with the annotations."""
     return audits.status_consistency_audit(load_tables(spark, root))
 
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations without image or known label, and images without task."""
     return audits.orphan_audit(load_tables(spark, root))
 
 
 def box_geometry_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each box classified against its image frame."""
     t = load_tables(spark, root)
     return audits.box_geometry_audit(t.images, t.annotations)
 
 
 def duplicate_annotation_finder(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations repeating the image, label and box of a lower id."""
     return audits.duplicate_annotation_finder(load_tables(spark, root).annotations)
 
 
 def duplicate_filename_report(spark: SparkSession, root: str) -> DataFrame:
+    """File names held by several images of one task."""
     return audits.duplicate_filename_report(load_tables(spark, root).images)
 
 
 def label_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Label pairs whose names differ only by case or surrounding white space."""
     return audits.label_name_conflicts(load_tables(spark, root).labels)
 
 
 def task_images(spark: SparkSession, root: str) -> DataFrame:
+    """Images of every task with base64 pixels, as the image listing serves them."""
     return selection.task_images(load_tables(spark, root).images)
 
 
 def task_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations on every task's images, with their task id."""
     t = load_tables(spark, root)
     return selection.task_annotations(t.images, t.annotations)
 
 
 def annotations_with_label_names(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations with known labels and the label names."""
     t = load_tables(spark, root)
     return selection.annotations_with_label_names(t.annotations, t.labels)
 
 
 def annotations_with_image_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations on existing images with the image's task, name and size."""
     t = load_tables(spark, root)
     return selection.annotations_with_image_fields(t.annotations, t.images)
 
 
 def boxes_per_image(spark: SparkSession, root: str) -> DataFrame:
+    """Each annotated image with its boxes in id order."""
     t = load_tables(spark, root)
     return selection.boxes_per_image(t.images, t.annotations)
 
 
 def region_request_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The task each region request names, flagging unknown ones."""
     return selection.region_request_targets(read_table(spark, root, "region_requests"), load_tables(spark, root).tasks)
 
 
 def annotations_for_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per region request, the annotations it selects."""
     t = load_tables(spark, root)
     return selection.annotations_for_labels(read_table(spark, root, "region_requests"), t.images, t.annotations)
 
 
 def export_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Why each task cannot be exported, if it cannot."""
     t = load_tables(spark, root)
     return selection.export_readiness(t.tasks, t.images, t.annotations)
 
 
 def clamped_blur_radius(spark: SparkSession, root: str) -> DataFrame:
+    """The blur radius each region request will use."""
     return selection.clamped_blur_radius(read_table(spark, root, "region_requests"))
 
 
 def pixel_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Each box as an integer pixel rectangle."""
     ann = load_tables(spark, root).annotations
     pb = pixel_box(F.col("bounding_box"))
     return ann.select(
@@ -89,14 +105,17 @@ def pixel_boxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_member_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each image's image and label paths inside exported archives."""
     return exports.export_member_paths(load_tables(spark, root).images)
 
 
 def dataset_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's dataset root for its YOLO manifest."""
     return exports.dataset_roots(load_tables(spark, root).tasks)
 
 
 def file_stem_extension(spark: SparkSession, root: str) -> DataFrame:
+    """Each image file name split into stem and extension."""
     return exports.file_stem_extension(load_tables(spark, root).images)
 
 

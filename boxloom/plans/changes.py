@@ -38,11 +38,13 @@ def run_annotation_edits(spark: SparkSession, root: str, out: str | None = None,
 
 
 def apply_annotation_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The annotations table after applying the queued annotation edits."""
     out, _ = run_annotation_edits(spark, root)
     return spark.read.parquet(os.path.join(out, "annotations"))
 
 
 def annotation_edit_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The queued annotation edits that were rejected, with the reason."""
     out, _ = run_annotation_edits(spark, root)
     return spark.read.parquet(os.path.join(out, "rejects"))
 
@@ -61,11 +63,13 @@ def refresh_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def id_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """The ids valid queued additions receive, in queue order."""
     t = load_tables(spark, root)
     return changes.id_assignment(read_table(spark, root, "annotation_edits"), t.annotations, t.images)
 
 
 def run_label_edits(spark: SparkSession, root: str, out: str | None = None, batch_size: int = changes.DEFAULT_BATCH_SIZE):
+    """Apply the queued label edits of a dataset; returns (output folder, result)."""
     out = out or fresh_output_dir(spark, "label_edits")
     t = load_tables(spark, root)
     result = changes.apply_label_edits(t.labels, t.annotations, read_table(spark, root, "label_edits"), batch_size)
@@ -75,11 +79,13 @@ def run_label_edits(spark: SparkSession, root: str, out: str | None = None, batc
 
 
 def apply_label_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The label catalogue after applying the queued label edits."""
     out, _ = run_label_edits(spark, root)
     return spark.read.parquet(os.path.join(out, "box_labels"))
 
 
 def label_edit_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The queued label edits that were rejected, with the reason."""
     out, _ = run_label_edits(spark, root)
     return spark.read.parquet(os.path.join(out, "rejects"))
 

@@ -29,6 +29,7 @@ def run_ingest(spark: SparkSession, root: str, out: str | None = None):
 
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the inbox and return the new image rows with their ids."""
     out = run_ingest(spark, root)
     return spark.read.parquet(os.path.join(out, "images")).select(
         "path", "entry_index", "task_id", "image_id", "original_filename", "width", "height", "channels", "status"
@@ -36,20 +37,24 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the inbox and return, per inbox file, its outcome and counts."""
     out = run_ingest(spark, root)
     return spark.read.parquet(os.path.join(out, "outcomes"))
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The inbox files that count as uploads."""
     return ingest.read_archives(read_table(spark, root, "archives")).select("path", "name", "length", "content")
 
 
 def archive_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of every upload in archive order."""
     entries = expand_archives(ingest.read_archives(read_table(spark, root, "archives")))
     return entries.select("path", "entry_index", "entry_name", "size", "error")
 
 
 def entry_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Each member classified, with the stored name of candidates."""
     entries = expand_archives(ingest.read_archives(read_table(spark, root, "archives")))
     return ingest.screen_entries(entries.drop("content")).where(F.col("error").isNull()).select(
         "path", "entry_index", "entry_name", "outcome", "flattened_name"
@@ -57,6 +62,7 @@ def entry_screening(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_images(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate members decoded and re-encoded as PNG."""
     entries = expand_archives(ingest.read_archives(read_table(spark, root, "archives")))
     screened = ingest.screen_entries(entries)
     return ingest.normalize_images(screened).where(F.col("outcome") == ingest.CANDIDATE).select(
@@ -65,6 +71,7 @@ def normalized_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_task_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Register one processing task per upload and write the task table."""
     out = fresh_output_dir(spark, "task_registration")
     t = load_tables(spark, root)
     registered = ingest.register_tasks(ingest.read_archives(read_table(spark, root, "archives")), t.tasks)

@@ -13,21 +13,25 @@ from boxloom.tables import fresh_output_dir, load_tables
 
 
 def core_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four core tables of a dataset folder by name."""
     t = load_tables(spark, root)
     return {"tasks": t.tasks, "images": t.images, "box_labels": t.labels, "annotations": t.annotations}
 
 
 def save_tables_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the core tables as CSV; rows written per table."""
     out = fresh_output_dir(spark, "csv")
     return csv_tables.save_tables_csv(core_tables(spark, root), out)
 
 
 def format_box_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each box as its saved dict-literal text."""
     ann = load_tables(spark, root).annotations
     return ann.select("id", format_box(F.col("bounding_box")).alias("box_text"))
 
 
 def image_base64(spark: SparkSession, root: str) -> DataFrame:
+    """Each image's pixels as base64 text, with a decode check."""
     images = load_tables(spark, root).images
     encoded = images.select("id", "data", to_base64(F.col("data")).alias("data_base64"))
     return encoded.select(

@@ -13,19 +13,23 @@ from boxloom.tables import fresh_output_dir, load_tables, read_table
 
 
 def region_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Each region request checked before any pixel work."""
     t = load_tables(spark, root)
     return regions.region_request_validation(read_table(spark, root, "region_requests"), t.images, t.annotations)
 
 
 def crop_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Crops for the selected boxes of valid crop requests."""
     return regions.crop_regions(load_tables(spark, root), read_table(spark, root, "region_requests"))
 
 
 def blacken_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Images with selected boxes blacked out, for valid blacken requests."""
     return regions.blacken_regions(load_tables(spark, root), read_table(spark, root, "region_requests"))
 
 
 def blur_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Images with selected boxes blurred, for valid blur requests."""
     return regions.blur_regions(load_tables(spark, root), read_table(spark, root, "region_requests"))
 
 
@@ -52,6 +56,7 @@ def run_region_requests(spark: SparkSession, root: str, out: str | None = None):
 
 
 def process_region_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Serve every region request and return the per-request report."""
     out = run_region_requests(spark, root)
     return spark.read.parquet(os.path.join(out, "report"))
 

@@ -37,6 +37,7 @@ _READ_OPTIONS = dict(_WRITE_OPTIONS, multiLine=True, nullValue="\u0001", mode="P
 
 
 def csv_path(folder: str, table: str) -> str:
+    """Where a table is saved below a folder."""
     return os.path.join(folder, f"{table}.csv")
 
 
@@ -54,6 +55,7 @@ def to_csv_columns(table: str, df: DataFrame) -> DataFrame:
 
 
 def write_table_csv(table: str, df: DataFrame, folder: str) -> str:
+    """Write one core table in the saved CSV layout; returns its path."""
     path = csv_path(folder, table)
     to_csv_columns(table, df).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
     return path

@@ -123,33 +123,3 @@ def write_zip_archives(files: DataFrame, folder: str, partitions: int | None = N
     manifest_path = folder.rstrip("/") + "/_manifest"
     arranged.mapInArrow(_writer(folder), MANIFEST).write.mode("errorifexists").parquet(manifest_path)
     return spark.read.parquet(manifest_path)
-
-
-def deflated_zip_bytes(members: list[tuple[str, bytes]]) -> bytes:
-    """A small in-memory ZIP; used for tests and single small bundles."""
-    import io
-
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression=zipfile.ZIP_DEFLATED) as archive:
-        for name, content in members:
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
-def member_rows(archive_path, member_name, content, order) -> list:
-    return [
-        archive_path.alias("archive_path"),
-        member_name.alias("member_name"),
-        content.cast("binary").alias("content"),
-        order.alias("order"),
-    ]
-
-
-def marker_rows(df: DataFrame, archive_path) -> DataFrame:
-    """One null-member row per archive so archives without members still get a file."""
-    return df.select(
-        archive_path.alias("archive_path"),
-        F.lit(None).cast("string").alias("member_name"),
-        F.lit(None).cast("binary").alias("content"),
-        F.struct(F.lit(-1).cast("bigint").alias("a"), F.lit("").alias("b")).alias("order"),
-    )

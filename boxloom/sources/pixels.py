@@ -285,6 +285,7 @@ def _blur_matrix(n: int, sigma: float) -> np.ndarray:
 
 
 def gaussian_reach(sigma: float) -> int:
+    """Kernel half-width used for a Gaussian of standard deviation sigma."""
     return int(np.ceil(4 * sigma))
 
 

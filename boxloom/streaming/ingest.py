@@ -40,14 +40,17 @@ def _parts(spark: SparkSession, batches, name: str, schema) -> DataFrame:
 
 
 def committed_tasks(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Tasks registered by the committed micro-batches."""
     return _parts(spark, st.committed_batches(state_dir, before), "tasks", _TASKS)
 
 
 def committed_image_ids(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Image ids appended by the committed micro-batches."""
     return _parts(spark, st.committed_batches(state_dir, before), "image_ids", _IMAGE_IDS)
 
 
 def committed_images(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Image rows appended by the committed micro-batches."""
     schema = (
         "path string, entry_index int, task_id bigint, image_id bigint, original_filename string, data binary, "
         "width int, height int, channels int, status string"
@@ -64,6 +67,7 @@ def process_archive_batch(
     state_dir: str,
     from_files: bool = False,
 ) -> None:
+    """Ingest one micro-batch of inbox rows and commit its tasks with their images."""
     if st.committed_attempt(state_dir, batch_id):
         return
     ensure_checkpoint_dir(spark)

@@ -20,10 +20,12 @@ MARKER = "_COMMITTED"
 
 
 def batch_dir(state: str, batch_id: int) -> str:
+    """Folder of one micro-batch."""
     return os.path.join(state, f"batch={batch_id:012d}")
 
 
 def committed_attempt(state: str, batch_id: int) -> str | None:
+    """The committed attempt folder of a batch, if any."""
     filesystem, base = filesystem_for(batch_dir(state, batch_id))
     info = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     for entry in info:
@@ -35,10 +37,12 @@ def committed_attempt(state: str, batch_id: int) -> str | None:
 
 
 def new_attempt(state: str, batch_id: int) -> str:
+    """A fresh attempt folder for a batch."""
     return os.path.join(batch_dir(state, batch_id), f"attempt={uuid.uuid4().hex}")
 
 
 def commit(attempt: str) -> None:
+    """Mark an attempt folder committed; written last."""
     filesystem, base = filesystem_for(attempt)
     filesystem.create_dir(base, recursive=True)
     with filesystem.open_output_stream(f"{base}/{MARKER}") as stream:
@@ -64,5 +68,6 @@ def committed_batches(state: str, before: int | None = None) -> list[tuple[int,
 
 
 def has_part(folder: str, name: str) -> bool:
+    """Whether an attempt folder holds a written part."""
     filesystem, base = filesystem_for(os.path.join(folder, name))
     return filesystem.get_file_info(base).type == pafs.FileType.Directory

@@ -19,6 +19,7 @@ from boxloom import schemas
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a stored table lives in a dataset folder."""
     return os.path.join(root, f"{name}.parquet")
 
 
@@ -52,6 +53,7 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
+    """The four core tables of a dataset folder."""
     return Tables(
         tasks=read_table(spark, root, "tasks"),
         images=read_table(spark, root, "images"),
