@@ -202,6 +202,7 @@ def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
         F.lit("dataset.yaml").alias("member_name"),
         F.encode("content", "UTF-8").alias("content"),
         F.struct(F.lit(-1).cast("bigint").alias("a"), F.lit(0).alias("b")).alias("order"),
+        F.lit("manifest").alias("kind"),
     )
     annotated = tables.annotations.select(F.col("image_id").alias("id")).distinct()
     images = (
@@ -209,14 +210,17 @@ def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
         .join(annotated, "id", "left_semi")
         .join(ready, "task_id", "left_semi")
     )
-    with_data = images.where(F.col("data").isNotNull())
-    image_members = with_data.select(
+    # Images without data stay in the member list with null content: the archive
+    # writer skips and lists them, so one pass over the pixels serves both.
+    all_members = images.select(
         "task_id",
         archive.alias("archive_path"),
         image_member_path(F.col("original_filename")).alias("member_name"),
         F.col("data").alias("content"),
         F.struct(F.col("id").alias("a"), F.lit(0).alias("b")).alias("order"),
+        F.lit("image").alias("kind"),
     )
+    image_members = all_members.where(F.col("content").isNotNull())
     labels = yolo_label_files(tables.images, tables.annotations, tables.labels).join(ready, "task_id", "left_semi")
     label_members = labels.select(
         "task_id",
@@ -224,8 +228,9 @@ def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
         F.col("path").alias("member_name"),
         F.encode("content", "UTF-8").alias("content"),
         F.struct(F.col("image_id").alias("a"), F.lit(1).alias("b")).alias("order"),
+        F.lit("label").alias("kind"),
     )
-    files = manifests.unionByName(image_members.drop("task_id")).unionByName(label_members.drop("task_id"))
+    files = manifests.unionByName(all_members.drop("task_id")).unionByName(label_members.drop("task_id"))
     counts = (
         ready.join(image_members.groupBy("task_id").agg(F.count(F.lit(1)).alias("image_count")), "task_id", "left")
         .join(label_members.groupBy("task_id").agg(F.count(F.lit(1)).alias("label_file_count")), "task_id", "left")
@@ -242,6 +247,25 @@ def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
     return files, counts, rejects
 
 
+def yolo_export_report(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(summary, rejects) of a written YOLO export, from the archive writer's manifest.
+
+    ``summary``: task_id, archive_name, image_count, label_file_count.
+    ``rejects``: task_id, image_id, reason for images without data.
+    """
+    task_id = F.regexp_extract("archive_path", r"^task_(-?\d+)_yolo\.zip$", 1).cast("bigint")
+    summary = manifest.select(
+        task_id.alias("task_id"),
+        F.col("archive_path").alias("archive_name"),
+        F.coalesce(F.col("kinds")["image"], F.lit(0)).cast("bigint").alias("image_count"),
+        F.coalesce(F.col("kinds")["label"], F.lit(0)).cast("bigint").alias("label_file_count"),
+    )
+    rejects = manifest.select(task_id.alias("task_id"), F.explode("skipped").alias("s")).select(
+        "task_id", F.col("s.key").alias("image_id"), F.lit("no_image_data").alias("reason")
+    )
+    return summary, rejects
+
+
 def _workbook_group(pdf):
     import pandas as pd
 

@@ -28,11 +28,24 @@ MANIFEST = T.StructType(
         T.StructField("member_count", T.LongType()),
         T.StructField("bytes", T.LongType()),
         T.StructField("location", T.StringType()),
+        T.StructField("kinds", T.MapType(T.StringType(), T.LongType())),
+        T.StructField(
+            "skipped",
+            T.ArrayType(T.StructType([T.StructField("member_name", T.StringType()), T.StructField("key", T.LongType())])),
+        ),
     ]
 )
 
+_SKIPPED = pa.list_(pa.struct([("member_name", pa.string()), ("key", pa.int64())]))
 _MANIFEST_ARROW = pa.schema(
-    [("archive_path", pa.string()), ("member_count", pa.int64()), ("bytes", pa.int64()), ("location", pa.string())]
+    [
+        ("archive_path", pa.string()),
+        ("member_count", pa.int64()),
+        ("bytes", pa.int64()),
+        ("location", pa.string()),
+        ("kinds", pa.map_(pa.string(), pa.int64())),
+        ("skipped", _SKIPPED),
+    ]
 )
 
 
@@ -57,15 +70,23 @@ class _ArchiveWriter:
         self.zip = zipfile.ZipFile(self.stream, mode="w", compression=zipfile.ZIP_DEFLATED)
         self.name = name
         self.count = 0
-
-    def add(self, member: str, content: bytes) -> None:
+        self.kinds: dict[str, int] = {}
+        self.skipped: list[dict] = []
+
+    def add(self, member: str, content: bytes | None, kind: str | None, key) -> None:
+        """Write one member; a member without content is listed as skipped instead."""
+        if content is None:
+            self.skipped.append({"member_name": member, "key": key})
+            return
         # Repeated member names are part of the data; zipfile would warn on each.
         with warnings.catch_warnings():
             warnings.simplefilter("ignore", UserWarning)
             self.zip.writestr(member, content)
         self.count += 1
+        if kind is not None:
+            self.kinds[kind] = self.kinds.get(kind, 0) + 1
 
-    def close(self) -> tuple[str, int, int]:
+    def close(self) -> tuple:
         self.zip.close()
         self.stream.close()
         size = self.fs.get_file_info(self.temp).size
@@ -76,7 +97,7 @@ class _ArchiveWriter:
             if self.fs.get_file_info(self.final).type != pafs.FileType.File:
                 raise
             self.fs.delete_file(self.temp)
-        return self.name, self.count, int(size or 0), self.location
+        return self.name, self.count, int(size or 0), self.location, list(self.kinds.items()), self.skipped
 
 
 def _writer(folder: str):
@@ -89,6 +110,8 @@ def _writer(folder: str):
             archives = batch.column("archive_path").to_pylist()
             members = batch.column("member_name").to_pylist()
             contents = batch.column("content")
+            kinds = batch.column("kind").to_pylist()
+            keys = batch.column("key").to_pylist()
             for i, archive in enumerate(archives):
                 if current is None or current.name != archive:
                     if current is not None:
@@ -96,7 +119,7 @@ def _writer(folder: str):
                             done[key].append(value)
                     current = _ArchiveWriter(filesystem, base, archive, f"{folder.rstrip('/')}/{archive}")
                 if members[i] is not None:
-                    current.add(members[i], contents[i].as_py() or b"")
+                    current.add(members[i], contents[i].as_py(), kinds[i], keys[i])
         if current is not None:
             for key, value in zip(_MANIFEST_ARROW.names, current.close()):
                 done[key].append(value)
@@ -116,7 +139,9 @@ def write_zip_archives(files: DataFrame, folder: str, partitions: int | None = N
 
     spark = files.sparkSession
     ship_package(spark)
-    arranged = files.select("archive_path", "member_name", "content", "order")
+    kind = F.col("kind") if "kind" in files.columns else F.lit(None).cast("string")
+    key = F.col("order")["a"].try_cast("bigint") if "a" in files.schema["order"].dataType.names else F.lit(None).cast("bigint")
+    arranged = files.select("archive_path", "member_name", "content", "order", kind.alias("kind"), key.alias("key"))
     arranged = (arranged.repartition(partitions, "archive_path") if partitions else arranged.repartition("archive_path")).sortWithinPartitions(
         "archive_path", "order"
     )

@@ -137,3 +137,11 @@ def test_flat_export_on_dataset(spark):
         tables.tasks.select(F.col("id").alias("task_id")), "task_id"
     )
     assert rejects.count() == located.count()
+
+
+def test_yolo_report_from_the_writer_equals_counts(spark, small, scratch_dir):
+    files, summary, rejects = exports.yolo_dataset_files(small)
+    manifest = write_zip_archives(files, os.path.join(scratch_dir, "yolo_report"))
+    got_summary, got_rejects = exports.yolo_export_report(manifest)
+    assert sorted(got_summary.collect()) == sorted(summary.collect())
+    assert sorted(got_rejects.collect()) == sorted(rejects.collect())
