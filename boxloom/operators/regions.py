@@ -378,8 +378,9 @@ def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFr
     """(checked, files, failures) for all requests.
 
     ``files`` holds (archive_path, member_name, content, order) for every
-    successful crop or redacted image, plus one marker row per ok request so
-    that its archive exists even without members.  Each request writes
+    crop or redacted image of an ok request (null content when it failed),
+    plus one marker row per ok request so that its archive exists even
+    without members.  Each request writes
     ``{request_id}/task_{task_id}_{action}.zip``, so two requests on one task
     never share a file.  ``failures`` lists the
     crops and images that failed, with reason 'region_failed'.
@@ -401,10 +402,12 @@ def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFr
         "request_id", "member_name", "ok", "content", F.col("image_id").alias("_k")
     )
     produced = crops.unionByName(black).unionByName(blurred)
-    files = produced.where(F.col("ok")).join(ok, "request_id").select(
+    # Failed items travel with null content: the archive writer skips and lists them,
+    # so the pixel work runs once for both the archives and the failure report.
+    files = produced.join(ok, "request_id").select(
         "archive_path",
         "member_name",
-        "content",
+        F.when(F.col("ok"), F.col("content")).alias("content"),
         F.struct(F.col("_k").alias("a"), F.col("member_name").alias("b")).alias("order"),
     )
     markers = ok.select(
@@ -417,3 +420,14 @@ def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFr
         "request_id", F.col("_k").alias("item_id"), "member_name", F.lit("region_failed").alias("reason")
     )
     return checked, files.unionByName(markers), failures
+
+
+def region_failures(manifest: DataFrame) -> DataFrame:
+    """(request_id, item_id, member_name, reason) of the crops and images the writer skipped."""
+    request = F.regexp_extract("archive_path", r"^(-?\d+)/", 1).cast("bigint")
+    return manifest.select(request.alias("request_id"), F.explode("skipped").alias("s")).select(
+        "request_id",
+        F.col("s.key").alias("item_id"),
+        F.col("s.member_name").alias("member_name"),
+        F.lit("region_failed").alias("reason"),
+    )

@@ -37,9 +37,9 @@ def run_region_requests(spark: SparkSession, root: str, out: str | None = None):
     """Serve every queued region request: one ZIP per ok request, a report and the failures."""
     out = out or fresh_output_dir(spark, "region_requests")
     t = load_tables(spark, root)
-    checked, files, failures = regions.region_files(t, read_table(spark, root, "region_requests"))
+    checked, files, _ = regions.region_files(t, read_table(spark, root, "region_requests"))
     manifest = write_zip_archives(files, os.path.join(out, "archives"))
-    failures.write.parquet(os.path.join(out, "rejects"))
+    regions.region_failures(manifest).write.parquet(os.path.join(out, "rejects"))
     ok = F.col("outcome") == regions.OK
     report = checked.select(
         "request_id",

@@ -183,3 +183,5 @@ def test_process_region_requests_writes_archives(spark, world, scratch_dir):
         assert "cam.1_a_crop_1.png" in names
         assert all(i.compress_type == zipfile.ZIP_DEFLATED for i in archive.infolist())
     assert failures.where(F.col("request_id") == 1).count() == 3
+    from_writer = regions.region_failures(write_zip_archives(files, os.path.join(scratch_dir, "regions_again")))
+    assert sorted(from_writer.collect()) == sorted(failures.collect())
