@@ -145,3 +145,19 @@ def test_yolo_report_from_the_writer_equals_counts(spark, small, scratch_dir):
     got_summary, got_rejects = exports.yolo_export_report(manifest)
     assert sorted(got_summary.collect()) == sorted(summary.collect())
     assert sorted(got_rejects.collect()) == sorted(rejects.collect())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_manifests_on_dataset_parse_to_class_names(spark, dataset):
+    tables = load_tables(spark, data_dir(dataset))
+    classes = {}
+    for r in exports.yolo_class_index(tables.images, tables.annotations, tables.labels).collect():
+        classes.setdefault(r.task_id, {})[r.class_idx] = r.name
+    roots = {r.task_id: r.root for r in exports.dataset_roots(tables.tasks).collect()}
+    manifests = exports.yolo_manifests(tables).collect()
+    assert manifests
+    for r in manifests:
+        parsed = yaml.safe_load(r.content)
+        assert list(parsed) == ["path", "train", "val", "names"]
+        assert parsed["path"] == roots[r.task_id]
+        assert parsed["names"] == classes.get(r.task_id, {})
