@@ -103,14 +103,14 @@ def task_progress(tasks: DataFrame, images: DataFrame) -> DataFrame:
 def task_label_counts(images: DataFrame, annotations: DataFrame, labels: DataFrame) -> DataFrame:
     """(task_id, label_id, label_name, annotation_count) over existing images and known labels.
 
-    Annotations are first counted per (image, label), which collapses images
-    with many boxes, then attached to their task and summed.
+    Only the two key columns of the annotations meet the image ids, in one
+    shuffle on image id; the count per (task, label) then combines map-side,
+    so a hot task or label never reaches one reducer as raw rows.
     """
-    per_image = annotations.groupBy("image_id", "label_id").agg(F.count(F.lit(1)).alias("_n"))
-    with_task = per_image.join(
+    with_task = annotations.select("image_id", "label_id").join(
         images.select(F.col("id").alias("image_id"), "task_id"), "image_id"
     )
-    per_task = with_task.groupBy("task_id", "label_id").agg(F.sum("_n").alias("annotation_count"))
+    per_task = with_task.groupBy("task_id", "label_id").agg(F.count(F.lit(1)).alias("annotation_count"))
     return per_task.join(
         labels.select(F.col("id").alias("label_id"), F.col("name").alias("label_name")), "label_id"
     ).select("task_id", "label_id", "label_name", F.col("annotation_count").cast("bigint"))
@@ -149,15 +149,16 @@ def _summaries(counts: DataFrame) -> DataFrame:
     )
 
 
-def _overview_rows(tasks: DataFrame, tables: Tables, few: bool = False) -> DataFrame:
-    """Overview fields of ``tasks``; with ``few`` the annotations are first cut to those tasks' images."""
+def _overview_rows(tasks: DataFrame, tables: Tables) -> DataFrame:
+    """Overview fields of ``tasks``.
+
+    Images are cut to those tasks first; the annotations then meet only
+    those images, so a handful of tasks never aggregates the whole table.
+    """
     task_ids = tasks.select(F.col("id").alias("task_id"))
     images = tables.images.select("id", "task_id", "status").join(task_ids, "task_id", "left_semi")
     progress = task_progress(tasks, images)
-    annotations = tables.annotations
-    if few:
-        annotations = annotations.join(images.select(F.col("id").alias("image_id")), "image_id", "left_semi")
-    counts = task_label_counts(images, annotations, tables.labels)
+    counts = task_label_counts(images, tables.annotations, tables.labels)
     summary = _summaries(counts)
     empty = F.array().cast("array<struct<label_name:string,count:bigint>>")
     return (
@@ -192,7 +193,7 @@ def task_overview(tables: Tables) -> DataFrame:
 def recent_tasks(tables: Tables, n: int = RECENT_TASKS) -> DataFrame:
     """The n newest tasks with overview fields; the limit comes before the joins."""
     newest = top_n(tables.tasks.select("id", "name", "status", "created_at"), newest_first_order(), n)
-    rows = _overview_rows(newest.drop("rank"), tables, few=True).join(newest.select("id", "rank"), "id")
+    rows = _overview_rows(newest.drop("rank"), tables).join(newest.select("id", "rank"), "id")
     return rows.select(
         "rank", "id", "name", "status", "created_at", "total_images", "labeled_images", "annotation_summary"
     )
