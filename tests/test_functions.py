@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from boxloom import schemas
 from boxloom.functions import codecs, names
 from boxloom.operators.ordering import global_rank
 from boxloom.plans import io

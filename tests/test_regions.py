@@ -1,6 +1,5 @@
 """Region jobs on a small image table built by the test."""
 
-import io
 import os
 import zipfile
 
