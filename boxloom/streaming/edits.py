@@ -86,7 +86,7 @@ class EditState:
         return _overlay(images, parts_i), _overlay(tasks, parts_t)
 
     def applied_seqs(self) -> DataFrame:
-        logs = [_read(self.spark, folder, "log", _LOG) for _, folder in self.batches]
+        logs = [_read(self.spark, folder, "edits", schemas.ANNOTATION_EDITS).select("seq") for _, folder in self.batches]
         return reduce(DataFrame.unionByName, logs, self.spark.createDataFrame([], _LOG))
 
     def max_seq(self) -> int | None:
@@ -185,7 +185,7 @@ def process_edit_batch(
     stats = fresh.agg(F.min("seq"), F.count(F.lit(1))).first()
     low, count = stats[0], stats[1]
     top = current.max_seq()
-    _write(fresh.select("seq"), folder, "log")
+    _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
     if count == 0:
         st.commit(folder)
         return
@@ -196,7 +196,6 @@ def process_edit_batch(
             [_read(spark, f, "edits", schemas.ANNOTATION_EDITS) for _, f in current.batches],
             spark.createDataFrame([], schemas.ANNOTATION_EDITS),
         )
-        _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
         mine = _read(spark, folder, "edits", schemas.ANNOTATION_EDITS)
         _snapshot(base, seen.unionByName(mine), folder, batch_size)
         st.commit(folder)
@@ -205,7 +204,6 @@ def process_edit_batch(
     images, tasks = current.statuses()
     replay = changes.replay_annotation_edits(fresh, annotations, base.images, batch_size)
     rejects, touched_ids, removed = changes.edit_effects(replay, annotations)
-    _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
     _write(replay.survivors, folder, "added")
     _write(replay.deleted_ids, folder, "deleted")
     _write(rejects, folder, "rejects")
