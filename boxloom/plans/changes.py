@@ -140,3 +140,53 @@ ts AS (SELECT task_id, CASE WHEN count(*) FILTER (WHERE status = 'labeled') = co
 SELECT ns.id AS image_id, ns.task_id, ns.image_status, ts.task_status
 FROM ns JOIN ts ON ts.task_id = ns.task_id
 """
+
+# The edit log replayed one edit per recursion step, carrying the list of present ids:
+# an add takes one above the current largest id, a delete needs its target present.
+_EDIT_REPLAY_CTE = """
+WITH RECURSIVE
+log AS (
+  SELECT row_number() OVER (ORDER BY seq) AS step, *
+  FROM (SELECT DISTINCT ON (seq) * FROM annotation_edits ORDER BY seq)),
+checked AS (
+  SELECT l.*,
+         CASE WHEN op IS NULL OR op NOT IN ('add', 'delete') THEN 'invalid_request'
+              WHEN op = 'add' AND (label_id IS NULL OR bounding_box IS NULL OR bounding_box.x IS NULL
+                   OR bounding_box.y IS NULL OR bounding_box.width IS NULL OR bounding_box.height IS NULL)
+                THEN 'invalid_request'
+              WHEN op = 'delete' AND annotation_id IS NULL THEN 'invalid_request'
+              WHEN op = 'add' AND NOT EXISTS (SELECT 1 FROM images i WHERE i.id = l.image_id) THEN 'unknown_image'
+         END AS static_reason
+  FROM log l),
+r(step, present, new_id, reason) AS (
+  SELECT 0::BIGINT, (SELECT coalesce(list(id), []) FROM annotations), NULL::BIGINT, NULL::VARCHAR
+  UNION ALL
+  SELECT c.step,
+         CASE WHEN c.static_reason IS NOT NULL THEN r.present
+              WHEN c.op = 'add' THEN list_append(r.present, coalesce(list_max(r.present), 0) + 1)
+              WHEN list_contains(r.present, c.annotation_id) THEN list_filter(r.present, lambda x: x <> c.annotation_id)
+              ELSE r.present END,
+         CASE WHEN c.static_reason IS NULL AND c.op = 'add' THEN coalesce(list_max(r.present), 0) + 1 END,
+         coalesce(c.static_reason,
+                  CASE WHEN c.op = 'delete' AND NOT list_contains(r.present, c.annotation_id) THEN 'unknown_annotation' END)
+  FROM r JOIN checked c ON c.step = r.step + 1)
+"""
+
+APPLY_ANNOTATION_EDITS_SQL = _EDIT_REPLAY_CTE + """,
+final_ids AS (SELECT unnest(present) AS id FROM r WHERE step = (SELECT max(step) FROM r)),
+assigned AS (
+  SELECT r.new_id AS id, c.image_id, c.label_id, c.bounding_box,
+         row_number() OVER (PARTITION BY r.new_id ORDER BY c.step DESC) AS latest
+  FROM r JOIN checked c ON c.step = r.step WHERE r.new_id IS NOT NULL)
+SELECT f.id,
+       coalesce(a.image_id, o.image_id) AS image_id,
+       coalesce(a.label_id, o.label_id) AS label_id,
+       CASE WHEN a.id IS NOT NULL THEN a.bounding_box ELSE o.bounding_box END AS bounding_box
+FROM final_ids f
+LEFT JOIN assigned a ON a.id = f.id AND a.latest = 1
+LEFT JOIN annotations o ON o.id = f.id AND a.id IS NULL
+"""
+
+ANNOTATION_EDIT_REJECTS_SQL = _EDIT_REPLAY_CTE + """
+SELECT c.seq, c.op, r.reason FROM r JOIN checked c ON c.step = r.step WHERE r.reason IS NOT NULL
+"""
