@@ -190,3 +190,48 @@ LEFT JOIN annotations o ON o.id = f.id AND a.id IS NULL
 ANNOTATION_EDIT_REJECTS_SQL = _EDIT_REPLAY_CTE + """
 SELECT c.seq, c.op, r.reason FROM r JOIN checked c ON c.step = r.step WHERE r.reason IS NOT NULL
 """
+
+# The label log replayed one edit per recursion step, carrying the present (id, name) pairs:
+# names clash when equal after lower-casing, and labels in use cannot be deleted.
+_LABEL_REPLAY_CTE = """
+WITH RECURSIVE
+log AS (
+  SELECT row_number() OVER (ORDER BY seq) AS step, *
+  FROM (SELECT DISTINCT ON (seq) * FROM label_edits ORDER BY seq)),
+used AS (SELECT DISTINCT label_id AS id FROM annotations WHERE label_id IS NOT NULL),
+checked AS (
+  SELECT l.*,
+         CASE WHEN op IS NULL OR op NOT IN ('add', 'delete') THEN 'invalid_request'
+              WHEN op = 'add' AND name IS NULL THEN 'invalid_request'
+              WHEN op = 'delete' AND label_id IS NULL THEN 'invalid_request' END AS static_reason,
+         u.id IS NOT NULL AS in_use
+  FROM log l LEFT JOIN used u ON u.id = l.label_id),
+r(step, present, reason) AS (
+  SELECT 0::BIGINT, (SELECT coalesce(list({'id': id, 'name': name} ORDER BY id), []) FROM box_labels), NULL::VARCHAR
+  UNION ALL
+  SELECT c.step,
+         CASE WHEN c.static_reason IS NOT NULL THEN r.present
+              WHEN c.op = 'add' AND len(list_filter(r.present, lambda e: lower(e.name) = lower(c.name))) > 0
+                THEN r.present
+              WHEN c.op = 'add'
+                THEN list_append(r.present, {'id': coalesce(list_max(list_transform(r.present, lambda e: e.id)), 0) + 1,
+                                             'name': c.name})
+              WHEN NOT list_contains(list_transform(r.present, lambda e: e.id), c.label_id) OR c.in_use
+                THEN r.present
+              ELSE list_filter(r.present, lambda e: e.id <> c.label_id) END,
+         coalesce(c.static_reason,
+                  CASE WHEN c.op = 'add' AND len(list_filter(r.present, lambda e: lower(e.name) = lower(c.name))) > 0
+                         THEN 'exists'
+                       WHEN c.op = 'delete' AND NOT list_contains(list_transform(r.present, lambda e: e.id), c.label_id)
+                         THEN 'unknown_label'
+                       WHEN c.op = 'delete' AND c.in_use THEN 'in_use' END)
+  FROM r JOIN checked c ON c.step = r.step + 1)
+"""
+
+APPLY_LABEL_EDITS_SQL = _LABEL_REPLAY_CTE + """
+SELECT e.id, e.name FROM (SELECT unnest(present) AS e FROM r WHERE step = (SELECT max(step) FROM r))
+"""
+
+LABEL_EDIT_REJECTS_SQL = _LABEL_REPLAY_CTE + """
+SELECT c.seq, c.op, r.reason FROM r JOIN checked c ON c.step = r.step WHERE r.reason IS NOT NULL
+"""
