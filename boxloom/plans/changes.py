@@ -143,7 +143,7 @@ FROM ns JOIN ts ON ts.task_id = ns.task_id
 
 # The edit log replayed one edit per recursion step, carrying the list of present ids:
 # an add takes one above the current largest id, a delete needs its target present.
-_EDIT_REPLAY_CTE = """
+EDIT_REPLAY_STEPS_SQL = """
 WITH RECURSIVE
 log AS (
   SELECT row_number() OVER (ORDER BY seq) AS step, *
@@ -172,7 +172,7 @@ r(step, present, new_id, reason) AS (
   FROM r JOIN checked c ON c.step = r.step + 1)
 """
 
-APPLY_ANNOTATION_EDITS_SQL = _EDIT_REPLAY_CTE + """,
+APPLY_ANNOTATION_EDITS_SQL = EDIT_REPLAY_STEPS_SQL + """,
 final_ids AS (SELECT unnest(present) AS id FROM r WHERE step = (SELECT max(step) FROM r)),
 assigned AS (
   SELECT r.new_id AS id, c.image_id, c.label_id, c.bounding_box,
@@ -187,13 +187,13 @@ LEFT JOIN assigned a ON a.id = f.id AND a.latest = 1
 LEFT JOIN annotations o ON o.id = f.id AND a.id IS NULL
 """
 
-ANNOTATION_EDIT_REJECTS_SQL = _EDIT_REPLAY_CTE + """
+ANNOTATION_EDIT_REJECTS_SQL = EDIT_REPLAY_STEPS_SQL + """
 SELECT c.seq, c.op, r.reason FROM r JOIN checked c ON c.step = r.step WHERE r.reason IS NOT NULL
 """
 
 # The label log replayed one edit per recursion step, carrying the present (id, name) pairs:
 # names clash when equal after lower-casing, and labels in use cannot be deleted.
-_LABEL_REPLAY_CTE = """
+LABEL_REPLAY_STEPS_SQL = """
 WITH RECURSIVE
 log AS (
   SELECT row_number() OVER (ORDER BY seq) AS step, *
@@ -228,10 +228,10 @@ r(step, present, reason) AS (
   FROM r JOIN checked c ON c.step = r.step + 1)
 """
 
-APPLY_LABEL_EDITS_SQL = _LABEL_REPLAY_CTE + """
+APPLY_LABEL_EDITS_SQL = LABEL_REPLAY_STEPS_SQL + """
 SELECT e.id, e.name FROM (SELECT unnest(present) AS e FROM r WHERE step = (SELECT max(step) FROM r))
 """
 
-LABEL_EDIT_REJECTS_SQL = _LABEL_REPLAY_CTE + """
+LABEL_EDIT_REJECTS_SQL = LABEL_REPLAY_STEPS_SQL + """
 SELECT c.seq, c.op, r.reason FROM r JOIN checked c ON c.step = r.step WHERE r.reason IS NOT NULL
 """
