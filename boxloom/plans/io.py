@@ -68,3 +68,10 @@ def default_labels(spark: SparkSession, label_file: str) -> DataFrame:
 IMAGE_BASE64_SQL = """
 SELECT id, base64(data) AS data_base64, CASE WHEN data IS NOT NULL THEN true END AS round_trip FROM images
 """
+
+SAVE_TABLES_CSV_SQL = """
+SELECT 'tasks' AS "table", count(*)::BIGINT AS rows_written FROM tasks
+UNION ALL SELECT 'images', count(*)::BIGINT FROM images
+UNION ALL SELECT 'box_labels', count(*)::BIGINT FROM box_labels
+UNION ALL SELECT 'annotations', count(*)::BIGINT FROM annotations
+"""
