@@ -12,8 +12,9 @@ over, so the corpus is cut into shards, each with its own array:
    tend to meet, in pieces of bounded size.  A shard sorts its suffixes by
    repeated doubling (Larsson and Sadakane) and measures the common prefixes of
    neighbours (Kasai), which yields its distinct windows.
-3. Sorted fingerprints of the distinct windows are exchanged between shards by
-   range and searched by bisection, which finds those that several shards hold.
+3. Windows whose anchor is in several shards may repeat between them.  Sorted
+   fingerprints of the distinct ones are exchanged by range and searched by
+   bisection, which finds those that several shards hold.
 
 No step gathers the occurrences of one string: a shard names each string once.
 """
@@ -172,16 +173,18 @@ def _fingerprints(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def distinct_windows(data: np.ndarray, lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """One start for each distinct window of a shard, and whether the shard holds it more than once."""
+    """One start for each distinct window of a shard, and which starts hold a window that the shard repeats."""
+    again = np.zeros(len(data), bool)
     valid = _window_starts(lengths, length)
     if not valid.any():
-        return np.zeros(0, np.int64), np.zeros(0, bool)
+        return np.zeros(0, np.int64), again
     order = suffix_ranks(data, length)
     group = np.cumsum(common_prefixes(data, order, length) < length)
     real = valid[order]
     order, group = order[real], group[real]
-    heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    return order[heads], np.diff(np.append(heads, len(order))) > 1
+    same = group[1:] == group[:-1]
+    again[order] = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    return order[np.concatenate([[True], ~same])], again
 
 
 def _parts(shard: int, first: np.ndarray, second: np.ndarray, again: np.ndarray, bits: int) -> pd.DataFrame:
@@ -372,32 +375,53 @@ def repeated_strings(docs: DataFrame, *, text: str = "text", length: int = 400)
     dealt = cut.repartitionByRange(tasks, "near", "row_a", "row_b", "at").sortWithinPartitions("near")
     sharded = written(dealt.mapInPandas(shards, "shard long, ids binary, lengths binary, data binary"), "repeats")
 
+    def held_anchors(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys = np.unique(window_picks(np.frombuffer(row["data"], np.uint8), length)[1])
+        return keys, np.zeros_like(keys), np.zeros(len(keys), bool)
+
+    crossing = _shared_keys(sharded.select("shard", "data"), held_anchors, n_picked).select("shard", "firsts")
+
+    def sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                data, lengths = np.frombuffer(row["data"], np.uint8), np.frombuffer(row["lengths"], np.int64)
+                starts, again = distinct_windows(data, lengths, length)
+                keys = [np.zeros(0, np.uint64)] * 2
+                if row["firsts"] is not None:  # some windows may be in other shards too
+                    runs, hashes = window_picks(data, length)
+                    elsewhere = _found(hashes, np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in row["firsts"]])))
+                    starts = starts[elsewhere[np.searchsorted(runs, starts, "right") - 1]]
+                    keys = [h[starts] for h in _fingerprints(data, length)]
+                    order = np.argsort(keys[0], kind="stable")
+                    keys = [k[order] for k in keys]
+                yield pd.DataFrame({"shard": [row["shard"]], "again": [np.packbits(again).tobytes()], "first": [keys[0].tobytes()], "second": [keys[1].tobytes()]})
+
+    windows = written(sharded.select("shard", "lengths", "data").join(crossing, "shard", "left").mapInPandas(sort_shards, "shard long, again binary, first binary, second binary"), "repeats")
+
     def window_keys(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        data = np.frombuffer(row["data"], np.uint8)
-        starts, again = distinct_windows(data, np.frombuffer(row["lengths"], np.int64), length)
-        first, second = (h[starts] for h in _fingerprints(data, length))
-        order = np.argsort(first, kind="stable")
-        return first[order], second[order], again[order]
+        first, second = (np.frombuffer(row[c], np.uint64) for c in ("first", "second"))
+        return first, second, np.zeros(len(first), bool)
 
-    n_windows = sharded.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    shared = _shared_keys(sharded.select("shard", "lengths", "data"), window_keys, n_windows)
+    n_windows = windows.agg(F.sum(F.octet_length("first") / 8)).first()[0] or 0
+    shared = _shared_keys(windows.select("shard", "first", "second"), window_keys, n_windows)
+    shared = windows.select("shard", "again").join(shared, "shard", "left")
 
     def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 data, lengths = np.frombuffer(row["data"], np.uint8), np.frombuffer(row["lengths"], np.int64)
-                known = np.concatenate([np.frombuffer(x, np.uint64) for x in row["firsts"]])
-                check = np.concatenate([np.frombuffer(x, np.uint64) for x in row["seconds"]])
-                order = np.argsort(known, kind="stable")
-                known, check = known[order], check[order]
-                first, second = _fingerprints(data, length)
-                place = np.minimum(np.searchsorted(known, first), len(known) - 1)
-                hit = (known[place] == first) & (check[place] == second) & _window_starts(lengths, length)[: len(first)]
+                hit = np.unpackbits(np.frombuffer(row["again"], np.uint8), count=len(data)).astype(bool)
+                if row["firsts"] is not None:
+                    known, check = (np.concatenate([np.frombuffer(x, np.uint64) for x in row[c]]) for c in ("firsts", "seconds"))
+                    order = np.argsort(known, kind="stable")
+                    known, check = known[order], check[order]
+                    first, second = _fingerprints(data, length)
+                    place = np.minimum(np.searchsorted(known, first), len(known) - 1)
+                    hit[: len(first)] |= (known[place] == first) & (check[place] == second)
+                hit &= _window_starts(lengths, length)
                 begin = np.cumsum(lengths) - lengths
-                edge = np.zeros(len(data) + 1, np.int8)
-                edge[:-1][: len(hit)] = hit
-                starts = np.flatnonzero(edge[:-1] & ~np.concatenate([[0], edge[:-2]]))
-                stops = np.flatnonzero(edge[:-1] & ~edge[1:]) + length
+                starts = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]))
+                stops = np.flatnonzero(hit & ~np.concatenate([hit[1:], [False]])) + length
                 which = np.searchsorted(begin, starts, "right") - 1
                 ids = np.frombuffer(row["ids"], np.int64).reshape(-1, 3)[which]
                 move = ids[:, 2] - begin[which]
