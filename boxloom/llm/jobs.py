@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxloom.llm import bpe, host_rules, language_id, mixing, sharding, simhash, suffix_dedup, topk, toxicity, warc
-from boxloom.llm.common import learning_split
+from boxloom.llm.common import learning_split, written
 from boxloom.tables import read_table
 
 
@@ -106,7 +106,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC archives, read them back and report each capture."""
     path = warc.write_archives(read_table(spark, root, "pages"))
-    found = warc.captures(warc.read_records(spark, path, blocks=False))
+    found = warc.captures(written(warc.read_records(spark, path, blocks=False), "warc"))
     about = F.col("metadata.block")
     return found.select(
         warc.field(about, "page").cast("long").alias("page_id"),

@@ -73,11 +73,13 @@ def _matrix(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.concatenate(parts) if parts else np.zeros(0, np.int32)
 
 
-def fit(blobs: list[bytes], labels: np.ndarray, pairs: list[tuple[int, bytes]], *, steps: int = 150, l2: float = 1e-3, indifference: float = 10.0) -> ToxicityModel:
-    """Minimise weighted log loss + L2 + ``indifference`` x squared score change of the swapped copies.
+def fit(blobs: list[bytes], labels: np.ndarray, pairs: list[tuple[int, bytes]], *, steps: int = 150, l2: float = 1e-3, indifference: float = 0.1) -> ToxicityModel:
+    """Minimise weighted log loss + L2 + ``indifference`` x squared change of the log-odds in swapped copies.
 
     Each word bucket enters scaled by its squared log-count ratio between the
     classes, so that the many words both classes use stay near weight 0.
+    Log-odds, unlike probabilities, also tell copies apart that an insult makes
+    toxic either way.
     """
     size, n = 1 << FEATURE_BITS, len(blobs)
     if not n or labels.min() == labels.max():
@@ -101,18 +103,16 @@ def fit(blobs: list[bytes], labels: np.ndarray, pairs: list[tuple[int, bytes]],
     w, b = np.zeros(len(ids)), 0.0
     first, second = np.zeros(len(ids) + 1), np.zeros(len(ids) + 1)
     for step in range(1, steps + 1):
-        score = 1 / (1 + np.exp(-np.clip(np.bincount(rows, (w * scale)[cols], n) + b, -30, 30)))
-        push = weight * (score - labels)
-        grad = np.bincount(cols, push[rows], len(ids)) * scale + l2 * w
-        grad_b = push.sum()
+        odds = np.bincount(rows, (w * scale)[cols], n) + b
+        push = weight * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels)
         if len(own):
-            other = 1 / (1 + np.exp(-np.clip(np.bincount(pair_rows, (w * scale)[pair_cols], len(own)) + b, -30, 30)))
-            gap = 2 * indifference * (score[own] - other) / len(own)
-            up, down = gap * score[own] * (1 - score[own]), gap * other * (1 - other)
-            along = np.zeros(n)
-            np.add.at(along, own, up)
-            grad += (np.bincount(cols, along[rows], len(ids)) - np.bincount(pair_cols, down[pair_rows], len(ids))) * scale
-            grad_b += up.sum() - down.sum()
+            change = odds[own] - np.bincount(pair_rows, (w * scale)[pair_cols], len(own)) - b
+            pull = 2 * indifference * change / len(own)
+            push += np.bincount(own, pull, n)
+        grad, grad_b = np.bincount(cols, push[rows], len(ids)) * scale + l2 * w, push.sum()
+        if len(own):
+            grad -= np.bincount(pair_cols, pull[pair_rows], len(ids)) * scale
+            grad_b -= pull.sum()
         both = np.append(grad, grad_b)
         first, second = 0.9 * first + 0.1 * both, 0.999 * second + 0.001 * both**2
         move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
