@@ -23,6 +23,10 @@ def _known_label_ids(annotations: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+# Items the per-label sketch tracks: its error is about 3.5 / 65,536 of the rows.
+LABEL_MAP_ITEMS = 1 << 16
+
+
 def _sketch_counts(known: DataFrame, k: int, map_items: int) -> DataFrame:
     sketch = known.agg(F.expr(f"approx_top_k(label_id, {int(k)}, {int(map_items)})").alias("top"))
     return sketch.select(F.explode("top").alias("e")).select(
@@ -43,14 +47,12 @@ def approx_top_labels(annotations: DataFrame, labels: DataFrame, n: int = TOP_LA
 def approx_label_counts(annotations: DataFrame, labels: DataFrame) -> DataFrame:
     """(label_id, name, approx_count) for every known label in use.
 
-    The sketch is asked for as many items as the catalogue holds and keeps a
-    map at least four times that size, so every used known label is reported.
+    One sketch of fixed size estimates the counts.  Labels in use that it has
+    dropped are rarer than its error, and count 1.
     """
-    catalogue = labels.agg(F.count(F.lit(1))).first()[0] or 0
-    if catalogue == 0:
-        return labels.select(F.col("id").alias("label_id"), "name", F.lit(0).cast("bigint").alias("approx_count")).limit(0)
-    map_items = max(4 * catalogue, 1024)
-    counts = _sketch_counts(_known_label_ids(annotations, labels), catalogue, map_items)
-    return counts.join(labels.select(F.col("id").alias("label_id"), "name"), "label_id").select(
-        "label_id", "name", "approx_count"
+    known = _known_label_ids(annotations, labels)
+    counts = _sketch_counts(known, LABEL_MAP_ITEMS, LABEL_MAP_ITEMS)
+    used = labels.select(F.col("id").alias("label_id"), "name").join(known.distinct(), "label_id", "left_semi")
+    return used.join(counts, "label_id", "left").select(
+        "label_id", "name", F.coalesce("approx_count", F.lit(1)).cast("bigint").alias("approx_count")
     )

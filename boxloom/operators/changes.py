@@ -23,9 +23,11 @@ import heapq
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from boxloom.functions.boxes import box_is_complete
 from boxloom.operators.ordering import global_rank
@@ -178,12 +180,18 @@ def _replay(pdf: pd.DataFrame, check_in_use: bool) -> pd.DataFrame:
     )
 
 
-def _replay_annotations(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _replay(pdf, check_in_use=False)
+def _replay_table(table: pa.Table, check_in_use: bool) -> pa.Table:
+    """``_replay`` over Arrow data: ids and seqs stay 64-bit integers, also in columns with nulls."""
+    rows = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+    return pa.Table.from_pandas(_replay(rows, check_in_use), schema=to_arrow_schema(_REPLAY_OUTPUT), preserve_index=False)
 
 
-def _replay_labels(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _replay(pdf, check_in_use=True)
+def _replay_annotations(table: pa.Table) -> pa.Table:
+    return _replay_table(table, check_in_use=False)
+
+
+def _replay_labels(table: pa.Table) -> pa.Table:
+    return _replay_table(table, check_in_use=True)
 
 
 def _batches(valid: DataFrame, batch_size: int) -> tuple[DataFrame, int, int]:
@@ -269,7 +277,7 @@ def _run_replay(
             )
             stacked = stacked.unionByName(rows(in_use, "used"))
         # One group per batch: the replay sees only this batch's events and the bounded top ids.
-        result = stacked.groupBy("batch").applyInPandas(replay_fn, _REPLAY_OUTPUT).checkpoint(eager=True)
+        result = stacked.groupBy("batch").applyInArrow(replay_fn, _REPLAY_OUTPUT).checkpoint(eager=True)
         accepted_deletes = (
             result.where(F.col("accepted") & F.col("new_id").isNull())
             .join(ev.select("seq", "target"), "seq")

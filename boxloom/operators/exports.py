@@ -128,8 +128,11 @@ def yolo_label_files(images: DataFrame, annotations: DataFrame, labels: DataFram
 
 
 def _yaml_quoted(text):
-    """A YAML double-quoted scalar: JSON string syntax, which YAML reads back unchanged."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+    """A YAML double-quoted scalar: JSON string syntax, with the characters escaped that YAML doesn't take as they are."""
+    quoted = F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+    for code in (*range(0x7F, 0xA0), 0x2028, 0x2029, 0xFEFF, 0xFFFE, 0xFFFF):
+        quoted = F.replace(quoted, F.lit(chr(code)), F.lit(f"\\u{code:04x}"))
+    return quoted
 
 
 def yolo_manifests(tables: Tables) -> DataFrame:

@@ -30,8 +30,9 @@ from boxloom.functions.names import (
 from boxloom.operators.changes import next_id_base
 from boxloom.operators.ordering import global_rank
 from boxloom.session import ship_package
-from boxloom.sources.archives import BAD_ARCHIVE, expand_archives, fetch_member_bytes, list_archive_members
-from boxloom.sources.pixels import UndecodableImage, decode_image, encode_png
+from boxloom.sources.archives import BAD_ARCHIVE, OVERSIZED, expand_archives, fetch_member_bytes, list_archive_members
+from boxloom.sources.pictures import decode_pictures
+from boxloom.sources.pixels import PNG_SIGNATURE, UndecodableImage, decode_image, encode_png
 from boxloom.tables import ensure_checkpoint_dir
 
 JUNK = "junk"
@@ -39,6 +40,7 @@ UNSUPPORTED = "unsupported"
 PDF_UNSUPPORTED = "pdf_unsupported"
 CANDIDATE = "candidate"
 UNDECODABLE = "undecodable"
+OTHER_FORMAT = "other_format"
 
 PROCESSING = "processing"
 READY = "ready"
@@ -92,20 +94,24 @@ _DECODED_ARROW = [
 ]
 
 
+def _decoded(content: bytes | None) -> tuple:
+    """One value per decoded field; pictures for Spark's image source keep their bytes for now."""
+    if content and not content.startswith((PNG_SIGNATURE, b"BM")):
+        return None, None, None, None, content, OTHER_FORMAT
+    try:
+        pixels, rgba = decode_image(content)
+        return True, int(pixels.shape[1]), int(pixels.shape[0]), 4 if rgba else 3, encode_png(pixels), None
+    except (UndecodableImage, ValueError):
+        return False, None, None, None, None, UNDECODABLE
+
+
 def _normalize_batches(batches):
     """Decode the candidate rows of each batch; other rows pass through with null results."""
     for batch in batches:
-        outcomes = batch.column("outcome").to_pylist()
         contents = batch.column("content")
         out = {name: [] for name, _ in _DECODED_ARROW}
-        for i, outcome in enumerate(outcomes):
-            result = (None, None, None, None, None, None)
-            if outcome == CANDIDATE:
-                try:
-                    pixels, rgba = decode_image(contents[i].as_py())
-                    result = (True, int(pixels.shape[1]), int(pixels.shape[0]), 4 if rgba else 3, encode_png(pixels), None)
-                except (UndecodableImage, ValueError):
-                    result = (False, None, None, None, None, UNDECODABLE)
+        for i, outcome in enumerate(batch.column("outcome").to_pylist()):
+            result = _decoded(contents[i].as_py()) if outcome == CANDIDATE else (None,) * len(_DECODED_ARROW)
             for (name, _), value in zip(_DECODED_ARROW, result):
                 out[name].append(value)
         keep = [n for n in batch.schema.names if n != "content"]
@@ -119,11 +125,19 @@ def normalize_images(screened: DataFrame) -> DataFrame:
     Takes screened member rows (with ``outcome`` and ``content``) and returns
     them without ``content`` plus ok, width, height, channels, data and
     reason; only candidates are decoded, the other rows pass through so the
-    archives are expanded once.
+    archives are expanded once.  The result is checkpointed: PNG and BMP are
+    decoded on the way, other formats afterwards by Spark's image source.
     """
     ship_package(screened.sparkSession)
+    ensure_checkpoint_dir(screened.sparkSession)
     fields = [f for f in screened.schema.fields if f.name != "content"] + _DECODED_FIELDS
-    return screened.mapInArrow(_normalize_batches, T.StructType(fields))
+    known = screened.mapInArrow(_normalize_batches, T.StructType(fields)).checkpoint(eager=True)
+    is_other = F.coalesce(F.col("reason") == OTHER_FORMAT, F.lit(False))
+    other = known.where(is_other).withColumn("digest", F.sha1("data"))
+    names = ["width", "height", "channels", "data"]
+    decoded = other.drop(*names).join(decode_pictures(other), "digest", "left")
+    decoded = decoded.withColumn("ok", F.col("data").isNotNull()).withColumn("reason", F.when(F.col("data").isNull(), UNDECODABLE))
+    return known.where(~is_other).unionByName(decoded.select(known.columns).checkpoint(eager=True))
 
 
 def register_tasks(uploads: DataFrame, tasks: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
@@ -209,13 +223,15 @@ def ingest_archives(
         members = screen_entries(expand_archives(spread))
         # Decoding is the costly step: members of one large archive are spread over many tasks.
         members = members.repartition(member_parts, "path", "entry_index")
-    everything = normalize_images(members).checkpoint(eager=True)
+    everything = normalize_images(members)
     members = everything.where(F.col("error").isNull())
     bad = everything.where(F.col("error") == BAD_ARCHIVE).select("path").distinct()
     kept = members.where(F.col("ok")).join(registered.select("path", "task_id"), "path")
     base = next_id_base(images) if image_base is None else image_base
-    numbered = global_rank(kept, [F.col("task_id").asc(), F.col("entry_index").asc()], name="_pos")
-    new_images = numbered.select(
+    # Only the keys are sorted and numbered; pixels join their number once.
+    keys = kept.select("path", "entry_index", "task_id")
+    numbered = global_rank(keys, [F.col("task_id").asc(), F.col("entry_index").asc()], name="_pos")
+    new_images = kept.join(numbered.drop("task_id"), ["path", "entry_index"]).select(
         "path",
         "entry_index",
         "task_id",
@@ -240,7 +256,8 @@ def ingest_archives(
         "path",
         "entry_index",
         "entry_name",
-        F.when(F.col("outcome") == CANDIDATE, F.coalesce(F.col("reason"), F.lit(UNDECODABLE)))
+        F.when(F.col("member_error") == OVERSIZED, F.lit(OVERSIZED))
+        .when(F.col("outcome") == CANDIDATE, F.coalesce(F.col("reason"), F.lit(UNDECODABLE)))
         .otherwise(F.col("outcome"))
         .alias("reason"),
     )

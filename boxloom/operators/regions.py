@@ -374,6 +374,13 @@ def region_archive_name():
     return F.concat(F.lit("task_"), F.col("task_id").cast("string"), F.lit("_"), F.col("action"), F.lit(".zip"))
 
 
+def stored_archive_name():
+    """The archive's file name in storage: as reported if the action is plain letters, else without it."""
+    return F.when(F.col("action").rlike("^[A-Za-z]+$"), region_archive_name()).otherwise(
+        F.concat(F.lit("task_"), F.col("task_id").cast("string"), F.lit(".zip"))
+    )
+
+
 def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(checked, files, failures) for all requests.
 
@@ -390,7 +397,7 @@ def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFr
     checked = validate_requests(requests, tables.images, tables.annotations, selected).checkpoint(eager=True)
     ok = checked.where(F.col("outcome") == OK).select(
         "request_id",
-        F.concat(F.col("request_id").cast("string"), F.lit("/"), region_archive_name()).alias("archive_path"),
+        F.concat(F.col("request_id").cast("string"), F.lit("/"), stored_archive_name()).alias("archive_path"),
     )
     crops = crop_regions(tables, requests, checked, selected).select(
         "request_id", "member_name", "ok", "content", F.col("annotation_id").alias("_k")

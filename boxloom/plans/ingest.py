@@ -17,12 +17,18 @@ def _write(df: DataFrame, out: str, name: str) -> None:
 
 
 def run_ingest(spark: SparkSession, root: str, out: str | None = None):
-    """Ingest every upload of the inbox table; writes new tasks, new images and rejects together."""
+    """Ingest every upload of the inbox table.
+
+    Writes the new rows of the tasks and images tables in those tables' own
+    columns, ready to be appended, and beside them where each image came from,
+    the rejects and the outcome of every upload.
+    """
     out = out or fresh_output_dir(spark, "ingest")
     t = load_tables(spark, root)
     result = ingest.ingest_archives(read_table(spark, root, "archives"), t.tasks, t.images)
-    _write(result.registered, out, "tasks")
-    _write(result.images, out, "images")
+    _write(result.registered.withColumnRenamed("task_id", "id").select(t.tasks.columns), out, "tasks.parquet")
+    _write(result.images.withColumnRenamed("image_id", "id").select(t.images.columns), out, "images.parquet")
+    _write(result.images.select("path", "entry_index", F.col("image_id").alias("id"), "channels"), out, "origins")
     _write(result.rejects, out, "rejects")
     _write(result.outcomes, out, "outcomes")
     return out
@@ -31,7 +37,9 @@ def run_ingest(spark: SparkSession, root: str, out: str | None = None):
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the inbox and return the new image rows with their ids."""
     out = run_ingest(spark, root)
-    return spark.read.parquet(os.path.join(out, "images")).select(
+    images = read_table(spark, out, "images").withColumnRenamed("id", "image_id")
+    origins = spark.read.parquet(os.path.join(out, "origins")).withColumnRenamed("id", "image_id")
+    return images.join(origins, "image_id").select(
         "path", "entry_index", "task_id", "image_id", "original_filename", "width", "height", "channels", "status"
     )
 

@@ -45,7 +45,7 @@ def run_region_requests(spark: SparkSession, root: str, out: str | None = None):
         "request_id",
         "outcome",
         F.when(ok, regions.region_archive_name()).alias("archive_name"),
-        F.when(ok, F.concat(F.col("request_id").cast("string"), F.lit("/"), regions.region_archive_name())).alias(
+        F.when(ok, F.concat(F.col("request_id").cast("string"), F.lit("/"), regions.stored_archive_name())).alias(
             "archive_path"
         ),
     ).join(manifest.select("archive_path", "member_count"), "archive_path", "left").select(

@@ -21,8 +21,8 @@ BAD_ARCHIVE = "bad_archive"
 OVERSIZED = "oversized_member"
 UNREADABLE = "unreadable_member"
 
-# Members whose uncompressed size exceeds this are not read.
-MAX_MEMBER_BYTES = 256 * 1024 * 1024
+# A binary cell can't hold more.
+MAX_MEMBER_BYTES = 2**31 - 1024
 _FLUSH_BYTES = 32 * 1024 * 1024
 _FLUSH_ROWS = 2048
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import uuid
 import warnings
 import zipfile
@@ -54,7 +55,7 @@ def filesystem_for(path: str):
     if path.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 

@@ -17,9 +17,6 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Refuse images whose decoded pixels would exceed this many.
-MAX_PIXELS = 100_000_000
-
 
 class UndecodableImage(ValueError):
     pass
@@ -131,8 +128,6 @@ def decode_png(data: bytes) -> tuple[np.ndarray, bool]:
     channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}.get(color)
     if channels is None or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
         raise UndecodableImage("unsupported header")
-    if width * height > MAX_PIXELS:
-        raise UndecodableImage("image too large")
     try:
         raw = np.frombuffer(zlib.decompressobj().decompress(b"".join(idat)), dtype=np.uint8)
     except zlib.error as exc:
@@ -201,8 +196,6 @@ def decode_bmp(data: bytes) -> tuple[np.ndarray, bool]:
         raise UndecodableImage("unsupported bitmap")
     top_down = height < 0
     height = abs(height)
-    if width * height > MAX_PIXELS:
-        raise UndecodableImage("image too large")
     row_bytes = ((width * bpp + 31) // 32) * 4
     end = offset + row_bytes * height
     if end > len(data):

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from boxloom import schemas
 from boxloom.operators import changes
-from boxloom.tables import load_tables, read_table
+from boxloom.tables import Tables, load_tables, read_table
 from tests import brute
 from tests.conftest import data_dir
 
@@ -75,13 +75,33 @@ def test_id_reuse_after_deleting_top(spark):
     )
     for batch in (1, 2, 10):
         result = changes.apply_annotation_edits(
-            __import__("boxloom.tables", fromlist=["Tables"]).Tables(tasks, images, labels, ann), edits, batch
+            Tables(tasks, images, labels, ann), edits, batch
         )
         got = sorted((r.id, r.label_id) for r in result.annotations.collect())
         assert got == [(1, 1), (2, 6)]
         assert {r.seq: r.reason for r in result.rejects.collect()} == {6: "unknown_annotation"}
 
 
+def test_edits_with_seqs_and_ids_above_53_bits(spark):
+    """Nanosecond seqs one apart, and ids that floating point would confuse."""
+    first, now = 2**60 + 1, 1_735_689_600_000_000_001
+    box = Row(x=1.0, y=1.0, width=2.0, height=2.0)
+    tables = Tables(
+        spark.createDataFrame([], schemas.TASKS),
+        spark.createDataFrame([(1, 1, "a.png", None, "labeled", 4, 4)], schemas.IMAGES),
+        spark.createDataFrame([], schemas.LABELS),
+        spark.createDataFrame([(first, 1, 1, box), (first + 1, 1, 2, box)], schemas.ANNOTATIONS),
+    )
+    edits = [
+        (now, "add", None, 1, 5, box, None),
+        (now + 1, "delete", first, None, None, None, None),
+        (now + 2, "add", None, 1, 6, box, None),
+    ]
+    result = changes.apply_annotation_edits(tables, spark.createDataFrame(edits, schemas.ANNOTATION_EDITS))
+    assert {r.id: r.label_id for r in result.annotations.collect()} == {first + 1: 2, first + 2: 5, first + 3: 6}
+    assert result.rejects.count() == 0
+
+
 @pytest.mark.parametrize("batch_size", [1_000_000, 1, 2])
 def test_label_edits_match_sequential_replay(spark, batch_size):
     labels = spark.createDataFrame([(1, "Cat"), (3, "truck"), (4, "İşaret")], schemas.LABELS)

@@ -80,6 +80,15 @@ def test_manifests_parse_back(small):
     assert second["path"] == "../t, \"2\".ZIP" and second["names"] == {0: "σήμα\u0001"}
 
 
+def test_names_with_control_characters_parse_back(small):
+    """Made-up names holding characters that YAML forbids or folds."""
+    names = ["next\x85line", "del\x7f", "quote\x92s", "line\u2028sep", "mark\ufeff", "back\\slash\\u0041"]
+    spark = small.labels.sparkSession
+    labels = spark.createDataFrame(list(zip((3, 5, 6, 7, 8, 9), names)), schemas.LABELS)
+    manifests = {r.task_id: yaml.safe_load(r.content) for r in exports.yolo_manifests(small.replace(labels=labels)).collect()}
+    assert list(manifests[1]["names"].values()) == names[:4] and manifests[2]["names"] == {0: names[4]}
+
+
 def test_yolo_archives(spark, small, scratch_dir):
     files, summary, rejects = exports.yolo_dataset_files(small)
     folder = os.path.join(scratch_dir, "yolo")

@@ -184,3 +184,10 @@ def test_process_region_requests_writes_archives(spark, world, scratch_dir):
     assert failures.where(F.col("request_id") == 1).count() == 3
     from_writer = regions.region_failures(write_zip_archives(files, os.path.join(scratch_dir, "regions_again")))
     assert sorted(from_writer.collect()) == sorted(failures.collect())
+
+
+def test_a_requested_action_never_shapes_the_stored_path(world):
+    tables, requests = world
+    sly = requests.sparkSession.createDataFrame([(7, 1, "/../../../outside", [1], 15, None)], schemas.REGION_REQUESTS)
+    _, files, _ = regions.region_files(tables, sly)
+    assert {r.archive_path for r in files.select("archive_path").collect()} == {"7/task_1.zip"}
