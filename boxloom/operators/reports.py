@@ -61,6 +61,20 @@ def image_status_counts(images: DataFrame) -> DataFrame:
     return images.groupBy("status").agg(F.count(F.lit(1)).alias("image_count"))
 
 
+def task_label_matrix(tasks: DataFrame, images: DataFrame, annotations: DataFrame, labels: DataFrame) -> DataFrame:
+    """(task_id, label_id, label_name, annotation_count, image_count) for known labels on each task's images.
+
+    Annotations are first counted per image and label, so a hot label or task
+    is combined before the joins.
+    """
+    per_image = annotations.groupBy("image_id", "label_id").agg(F.count(F.lit(1)).alias("n"))
+    placed = per_image.join(images.select(F.col("id").alias("image_id"), "task_id"), "image_id")
+    counts = placed.groupBy("task_id", "label_id").agg(F.sum("n").alias("annotation_count"), F.count(F.lit(1)).alias("image_count"))
+    named = counts.join(labels.select(F.col("id").alias("label_id"), F.col("name").alias("label_name")), "label_id")
+    known = tasks.select(F.col("id").alias("task_id"))
+    return named.join(known, "task_id", "left_semi").select("task_id", "label_id", "label_name", "annotation_count", "image_count")
+
+
 def label_counts(annotations: DataFrame, labels: DataFrame) -> DataFrame:
     """(label_id, name, annotation_count) for known labels in use.
 

@@ -55,6 +55,12 @@ def label_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.label_counts(t.annotations, t.labels)
 
 
+def task_label_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Annotation and image counts per task and label, to size class balance before export."""
+    t = load_tables(spark, root)
+    return reports.task_label_matrix(t.tasks, t.images, t.annotations, t.labels)
+
+
 def top_labels(spark: SparkSession, root: str) -> DataFrame:
     """The five most used known labels."""
     t = load_tables(spark, root)
@@ -119,6 +125,11 @@ SELECT (SELECT count(*) FROM tasks)::BIGINT AS total_tasks,
        (SELECT count(*) FROM annotations)::BIGINT AS total_annotations
 """
 
+TASK_LABEL_MATRIX_SQL = """
+SELECT i.task_id, a.label_id, l.name AS label_name, count(*) AS annotation_count, count(DISTINCT i.id) AS image_count
+FROM annotations a JOIN images i ON i.id = a.image_id JOIN tasks t ON t.id = i.task_id JOIN box_labels l ON l.id = a.label_id
+GROUP BY ALL"""
+
 LABEL_COUNTS_SQL = """
 SELECT l.id AS label_id, l.name, count(*)::BIGINT AS annotation_count
 FROM annotations a JOIN box_labels l ON a.label_id = l.id
