@@ -1,307 +1,33 @@
 """Queued table changes: annotation edits, label edits and task deletions.
 
 Edit logs apply one edit at a time in ``seq`` order, each against the state
-the earlier ones left, and a new id is one above the current largest id, so
-deleting the current top id lets the next add reuse it.  Only that numbering
-is sequential.  Everything else is a distributed join:
-
-* static checks (op, missing fields, unknown images) are joins and filters;
-* whether a delete target exists before a batch is a semi join against the
-  current table;
-* the current maximum can only fall to one of the ``d + 1`` largest present
-  ids when a batch holds ``d`` deletes (every step down needs one), so those
-  ids and the batch's own events are all a replay needs.
-
-The log is cut into batches of at most ``batch_size`` edits; each batch is
-replayed in one task over that bounded state, and its outcome is
-checkpointed before the next batch starts.
+the earlier ones left.  Static checks (op, missing fields, unknown images) are
+joins and filters; ``replay`` settles what depends on the order.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from boxloom.functions.boxes import box_is_complete
 from boxloom.operators.ordering import global_rank
+from boxloom.operators.replay import CHUNK_ROWS, replay
 from boxloom.operators.status import refresh_statuses
-from boxloom.session import ship_package
 from boxloom.tables import Tables, ensure_checkpoint_dir
 
-DEFAULT_BATCH_SIZE = 1_000_000
-
 INVALID_REQUEST = "invalid_request"
 UNKNOWN_IMAGE = "unknown_image"
 UNKNOWN_ANNOTATION = "unknown_annotation"
-EXISTS = "exists"
 UNKNOWN_LABEL = "unknown_label"
-IN_USE = "in_use"
-
-_REPLAY_INPUT = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("role", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("target", T.LongType()),
-        T.StructField("present", T.BooleanType()),
-        T.StructField("key", T.StringType()),
-    ]
-)
-
-_REPLAY_OUTPUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("new_id", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("alive", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 
 def dedupe_log(log: DataFrame) -> DataFrame:
     """Rows that share a seq are copies of one edit; keep one of each."""
     return log.dropDuplicates(["seq"])
 
 
-class _TopIds:
-    """Largest present ids, with lazy removal."""
-
-    def __init__(self, ids, present: dict):
-        self.present = present
-        self.heap = [-int(i) for i in ids]
-        heapq.heapify(self.heap)
-
-    def push(self, value: int) -> None:
-        heapq.heappush(self.heap, -value)
-
-    def top(self) -> int:
-        while self.heap and not self.present.get(-self.heap[0], False):
-            heapq.heappop(self.heap)
-        return -self.heap[0] if self.heap else 0
-
-
-def _replay(pdf: pd.DataFrame, check_in_use: bool) -> pd.DataFrame:
-    """Replay one batch of edits in seq order.
-
-    Rows with role 'top' are present ids (key = label key when names
-    matter); 'event' rows are edits; 'used' rows name ids that annotations
-    use.  Adds get ``max + 1``; deletes need the target to be present.
-    """
-    tops = pdf[pdf["role"] == "top"]
-    events = pdf[pdf["role"] == "event"].sort_values("seq")
-    used = set(pdf.loc[pdf["role"] == "used", "target"].astype("int64").tolist()) if check_in_use else set()
-    present: dict[int, bool] = {}
-    key_of: dict[int, str | None] = {}
-    key_count: dict[str, int] = {}
-    for tid, tkey in zip(tops["target"].astype("int64"), tops["key"]):
-        tid = int(tid)
-        present[tid] = True
-        tkey = tkey if pd.notna(tkey) else None
-        key_of[tid] = tkey
-        if tkey is not None:
-            key_count[tkey] = key_count.get(tkey, 0) + 1
-    deletes = events[(events["op"] == "delete") & events["target"].notna()]
-    for target, flag in zip(deletes["target"].astype("int64").tolist(), deletes["present"].tolist()):
-        if target not in present:
-            present[target] = bool(flag) if flag is not None and not pd.isna(flag) else False
-    # Present ids holding a key an add asks about, but not among the tops.
-    keyed = pdf[pdf["role"] == "keyed"]
-    for target, key in zip(keyed["target"].astype("int64").tolist(), keyed["key"].tolist()):
-        if target not in present:
-            present[target] = True
-            key_of[target] = key
-            key_count[key] = key_count.get(key, 0) + 1
-        elif present[target] and key_of.get(target) is None:
-            key_of[target] = key
-            key_count[key] = key_count.get(key, 0) + 1
-    top = _TopIds(tops["target"].astype("int64").tolist(), present)
-    h = top.top()
-    last_assigner: dict[int, int] = {}
-    out_seq, out_new, out_ok, out_reason = [], [], [], []
-
-    def emit(seq: int, new_id, accepted: bool, reason) -> None:
-        out_seq.append(seq)
-        out_new.append(new_id)
-        out_ok.append(accepted)
-        out_reason.append(reason)
-
-    columns = (events["seq"].tolist(), events["op"].tolist(), events["target"].tolist(), events["key"].tolist())
-    for seq, op, target, key in zip(*columns):
-        seq = int(seq)
-        if op == "add":
-            if key is not None and pd.notna(key) and key_count.get(key, 0) > 0:
-                emit(seq, None, False, EXISTS)
-                continue
-            nid = h + 1
-            present[nid] = True
-            if key is not None and pd.notna(key):
-                key_of[nid] = key
-                key_count[key] = key_count.get(key, 0) + 1
-            top.push(nid)
-            h = nid
-            last_assigner[nid] = seq
-            emit(seq, nid, True, None)
-        else:
-            t = int(target)
-            if not present.get(t, False):
-                emit(seq, None, False, UNKNOWN_LABEL if check_in_use else UNKNOWN_ANNOTATION)
-                continue
-            if check_in_use and t in used:
-                emit(seq, None, False, IN_USE)
-                continue
-            present[t] = False
-            k = key_of.pop(t, None)
-            if k is not None:
-                key_count[k] -= 1
-            if t == h:
-                h = top.top()
-            emit(seq, None, True, None)
-    alive = [
-        (nid is not None and present.get(nid, False) and last_assigner.get(nid) == s)
-        for s, nid in zip(out_seq, out_new)
-    ]
-    return pd.DataFrame(
-        {
-            "seq": pd.array(out_seq, dtype="Int64"),
-            "new_id": pd.array(out_new, dtype="Int64"),
-            "accepted": pd.array(out_ok, dtype="boolean"),
-            "alive": pd.array(alive, dtype="boolean"),
-            "reason": pd.array(out_reason, dtype="string"),
-        }
-    )
-
-
-def _replay_table(table: pa.Table, check_in_use: bool) -> pa.Table:
-    """``_replay`` over Arrow data: ids and seqs stay 64-bit integers, also in columns with nulls."""
-    rows = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
-    return pa.Table.from_pandas(_replay(rows, check_in_use), schema=to_arrow_schema(_REPLAY_OUTPUT), preserve_index=False)
-
-
-def _replay_annotations(table: pa.Table) -> pa.Table:
-    return _replay_table(table, check_in_use=False)
-
-
-def _replay_labels(table: pa.Table) -> pa.Table:
-    return _replay_table(table, check_in_use=True)
-
-
-def _batches(valid: DataFrame, batch_size: int) -> tuple[DataFrame, int, int]:
-    """Number edits into consecutive seq batches of at most batch_size.
-
-    A log that fits one batch needs no ranking; a longer one is ranked by a
-    range-partitioned sort and checkpointed, since the numbering depends on
-    the physical partitioning.
-    """
-    stats = valid.agg(F.count(F.lit(1)), F.count_if(F.col("op") == "delete")).first()
-    total, deletes = stats[0], stats[1]
-    if total <= batch_size:
-        return valid.withColumn("batch", F.lit(0).cast("bigint")), (0 if total else -1), deletes
-    ranked = global_rank(valid, [F.col("seq").asc()], name="_pos")
-    with_batch = ranked.withColumn("batch", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint"))
-    return with_batch.drop("_pos").checkpoint(eager=True), (total - 1) // batch_size, deletes
-
-
-@dataclass
-class ReplayResult:
-    """Outcome of an ordered replay: one row per dynamic edit, plus the accepted deletions."""
-
-    outcomes: DataFrame  # seq, new_id, accepted, alive, reason
-    deleted_ids: DataFrame  # id (distinct ids with an accepted delete)
-
-
-def _run_replay(
-    events: DataFrame,
-    present_ids: DataFrame,
-    batch_size: int,
-    keyed: DataFrame | None = None,
-    used_ids: DataFrame | None = None,
-) -> ReplayResult:
-    """Replay ``events`` (seq, op, target, key) against ``present_ids`` (id, key).
-
-    ``keyed`` (id, key) lists present rows by name key for label edits;
-    ``used_ids`` (id) lists ids that may not be deleted.
-    """
-    spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
-    ship_package(spark)
-    batched, last, n_deletes_first = _batches(events, batch_size)
-    replay_fn = _replay_labels if used_ids is not None else _replay_annotations
-    outcomes = spark.createDataFrame([], _REPLAY_OUTPUT)
-    deleted = spark.createDataFrame([], "id bigint")
-    alive_adds = spark.createDataFrame([], "id bigint, key string")
-    base = present_ids.select("id", "key")
-    for b in range(last + 1):
-        ev = batched.where(F.col("batch") == b).select("seq", "op", "target", "key")
-        current = base if b == 0 else base.join(deleted, "id", "left_anti").unionByName(alive_adds)
-        deletes = ev.where(F.col("op") == "delete").select(F.col("target").alias("id")).distinct()
-        n_deletes = n_deletes_first if b == 0 and last == 0 else ev.agg(F.count_if(F.col("op") == "delete")).first()[0]
-        with_presence = ev.join(
-            current.join(deletes, "id", "left_semi").select(F.col("id").alias("target"), F.lit(True).alias("present")),
-            "target",
-            "left",
-        ).select("seq", "op", "target", F.coalesce("present", F.lit(False)).alias("present"), "key")
-        tops = current.orderBy(F.col("id").desc()).limit(n_deletes + 1)
-
-        def rows(df: DataFrame, role: str, with_seq: bool = False) -> DataFrame:
-            return df.select(
-                F.lit(b).cast("bigint").alias("batch"),
-                F.lit(role).alias("role"),
-                (F.col("seq") if with_seq else F.lit(None).cast("bigint")).alias("seq"),
-                (F.col("op") if with_seq else F.lit(None).cast("string")).alias("op"),
-                "target",
-                "present",
-                "key",
-            )
-
-        stacked = rows(with_presence, "event", with_seq=True).unionByName(
-            rows(tops.select(F.col("id").alias("target"), F.lit(True).alias("present"), "key"), "top")
-        )
-        if keyed is not None:
-            add_keys = ev.where(F.col("op") == "add").select("key").distinct()
-            same_key = current.join(add_keys, "key", "left_semi")
-            stacked = stacked.unionByName(
-                rows(same_key.select(F.col("id").alias("target"), F.lit(True).alias("present"), "key"), "keyed")
-            )
-        if used_ids is not None:
-            in_use = used_ids.join(deletes, "id", "left_semi").select(
-                F.col("id").alias("target"), F.lit(None).cast("boolean").alias("present"), F.lit(None).cast("string").alias("key")
-            )
-            stacked = stacked.unionByName(rows(in_use, "used"))
-        # One group per batch: the replay sees only this batch's events and the bounded top ids.
-        result = stacked.groupBy("batch").applyInArrow(replay_fn, _REPLAY_OUTPUT).checkpoint(eager=True)
-        accepted_deletes = (
-            result.where(F.col("accepted") & F.col("new_id").isNull())
-            .join(ev.select("seq", "target"), "seq")
-            .select(F.col("target").alias("id"))
-            .distinct()
-        )
-        if b == 0:
-            outcomes, deleted = result, accepted_deletes
-        else:
-            # Adds from earlier batches die when this batch deletes their id.
-            outcomes = outcomes.join(
-                accepted_deletes.select(F.col("id").alias("new_id"), F.lit(True).alias("_gone")), "new_id", "left"
-            ).select("seq", "new_id", "accepted", (F.col("alive") & F.col("_gone").isNull()).alias("alive"), "reason")
-            outcomes = outcomes.unionByName(result).checkpoint(eager=True)
-            deleted = deleted.unionByName(accepted_deletes).distinct().checkpoint(eager=True)
-        if b < last:
-            alive_adds = (
-                outcomes.where(F.col("alive"))
-                .join(batched.select("seq", "key"), "seq")
-                .select(F.col("new_id").alias("id"), "key")
-            )
-    return ReplayResult(outcomes=outcomes, deleted_ids=deleted)
-
-
 @dataclass
 class AnnotationEditResult:
     annotations: DataFrame
@@ -345,24 +71,25 @@ class AnnotationReplay:
 
 
 def replay_annotation_edits(
-    edits: DataFrame, annotations: DataFrame, images: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
+    edits: DataFrame, annotations: DataFrame, images: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> AnnotationReplay:
     """Replay an annotation edit log against ``annotations``."""
+    ensure_checkpoint_dir(edits.sparkSession)
     # Checkpointed so that the many uses below see a leaf, not the whole log plan.
     classified = classify_annotation_edits(edits, images).checkpoint(eager=True)
     events = classified.where(F.col("static_reason").isNull()).select(
         "seq", "op", F.col("annotation_id").alias("target"), F.lit(None).cast("string").alias("key")
     )
     present = annotations.select("id", F.lit(None).cast("string").alias("key"))
-    replay = _run_replay(events, present, batch_size)
+    done = replay(events, present, UNKNOWN_ANNOTATION, chunk_rows=chunk_rows)
     adds = classified.where(F.col("op") == "add").select("seq", "image_id", "label_id", "bounding_box")
-    survivors = replay.outcomes.where(F.col("alive")).join(adds, "seq").select(
+    survivors = done.outcomes.where(F.col("alive")).join(adds, "seq").select(
         F.col("new_id").alias("id"), "image_id", "label_id", "bounding_box"
     )
-    final = annotations.join(replay.deleted_ids, "id", "left_anti").select(
+    final = annotations.join(done.deleted_ids, "id", "left_anti").select(
         "id", "image_id", "label_id", "bounding_box"
     ).unionByName(survivors)
-    return AnnotationReplay(classified, replay.outcomes, replay.deleted_ids, survivors, final)
+    return AnnotationReplay(classified, done.outcomes, done.deleted_ids, survivors, final)
 
 
 def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -409,17 +136,17 @@ def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[Data
 
 
 def apply_annotation_edits(
-    tables: Tables, edits: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
+    tables: Tables, edits: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> AnnotationEditResult:
     """Apply an annotation edit log in seq order and refresh touched statuses."""
-    replay = replay_annotation_edits(edits, tables.annotations, tables.images, batch_size)
-    rejects, touched_ids, _ = edit_effects(replay, tables.annotations)
+    state = replay_annotation_edits(edits, tables.annotations, tables.images, chunk_rows)
+    rejects, touched_ids, _ = edit_effects(state, tables.annotations)
     touched, new_images, new_tasks = refresh_statuses(
-        tables.tasks, tables.images, replay.final, touched_ids, checkpoint_small=True
+        tables.tasks, tables.images, state.final, touched_ids, checkpoint_small=True
     )
-    outcomes = replay.outcomes.join(replay.classified.select("seq", "op"), "seq")
+    outcomes = state.outcomes.join(state.classified.select("seq", "op"), "seq")
     return AnnotationEditResult(
-        annotations=replay.final,
+        annotations=state.final,
         images=new_images,
         tasks=new_tasks,
         rejects=rejects,
@@ -463,13 +190,14 @@ def label_key(name):
 
 
 def apply_label_edits(
-    labels: DataFrame, annotations: DataFrame, edits: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
+    labels: DataFrame, annotations: DataFrame, edits: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> LabelEditResult:
     """Apply label additions and deletions in seq order.
 
     An add is refused when its name equals a present label's name ignoring
     case; a delete when the id is not present or an annotation uses it.
     """
+    ensure_checkpoint_dir(edits.sparkSession)
     log = dedupe_log(edits)
     op = F.col("op")
     static = (
@@ -486,14 +214,14 @@ def apply_label_edits(
     )
     present = labels.select("id", label_key(F.col("name")).alias("key"))
     used = annotations.select(F.col("label_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    replay = _run_replay(events, present, batch_size, keyed=present, used_ids=used)
+    done = replay(events, present, UNKNOWN_LABEL, used_ids=used, unique_names=True, chunk_rows=chunk_rows)
     adds = classified.where(op == "add").select("seq", "name")
-    survivors = replay.outcomes.where(F.col("alive")).join(adds, "seq").select(F.col("new_id").alias("id"), "name")
-    final = labels.join(replay.deleted_ids, "id", "left_anti").select("id", "name").unionByName(survivors)
+    survivors = done.outcomes.where(F.col("alive")).join(adds, "seq").select(F.col("new_id").alias("id"), "name")
+    final = labels.join(done.deleted_ids, "id", "left_anti").select("id", "name").unionByName(survivors)
     rejects = classified.where(F.col("static_reason").isNotNull()).select(
         "seq", "op", F.col("static_reason").alias("reason")
     ).unionByName(
-        replay.outcomes.where(~F.col("accepted")).join(classified.select("seq", "op"), "seq").select(
+        done.outcomes.where(~F.col("accepted")).join(classified.select("seq", "op"), "seq").select(
             "seq", "op", "reason"
         )
     )

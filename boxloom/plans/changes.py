@@ -24,11 +24,11 @@ def _write(df: DataFrame, out: str, name: str) -> str:
     return path
 
 
-def run_annotation_edits(spark: SparkSession, root: str, out: str | None = None, batch_size: int = changes.DEFAULT_BATCH_SIZE):
+def run_annotation_edits(spark: SparkSession, root: str, out: str | None = None, chunk_rows: int = changes.CHUNK_ROWS):
     """Apply the queued annotation edits of a dataset; returns (output folder, result)."""
     out = out or fresh_output_dir(spark, "annotation_edits")
     tables = load_tables(spark, root)
-    result = changes.apply_annotation_edits(tables, read_table(spark, root, "annotation_edits"), batch_size)
+    result = changes.apply_annotation_edits(tables, read_table(spark, root, "annotation_edits"), chunk_rows)
     _write(result.annotations, out, "annotations")
     _write(result.images.drop("data"), out, "image_status")
     _write(result.tasks, out, "tasks")
@@ -68,11 +68,11 @@ def id_assignment(spark: SparkSession, root: str) -> DataFrame:
     return changes.id_assignment(read_table(spark, root, "annotation_edits"), t.annotations, t.images)
 
 
-def run_label_edits(spark: SparkSession, root: str, out: str | None = None, batch_size: int = changes.DEFAULT_BATCH_SIZE):
+def run_label_edits(spark: SparkSession, root: str, out: str | None = None, chunk_rows: int = changes.CHUNK_ROWS):
     """Apply the queued label edits of a dataset; returns (output folder, result)."""
     out = out or fresh_output_dir(spark, "label_edits")
     t = load_tables(spark, root)
-    result = changes.apply_label_edits(t.labels, t.annotations, read_table(spark, root, "label_edits"), batch_size)
+    result = changes.apply_label_edits(t.labels, t.annotations, read_table(spark, root, "label_edits"), chunk_rows)
     _write(result.labels, out, "box_labels")
     _write(result.rejects, out, "rejects")
     return out, result

@@ -160,9 +160,9 @@ def _write(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
-def _snapshot(base: Tables, full_log: DataFrame, folder: str, batch_size: int) -> None:
+def _snapshot(base: Tables, full_log: DataFrame, folder: str, chunk_rows: int) -> None:
     """Replay the whole applied log from the starting tables and write it as a snapshot."""
-    result = changes.apply_annotation_edits(base, full_log, batch_size)
+    result = changes.apply_annotation_edits(base, full_log, chunk_rows)
     _write(result.annotations, folder, "snapshot_annotations")
     _write(result.images.select("id", "status"), folder, "snapshot_image_status")
     _write(result.tasks.select("id", "status"), folder, "snapshot_task_status")
@@ -172,7 +172,7 @@ def _snapshot(base: Tables, full_log: DataFrame, folder: str, batch_size: int) -
 
 
 def process_edit_batch(
-    spark: SparkSession, base: Tables, edits: DataFrame, batch_id: int, state_dir: str, batch_size: int
+    spark: SparkSession, base: Tables, edits: DataFrame, batch_id: int, state_dir: str, chunk_rows: int
 ) -> None:
     """Apply one micro-batch of edit rows and commit its deltas."""
     if st.committed_attempt(state_dir, batch_id):
@@ -197,12 +197,12 @@ def process_edit_batch(
             spark.createDataFrame([], schemas.ANNOTATION_EDITS),
         )
         mine = _read(spark, folder, "edits", schemas.ANNOTATION_EDITS)
-        _snapshot(base, seen.unionByName(mine), folder, batch_size)
+        _snapshot(base, seen.unionByName(mine), folder, chunk_rows)
         st.commit(folder)
         return
     annotations = current.annotations()
     images, tasks = current.statuses()
-    replay = changes.replay_annotation_edits(fresh, annotations, base.images, batch_size)
+    replay = changes.replay_annotation_edits(fresh, annotations, base.images, chunk_rows)
     rejects, touched_ids, removed = changes.edit_effects(replay, annotations)
     _write(replay.survivors, folder, "added")
     _write(replay.deleted_ids, folder, "deleted")
@@ -239,7 +239,7 @@ def start_edit_stream(
     state_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    batch_size: int = changes.DEFAULT_BATCH_SIZE,
+    chunk_rows: int = changes.CHUNK_ROWS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over edit files in ``source``; results accumulate in ``state_dir``."""
@@ -249,7 +249,7 @@ def start_edit_stream(
     rows = reader.parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_edit_batch(spark, base, batch, batch_id, state_dir, batch_size)
+        process_edit_batch(spark, base, batch, batch_id, state_dir, chunk_rows)
 
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -1,5 +1,7 @@
 """Random edit logs: the batched replay equals applying edits one at a time."""
 
+import random
+
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from pyspark.sql import Row
 
 from boxloom import schemas
 from boxloom.operators import changes
+from boxloom.operators.replay import replay
 from boxloom.tables import Tables
 from tests import brute
 
@@ -73,3 +76,31 @@ def test_batched_label_replay_equals_sequential(spark, start, log, batch, used):
     )
     assert {r.id: r.name for r in result.labels.collect()} == want
     assert {r.seq: (r.op, r.reason) for r in result.rejects.collect()} == want_rejects
+
+
+def test_long_log_equals_sequential(spark):
+    """Thousands of edits around the largest id, where deletes make later adds reuse ids."""
+    rng, present, top = random.Random(5), {*range(1, 400, 3)}, 400
+    edits, new_ids, rejected = [], {}, set()
+    start = spark.createDataFrame([(i, None) for i in present], "id bigint, key string")
+    for seq in range(3000):
+        largest = max(present, default=0)
+        if rng.random() < 0.5:
+            edits.append((seq, "add", None, None))
+            new_ids[seq] = largest + 1
+            present.add(largest + 1)
+        else:
+            target = rng.choice([largest, largest - 1, rng.randint(1, top + 200)])
+            edits.append((seq, "delete", target, None))
+            if target in present:
+                present.remove(target)
+            else:
+                rejected.add(seq)
+    log = spark.createDataFrame(edits, "seq bigint, op string, target bigint, key string")
+    done = replay(log, start, "absent", chunk_rows=100)
+    rows = done.outcomes.collect()
+    assert len(rows) == len(edits)
+    assert {r.seq: r.new_id for r in rows if r.new_id is not None} == new_ids
+    assert {r.seq for r in rows if not r.accepted} == rejected
+    kept = {r.id for r in start.join(done.deleted_ids, "id", "left_anti").collect()}
+    assert kept | {r.new_id for r in rows if r.alive} == present
