@@ -191,8 +191,10 @@ def replay(
 
     leaving = named.where(F.col("stored") & ~F.col("used"))
     lasting = stored.join(leaving, "id", "left_anti")
-    floor = lasting.agg(F.max("id")).first()[0]
-    limit = max(stored.agg(F.max("id")).first()[0] or 0, 0) + adds.count()
+    marked = stored.select("id").join(leaving.select("id", "stored"), "id", "left")
+    floor, largest = marked.agg(F.max(F.when(F.col("stored").isNull(), F.col("id"))), F.max("id")).first()
+    edits, n_adds = log.agg(F.count("*"), F.count_if(F.col("op") == "add")).first()
+    limit = max(largest or 0, 0) + n_adds
     above = F.lit(True) if floor is None else F.col("target") > floor
 
     succeeds = F.col("stored") & ~F.col("used") & (F.col("seq") == F.col("first"))
@@ -220,7 +222,7 @@ def replay(
 
     # A free add's id is its place plus the shift that the latest step before it left.
     chunk = lambda place: F.floor(place / F.lit(chunk_rows))
-    reach = walked.select("shift", (chunk(F.col("place")) + 1).alias("a"), chunk(F.coalesce("until", F.lit(placed.count()))).alias("b"))
+    reach = walked.select("shift", (chunk(F.col("place")) + 1).alias("a"), chunk(F.coalesce("until", F.lit(edits))).alias("b"))
     carried = reach.where("a <= b").select(F.explode(F.sequence("a", "b")).alias("chunk"), F.col("shift").alias("carried"))
     latest = F.last("shift", ignorenulls=True).over(Window.partitionBy("chunk").orderBy("place"))
     numbered = placed.select("seq", "step", "place", chunk(F.col("place")).alias("chunk")).join(walked.select("place", "shift"), "place", "left")
@@ -242,7 +244,6 @@ def replay(
         .checkpoint()
     )
     gone = outcomes.where(F.col("accepted") & F.col("new_id").isNull()).groupBy("target").agg(F.max("seq").alias("gone"))
-    gone = gone.checkpoint()
     ends = outcomes.drop("target").join(gone.withColumnRenamed("target", "new_id"), "new_id", "left")
     alive = F.col("new_id").isNotNull() & (F.col("gone").isNull() | (F.col("gone") < F.col("seq")))
     return ReplayResult(
