@@ -15,7 +15,7 @@ from boxloom.functions.boxes import yolo_box, yolo_line
 from boxloom.functions.names import dataset_root, image_member_path, label_member_path, split_name_columns
 from boxloom.operators.ordering import global_rank
 from boxloom.operators.reports import task_label_set
-from boxloom.operators.selection import export_readiness
+from boxloom.operators.selection import by_ids, export_readiness
 from boxloom.tables import Tables
 
 FLAT_COLUMNS = [
@@ -34,6 +34,16 @@ FLAT_COLUMNS = [
 ]
 
 
+def chosen_tasks(tables: Tables, task_ids: DataFrame) -> Tables:
+    """``tables`` with only the given tasks (first column of ``task_ids``), their images and annotations."""
+    images = by_ids(tables.images, task_ids, "task_id")
+    return tables.replace(
+        tasks=by_ids(tables.tasks, task_ids),
+        images=images,
+        annotations=by_ids(tables.annotations, images.select("id"), "image_id"),
+    )
+
+
 def flat_annotations(tables: Tables, with_rank: bool = True) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of the twelve-column flat export.
 

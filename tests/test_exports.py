@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boxloom import schemas
 from boxloom.operators import exports
+from boxloom.plans import exports as jobs
 from boxloom.sources.packaging import write_zip_archives
 from boxloom.tables import Tables, load_tables
 from tests.conftest import data_dir
@@ -170,3 +171,26 @@ def test_manifests_on_dataset_parse_to_class_names(spark, dataset):
         assert list(parsed) == ["path", "train", "val", "names"]
         assert parsed["path"] == roots[r.task_id]
         assert parsed["names"] == classes.get(r.task_id, {})
+
+
+def _members(folder):
+    """Sorted (name, content) pairs of the members of each file in a folder, all ZIP packages."""
+    found = {}
+    for name in os.listdir(folder):
+        if name.endswith((".zip", ".xlsx")):
+            with zipfile.ZipFile(os.path.join(folder, name)) as archive:
+                found[name] = sorted((i.filename, archive.read(i)) for i in archive.infolist())
+    return found
+
+
+def test_chosen_tasks_give_the_files_of_the_full_export(spark, scratch_dir):
+    root, out = data_dir("sf0.001"), os.path.join(scratch_dir, "chosen")
+    every = _members(os.path.join(jobs.run_yolo_export(spark, root), "archives"))
+    every |= _members(os.path.join(jobs.run_workbook_export(spark, root), "files"))
+    numbers = sorted({int(name.split("_")[1]) for name in every})[:2]
+    chosen = spark.createDataFrame([(n,) for n in [*numbers, numbers[0], -1, None]], "chosen bigint")
+    jobs.run_task_export(spark, root, chosen, out)
+    got = _members(os.path.join(out, "yolo", "archives")) | _members(os.path.join(out, "annotations", "files"))
+    assert got == {name: members for name, members in every.items() if int(name.split("_")[1]) in numbers}
+    outcomes = {r.task_id: r.outcome for r in spark.read.parquet(os.path.join(out, "report")).collect()}
+    assert outcomes == {-1: "unknown_task"} | dict.fromkeys(numbers, "ok")
