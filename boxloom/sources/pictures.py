@@ -19,15 +19,26 @@ from boxloom.tables import fresh_output_dir
 DECODED = "digest string, width int, height int, channels int, data binary"
 
 
+def is_whole(data: bytes) -> bool:
+    """False for a JPEG cut before its end marker, which the image source would fill up with grey."""
+    return not data.startswith(b"\xff\xd8") or data.rfind(b"\xff\xd9") > data.rfind(b"\xff\xda")
+
+
 def _stage(folder: str):
+    """Write each whole picture as a file; cut ones are left out and so count as undecodable."""
+
     def write(batches):
         filesystem, base = filesystem_for(folder)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
-            for digest, data in zip(batch.column("digest").to_pylist(), batch.column("data")):
-                with filesystem.open_output_stream(f"{base}/{digest}") as stream:
-                    stream.write(data.as_py())
-            yield batch.select(["digest"])
+            staged = []
+            for digest, value in zip(batch.column("digest").to_pylist(), batch.column("data")):
+                data = value.as_py()
+                if is_whole(data):
+                    with filesystem.open_output_stream(f"{base}/{digest}") as stream:
+                        stream.write(data)
+                    staged.append(digest)
+            yield pa.RecordBatch.from_pydict({"digest": pa.array(staged, pa.string())})
 
     return write
 

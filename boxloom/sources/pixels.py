@@ -23,24 +23,22 @@ class UndecodableImage(ValueError):
 
 
 def _chunks(data: bytes):
-    """Chunks up to IEND.  A cut-off tail ends the walk: whether the pixel
-    data is complete is decided after decompression."""
+    """All chunks up to the end chunk; a missing end or a damaged chunk means the file is cut or broken."""
     pos = len(PNG_SIGNATURE)
-    n = len(data)
-    while pos + 8 <= n:
+    kind = b""
+    while kind != b"IEND":
+        if pos + 12 > len(data):
+            raise UndecodableImage("truncated file")
         (length,) = struct.unpack(">I", data[pos : pos + 4])
         kind = data[pos + 4 : pos + 8]
         end = pos + 8 + length
-        body = data[pos + 8 : min(end, n)]
-        if kind != b"IDAT":
-            if end + 4 > n:
-                return
-            (crc,) = struct.unpack(">I", data[end : end + 4])
-            if zlib.crc32(kind + body) & 0xFFFFFFFF != crc and kind in (b"IHDR", b"PLTE"):
-                raise UndecodableImage("bad chunk checksum")
+        if end + 4 > len(data):
+            raise UndecodableImage("truncated file")
+        body = data[pos + 8 : end]
+        (crc,) = struct.unpack(">I", data[end : end + 4])
+        if kind in (b"IHDR", b"PLTE", b"IDAT") and zlib.crc32(kind + body) != crc:
+            raise UndecodableImage("bad chunk checksum")
         yield kind, body
-        if kind == b"IEND" or end + 4 > n:
-            return
         pos = end + 4
 
 
