@@ -64,7 +64,9 @@ def window_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     """For runs of windows that pick the same string: first window of the run, and the string's hash.
 
     A window picks its string with the smallest 40-bit hash, the leftmost of
-    equals.  One run ends where the next begins or at the last window.
+    equals.  One run ends where the next begins or at the last window.  The
+    smallest hashes are all low, so they are mixed once more: ranges of what is
+    returned hold about equal numbers of strings.
     """
     gram = min(GRAM, length)
     hashes, span = string_hashes(data, gram, 1), length - gram + 1
@@ -77,7 +79,7 @@ def window_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    return starts, hashes[(least[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)]
+    return starts, _mixed(hashes[(least[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)])
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:

@@ -34,6 +34,13 @@ def test_suffixes_are_sorted_and_prefixes_measured(length):
             assert a[:n] == b[:n] and (n in (len(a), len(b)) or a[n] != b[n])
 
 
+def test_anchors_spread_evenly_over_ranges():
+    data = np.random.default_rng(1).integers(97, 123, 1 << 20).astype(np.uint8)
+    hashes = suffix_dedup.window_picks(data, 400)[1]
+    found = np.bincount((hashes >> np.uint64(61)).astype(np.int64), minlength=8)
+    assert found.min() > 0.8 * len(hashes) / 8 and found.max() < 1.2 * len(hashes) / 8
+
+
 def test_removes_what_repeats_and_nothing_else(spark):
     passage = noise("passage", 40)
     rows = [
