@@ -60,18 +60,13 @@ def string_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
     return value
 
 
-def window_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of windows that pick the same string: first window of the run, and the string's hash.
-
-    A window picks its string with the smallest 40-bit hash, the leftmost of
-    equals.  One run ends where the next begins or at the last window.  The
-    smallest hashes are all low, so they are mixed once more: ranges of what is
-    returned hold about equal numbers of strings.
-    """
+def _block_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``window_picks`` of less than 2**24 bytes: first window of each run, place of its string, and the string's hash."""
     gram = min(GRAM, length)
     hashes, span = string_hashes(data, gram, 1), length - gram + 1
     count = len(data) - length + 1
-    ranked = (hashes & ~np.uint64((1 << 24) - 1)) | np.arange(len(hashes), dtype=np.uint64)
+    low = np.uint64((1 << 24) - 1)
+    ranked = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     full = np.full(-(-len(hashes) // span) * span + span, np.uint64(2**64 - 1))
     full[: len(ranked)] = ranked
     blocks = full.reshape(-1, span)
@@ -79,7 +74,23 @@ def window_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    return starts, _mixed(hashes[(least[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)])
+    places = (least[starts] & low).astype(np.int64)
+    return starts, places, hashes[places]
+
+
+def window_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of windows that pick the same string: first window of the run, and the string's hash.
+
+    A window picks its string with the smallest 40-bit hash, the leftmost of
+    equals.  One run ends where the next begins or at the last window.  The
+    smallest hashes are all low, so they are mixed once more: ranges of what is
+    returned hold about equal numbers of strings.
+    """
+    edges = range(0, len(data) - length + 1, BLOCK_BYTES)
+    found = [_block_picks(data[a : a + BLOCK_BYTES + length - 1], length) for a in edges]
+    starts, places = (np.concatenate([a + x[i] for a, x in zip(edges, found)]) for i in (0, 1))
+    fresh = np.concatenate([[True], places[1:] != places[:-1]])  # a run may go on in the next block
+    return starts[fresh], _mixed(np.concatenate([x[2] for x in found])[fresh])
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:

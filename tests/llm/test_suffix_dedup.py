@@ -41,6 +41,23 @@ def test_anchors_spread_evenly_over_ranges():
     assert found.min() > 0.8 * len(hashes) / 8 and found.max() < 1.2 * len(hashes) / 8
 
 
+def test_anchors_of_a_long_text_are_those_of_its_parts():
+    data = np.random.default_rng(2).integers(97, 123, (1 << 24) + 50_000).astype(np.uint8)
+    starts, hashes = suffix_dedup.window_picks(data, 400)
+    tail = (1 << 24) - 1000
+    expected, same = suffix_dedup.window_picks(data[tail:], 400)
+    inside = starts > tail
+    assert np.array_equal(starts[inside], expected[1:] + tail) and np.array_equal(hashes[inside], same[1:])
+
+
+def test_removes_a_passage_beyond_16_mib_of_a_text(spark):
+    rng = np.random.default_rng(3)
+    text = lambda n: rng.integers(97, 123, n).astype(np.uint8).tobytes().decode()
+    passage = text(700)
+    docs = documents(spark, [(1, text((1 << 24) + 5000) + passage + text(500)), (2, text(300) + passage)])
+    assert [r.removed for r in suffix_dedup.repeated_strings(docs).select("removed").collect()] == [700, 700]
+
+
 def test_removes_what_repeats_and_nothing_else(spark):
     passage = noise("passage", 40)
     rows = [
