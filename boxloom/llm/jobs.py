@@ -86,9 +86,9 @@ def mix_levels(words: Column) -> dict[str, Column]:
 
 
 def training_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Documents of a mix half as large as the corpus, one row for each epoch that holds them."""
+    """Documents of a mix as large as the corpus, one row for each epoch that holds them."""
     docs = _documents(spark, root, "lang", "source", "text").withColumn("n_words", mixing.count_words(F.col("text"))).drop("text")
-    return mixing.mix(docs, mix_levels(F.col("n_words")), MIX_WEIGHTS, tokens=F.col("n_words"), share=0.5)
+    return mixing.mix(docs, mix_levels(F.col("n_words")), MIX_WEIGHTS, tokens=F.col("n_words"), share=1.0)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -50,9 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw the training mix; a document comes once for each epoch that holds it."""
+    """Draw a training mix as large as ``docs``; a document comes once for each epoch that holds it."""
     words = mixing.count_words(F.col("text"))
-    return mixing.mix(docs, jobs.mix_levels(words), jobs.MIX_WEIGHTS, tokens=words, share=0.5).select(*docs.columns)
+    return mixing.mix(docs, jobs.mix_levels(words), jobs.MIX_WEIGHTS, tokens=words, share=1.0).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from boxloom.llm import host_rules, mixing, sharding, topk, warc
+import corpus_pipeline
+from boxloom.llm import host_rules, jobs, mixing, sharding, topk, warc
+from tests.conftest import data_dir
 from tests.llm.helpers import documents, noise
 
 
@@ -109,3 +111,12 @@ def test_a_mix_holds_whole_epochs_and_a_prefix(spark):
     assert sum(times["big"].values()) == 120 and set(times["big"].values()) == {1}
     assert sum(times["small"].values()) == 40 and set(times["small"].values()) == {2}
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}, {}, tokens=words, share=0.5).count() == 0
+
+
+def test_training_mixes_are_as_large_as_the_corpus(spark):
+    root = data_dir("sf0.1")  # a leaf may stay short of its budget by part of a document, which weighs more in less data
+    docs = spark.read.parquet(root + "/documents.parquet")
+    words = mixing.count_words(F.col("text"))
+    whole = docs.agg(F.sum(words)).first()[0]
+    assert 0.95 < jobs.training_mix(spark, root).agg(F.sum("n_words")).first()[0] / whole < 1.05
+    assert 0.95 < corpus_pipeline.mix_sources(spark, docs, root).agg(F.sum(words)).first()[0] / whole < 1.05
