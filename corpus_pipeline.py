@@ -17,7 +17,10 @@ from boxloom.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays in doubt.
+    """Drop documents without a letter; hardly any other is dropped.
+
+    Each text gets the nearest of the languages learnt, nearly always with a
+    score close to 1, so texts in other languages stay too.
 
     The languages are learnt from the documents' own ``lang`` column; if it is
     null throughout, nothing can be told and only texts without letters go.
