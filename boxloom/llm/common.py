@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from boxloom.session import ship_package
 from boxloom.tables import fresh_output_dir
@@ -62,6 +62,38 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < share)
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, on: list[str], times: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with a table of one row per key, safe for keys that hold many of the rows.
+
+    Column ``times`` of ``counted`` says how often its key occurs in ``rows``,
+    and ``total`` how many rows there are.  Keys above a 100,000th of all rows
+    number fewer than 100,000, so they are broadcast; the others are shuffled.
+    """
+    often = F.col(times) > total / 100_000
+    hot = F.broadcast(counted.where(often))
+    rest = rows.join(F.broadcast(counted.where(often).select(*on)), on, "left_anti")
+    return rows.join(hot, on).unionByName(rest.join(counted.where(~often), on))
+
+
+def window_minima(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the smallest of each ``span`` neighbouring hashes lies, the leftmost of equals.
+
+    Takes fewer than 2**24 hashes, which are compared by their upper 40 bits.
+    Neighbouring windows with the same place form a run: returned are the first
+    window and the place of each run.
+    """
+    low = np.uint64((1 << 24) - 1)
+    count = len(hashes) - span + 1
+    full = np.full(-(-len(hashes) // span) * span + span, np.uint64(2**64 - 1))
+    full[: len(hashes)] = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    blocks = full.reshape(-1, span)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    least = np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
+    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    return starts, (least[starts] & low).astype(np.int64)
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` with about ``most`` bytes each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -80,9 +112,9 @@ def with_text_results(docs: DataFrame, text: str, keep: Sequence[str] | None, re
     ship_package(docs.sparkSession)
     added = StructType.fromDDL(results)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
-    given = docs.select(*kept, F.col(text).cast("string").alias("_text"))
-    schema = StructType([*given.schema.fields[:-1], *added.fields])
     width = len(kept)
+    given = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)], F.col(f"`{text}`").cast("string").alias("text"))
+    schema = StructType([*[StructField(c, f.dataType) for c, f in zip(kept, given.schema)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxloom.llm import bpe, host_rules, language_id, mixing, sharding, simhash, suffix_dedup, topk, toxicity, warc
+from boxloom.llm import alignment, bpe, host_rules, language_id, mixing, sharding, simhash, suffix_dedup, topk, toxicity, warc, word_dedup
 from boxloom.llm.common import learning_split, written
 from boxloom.tables import read_table
 
@@ -24,18 +24,25 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what is left without the 400-byte strings that occur elsewhere too."""
     docs = _documents(spark, root, "text")
     found = suffix_dedup.repeated_strings(docs, length=400)
-    found = found.select("row_a", "row_b", "removed", "spans", F.sha2("kept", 256).alias("kept_hash"))
+    found = found.select("row_a", "row_b", "removed", "spans", F.sha2("kept", 256).alias("kept_hash"), "kept_text")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    whole = docs.select("doc_id", *suffix_dedup.row_id(docs), F.octet_length(data).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("whole_hash"))
+    whole = docs.select("doc_id", "text", *suffix_dedup.row_id(docs), F.octet_length(data).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("whole_hash"))
     return whole.join(found, ["row_a", "row_b"], "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("removed", F.lit(0)).alias("n_removed"),
         F.coalesce("spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept_hash", "whole_hash").alias("kept_sha256"),
+        F.coalesce("kept_text", "text").alias("text"),
     )
 
 
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, what is left without the 35-word passages that occur elsewhere too."""
+    found = word_dedup.without_repeats(_documents(spark, root, "text"), length=35, keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept_words")).alias("kept_sha256"), F.col("kept_words").alias("text"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model that two thirds of the labels train."""
     docs = _documents(spark, root, "text")
@@ -57,6 +64,17 @@ def encode_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def align_tokenizers(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the links between them are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align(_documents(spark, root, "text"), *files, keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))
+    aligned = written(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "alignment")
+    scores = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return aligned.join(alignment.link_scores(aligned, "row"), "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *scores, "groups_sha256")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, by a model that four fifths of them train."""
     docs = _documents(spark, root, "text", "lang")

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxloom.llm.common import written
+from boxloom.llm.common import window_minima, written
 from boxloom.session import ship_package
 
 GRAM = 128
@@ -63,18 +63,8 @@ def string_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
 def _block_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``window_picks`` of less than 2**24 bytes: first window of each run, place of its string, and the string's hash."""
     gram = min(GRAM, length)
-    hashes, span = string_hashes(data, gram, 1), length - gram + 1
-    count = len(data) - length + 1
-    low = np.uint64((1 << 24) - 1)
-    ranked = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
-    full = np.full(-(-len(hashes) // span) * span + span, np.uint64(2**64 - 1))
-    full[: len(ranked)] = ranked
-    blocks = full.reshape(-1, span)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
-    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    places = (least[starts] & low).astype(np.int64)
+    hashes = string_hashes(data, gram, 1)
+    starts, places = window_minima(hashes, length - gram + 1)
     return starts, places, hashes[places]
 
 
