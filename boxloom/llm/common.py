@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -75,12 +77,10 @@ def join_counted(rows: DataFrame, counted: DataFrame, on: list[str], times: str,
     return rows.join(hot, on).unionByName(rest.join(counted.where(~often), on))
 
 
-def window_minima(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the smallest of each ``span`` neighbouring hashes lies, the leftmost of equals.
+def window_minima(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest of each ``span`` neighbouring hashes, the leftmost of equals.
 
     Takes fewer than 2**24 hashes, which are compared by their upper 40 bits.
-    Neighbouring windows with the same place form a run: returned are the first
-    window and the place of each run.
     """
     low = np.uint64((1 << 24) - 1)
     count = len(hashes) - span + 1
@@ -89,9 +89,66 @@ def window_minima(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray
     blocks = full.reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
-    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    return starts, (least[starts] & low).astype(np.int64)
+    return (np.minimum(behind[:count], ahead[span - 1 : span - 1 + count]) & low).astype(np.int64)
+
+
+#: Bytes hashed at once; a longer word is hashed on its own.
+HASHED_BYTES = 1 << 16
+_BASE = 0xD6E8FEB86659FD93
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+@functools.cache
+def _hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random number for each byte, powers of the base, and their inverses."""
+    letters = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 64, 256, np.uint64)
+    powers = np.array([[1], [1]], np.uint64).repeat(HASHED_BYTES + 1, axis=1)
+    powers[:, 1:] = np.array([[_BASE], [_INVERSE]], np.uint64)
+    return letters, *np.multiply.accumulate(powers, axis=1)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words ``data[start:end]``, which follow each other without overlap."""
+    letters, powers, inverses = _hash_tables()
+    found, done = np.empty(len(starts), np.uint64), 0
+    while done < len(starts):
+        at = starts[done]
+        stop = np.searchsorted(ends, at + HASHED_BYTES, "right")
+        if stop == done:
+            found[done] = xxhash.xxh3_64_intdigest(data[at : ends[done]].tobytes())
+            done += 1
+            continue
+        part = letters[data[at : ends[stop - 1]]]
+        part *= powers[: len(part)]
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(part, dtype=np.uint64)])
+        first = starts[done:stop] - at
+        found[done:stop] = (sums[ends[done:stop] - at] - sums[first]) * inverses[first]
+        done = stop
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xFF51AFD7ED558CCD)
+    found ^= found >> np.uint64(32)
+    return found
+
+
+_SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+
+
+def split_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts end to end with a line break after each; starts and ends of their words; number of words of each text."""
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    space = np.concatenate([[True], _SPACES[data], [True]])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    stops = np.cumsum([len(t) + 1 for t in texts])
+    return data, starts, ends, np.diff(np.searchsorted(starts, stops), prepend=0)
+
+
+def gather(values: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Stretches ``which`` of ``values``, end to end; ``lengths`` divide ``values`` into stretches."""
+    begin = np.cumsum(lengths) - lengths
+    sizes = lengths[which]
+    done = np.cumsum(sizes) - sizes
+    return values[np.repeat(begin[which] - done, sizes) + np.arange(sizes.sum())]
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

@@ -64,7 +64,9 @@ def _block_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     """``window_picks`` of less than 2**24 bytes: first window of each run, place of its string, and the string's hash."""
     gram = min(GRAM, length)
     hashes = string_hashes(data, gram, 1)
-    starts, places = window_minima(hashes, length - gram + 1)
+    least = window_minima(hashes, length - gram + 1)
+    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    places = least[starts]
     return starts, places, hashes[places]
 
 

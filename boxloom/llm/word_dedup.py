@@ -19,6 +19,7 @@ automaton over a whole corpus would fit no task, so the reference is sharded:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,15 +28,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxloom.llm.common import join_counted, slices, window_minima, written
+from boxloom.llm.common import join_counted, slices, split_texts, window_minima, word_hashes, written
 from boxloom.llm.suffix_dedup import row_id
 from boxloom.session import ship_package
 
 BLOCK_WORDS = 1 << 20
-SHARD_WORDS = 1 << 17
+SHARD_WORDS = 1 << 14
 #: An anchor with more stretches than this is too frequent for one automaton.
 STRETCHES = 1 << 12
-KNOWN_WORDS = 300_000
+SENT_STRETCHES = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,19 +115,6 @@ class SuffixAutomaton:
         return found
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
 def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words from each place on, by doubling."""
     value, size = words, 1
@@ -140,24 +128,25 @@ def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return value
 
 
-def anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of a text: first window, end of its windows, and the anchor they share."""
+def anchors(words: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of texts with ``counts`` words each: first window, end of the windows, and the anchor they share."""
     gram = max(length // 3, 1)
+    ends = np.repeat(np.cumsum(counts), counts)
     found = []
     for at in range(0, len(words) - length + 1, BLOCK_WORDS):
         hashes = sequence_hashes(words[at : at + BLOCK_WORDS + length - 1], gram)
-        starts, places = window_minima(hashes, length - gram + 1)
-        found.append((starts + at, np.append(starts[1:], len(hashes) - length + gram) + at, hashes[places]))
+        places = window_minima(hashes, length - gram + 1)
+        windows = np.arange(at, at + len(places))
+        places[windows + length > ends[windows]] = -1  # the window would reach into the next text
+        starts = np.concatenate([[0], np.flatnonzero(places[1:] != places[:-1]) + 1])
+        stops, places = np.append(starts[1:], len(places)), places[starts]
+        real = places >= 0
+        found.append((starts[real] + at, stops[real] + at, hashes[places[real]]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values) if values else [], kind))
-
-
 def _spans(ends: np.ndarray) -> tuple[list[int], list[int]]:
     """First and last number of each run of consecutive numbers."""
     cut = np.flatnonzero(np.diff(ends) > 1) + 1
@@ -171,13 +160,15 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for a, b in slices(batch.column(2)):
-                found = [anchors(hashes.of(t.split()), length) for t in batch.column(2).slice(a, b - a).to_pylist()]
-                starts, stops, keys = ([f[i] for f in found] for i in range(3))
-                keys = [k.view(np.int64) for k in keys]
-                columns = [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), _lists(starts, pa.int64()), _lists(stops, pa.int64()), _lists(keys, pa.int64())]
+                data, begin, end, counts = split_texts(batch.column(2).slice(a, b - a).to_pylist())
+                starts, stops, keys = anchors(word_hashes(data, begin, end), counts, length)
+                before = np.cumsum(counts) - counts
+                text = np.searchsorted(before + counts, starts, "right")
+                rows = pa.array(np.searchsorted(text, np.arange(b - a + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(rows, pa.array(x)) for x in (starts - before[text], stops - before[text], keys.view(np.int64))]
+                columns = [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), *lists]
                 yield pa.RecordBatch.from_arrays(columns, ["row_a", "row_b", "starts", "stops", "anchors"])
 
     picked = written(texts.mapInArrow(pick, "row_a long, row_b long, starts array<long>, stops array<long>, anchors array<long>"), "passages")
@@ -189,20 +180,21 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     again = again.groupBy("row_a", "row_b").agg(F.collect_set(F.struct("start", "stop", "anchor", (F.col("times") > STRETCHES).alias("hot"))).alias("s"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, sent = WordHashes(), set()
+        sent = set()
         schema = pa.schema([("row_a", pa.int64()), ("row_b", pa.int64()), ("start", pa.int64()), ("anchor", pa.int64()), ("hot", pa.bool_()), ("stretch", pa.binary()), ("words", pa.binary())])
         for batch in batches:
             for a, b in slices(batch.column(2)):
-                rows = []
-                for row_a, row_b, text, found in zip(*(c.slice(a, b - a).to_pylist() for c in batch.columns)):
-                    words = hashes.of(text.split())
-                    for s in found:
-                        data = words[s["start"] : s["stop"] + length - 1].tobytes()
-                        name = xxhash.xxh3_128_digest(data)
+                row_a, row_b, texts, found = (c.slice(a, b - a).to_pylist() for c in batch.columns)
+                data, begin, end, counts = split_texts(texts)
+                hashes, rows = word_hashes(data, begin, end).tobytes(), []
+                for a_, b_, before, some in zip(row_a, row_b, (np.cumsum(counts) - counts).tolist(), found):
+                    for s in some:
+                        words = hashes[8 * (before + s["start"]) : 8 * (before + s["stop"] + length - 1)]
+                        name = xxhash.xxh3_128_digest(words)
                         fresh = name not in sent
                         sent.add(name)
-                        rows.append((row_a, row_b, s["start"], s["anchor"], s["hot"], name, data if fresh else None))
-                if len(sent) > KNOWN_WORDS:
+                        rows.append((a_, b_, s["start"], s["anchor"], s["hot"], name, words if fresh else None))
+                if len(sent) > SENT_STRETCHES:
                     sent.clear()
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -222,23 +214,35 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
                 ends = np.flatnonzero(np.array(automaton.matches(words)) >= length)
                 if len(ends):
                     for first, last in zip(*_spans(ends - length + 1)):
-                        for column, value in zip(found, (name, first, last)):
-                            column.append(value)
+                        add(found, name, first, last)
+            return batch_of(found)
+
+        def add(found: tuple[list, list, list], *row) -> None:
+            for column, value in zip(found, row):
+                column.append(value)
+
+        def batch_of(found: tuple[list, list, list]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(found[0], pa.binary()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.int64())], ["stretch", "first", "last"])
 
-        waiting, size, before = [], 0, None
-        for batch in batches:
-            for anchor, name, times, words in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != before and size > SHARD_WORDS:
-                    yield flush()
-                    waiting, size = [], 0
-                waiting.append((name, times, words))
-                size, before = size + len(words) // 8, anchor
+        waiting, size = [], 0
+        rows = ((anchor, row) for batch in batches for anchor, *row in zip(*(c.to_pylist() for c in batch.columns)))
+        alone = ([], [], [])
+        for _, group in itertools.groupby(rows, key=lambda r: r[0]):
+            group = [row for _, row in group]
+            if len(group) == 1 and group[0][1] > 1:  # nothing but copies of one stretch, which repeat as a whole
+                add(alone, group[0][0], 0, len(group[0][2]) // 8 - length)
+                continue
+            waiting += group
+            size += sum(len(words) for _, _, words in group) // 8
+            if size > SHARD_WORDS:
+                yield flush()
+                waiting, size = [], 0
         if waiting:
             yield flush()
+        yield batch_of(alone)
 
     words = distinct.where("not hot").agg(F.sum(F.octet_length("words")) / 8).first()[0] or 0
-    tasks = max(int(words / (4 * SHARD_WORDS)), texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(int(words / (1 << 19)), texts.sparkSession.sparkContext.defaultParallelism)
     dealt = distinct.where("not hot").select("anchor", "stretch", "times", "words").repartition(tasks, "anchor").sortWithinPartitions("anchor")
     matched = dealt.mapInArrow(match, "stretch binary, first long, last long")
 
