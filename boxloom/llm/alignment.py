@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxloom.llm.common import join_counted, with_text_results, written
+from boxloom.llm.common import distinct_words, gather, join_counted, with_text_results, written
 
 #: How the byte-level BPE splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Single spaces between words; no token of either side reaches across one.
-CUT = re.compile(r"(?<=\S) (?=\S)")
 KNOWN_WORDS = 200_000
 PART_WORDS = 1 << 18
 
@@ -62,21 +59,34 @@ class Vocabularies:
         self.sizes_a[self.ids_a] = [len(t) for t in ranks]
         self.sizes_b = np.array([len(t) for t in self.bytes_b], np.int64)
         self.by_word = not any(re.search("[^▁]▁", n) for n in names)
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.known: dict[bytes, tuple[bytes, bytes] | None] = {}
 
-    def words(self, text: str) -> list[str]:
-        return CUT.split(text) if self.by_word else [text]
-
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``; None if tokens of either side don't spell the word."""
+    def encode(self, words: list[bytes]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of A and B as 32-bit numbers, end to end; None if tokens of either side don't spell the word."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for word, b in zip(new, self.pieces.encode(new, num_threads=1)):
-            a = self.bpe.encode_ordinary(" " + word)
-            data = f" {word}".encode("utf-8", "replace")
-            same = b"".join([self.bytes_b[i] for i in b]) == data == self.bpe.decode_bytes(a)
+        texts = [w.decode() for w in new]
+        for word, text, b in zip(new, texts, self.pieces.encode(texts, num_threads=1)):
+            a = self.bpe.encode_ordinary(" " + text)
+            same = b"".join([self.bytes_b[i] for i in b]) == b" " + word == self.bpe.decode_bytes(a)
             self.known[word] = (self.ids_a[a].tobytes(), np.array(b, np.uint32).tobytes()) if same else None
+        return [self.known[w] for w in words]
+
+
+def lone_spaces(data: np.ndarray) -> np.ndarray:
+    """Places of spaces between two characters that aren't white space; no token of either side reaches across one.
+
+    Some characters of three bytes are white space, so those from U+1000 to U+3FFF all count as such.
+    """
+    padded = np.concatenate([np.full(3, 0x20, np.uint8), data, np.full(2, 0x20, np.uint8)])
+    at = np.flatnonzero(data == 0x20) + 3
+    before, second, third, after, next_ = (padded[at + k] for k in (-1, -2, -3, 1, 2))
+    wide = lambda lead: (lead >= 0xE1) & (lead <= 0xE3)
+    narrow = lambda lead, last: (lead == 0xC2) & ((last == 0x85) | (last == 0xA0))
+    blank = lambda byte: (byte == 0x20) | (byte >= 9) & (byte <= 13)
+    spaces = blank(before) | blank(after) | wide(third) & (second >= 0x80) & (before >= 0x80) | wide(after) | narrow(second, before) | narrow(after, next_)
+    return at[~spaces] - 3
 
 
 def common_ends(shorter: np.ndarray, longer: np.ndarray, stretch: int = 64) -> tuple[np.ndarray, np.ndarray]:
@@ -130,14 +140,14 @@ class Aligner:
         marks[ends] = ord(last)
         return self.digits[ids] | (marks << self.bits[ids])
 
-    def parts(self, parts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], list[np.ndarray]]:
-        """For lists of known words: tokens of A and B, groups, their text and their links."""
-        known, v = self.vocabularies.known, self.vocabularies
-        sides = []
+    def aligned(self, known: list[tuple[bytes, bytes]], which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], list[np.ndarray]]:
+        """For texts of ``counts`` words each: tokens of A and B, groups, their text and their links."""
+        v, sides = self.vocabularies, []
+        stops = np.cumsum(counts)
         for side, sizes in ((0, v.sizes_a), (1, v.sizes_b)):
-            coded = [b"".join([known[w][side] for w in words]) for words in parts]
-            ids = np.frombuffer(b"".join(coded), np.uint32)
-            sides.append((ids, np.cumsum(sizes[ids]), np.cumsum([len(c) // 4 for c in coded])))
+            lengths = np.array([len(k[side]) // 4 for k in known])
+            ids = gather(np.frombuffer(b"".join([k[side] for k in known]), np.uint32), lengths, which)
+            sides.append((ids, np.cumsum(sizes[ids]), np.append(0, np.cumsum(lengths[which]))[stops]))
         (a, ends_a, stops_a), (b, ends_b, stops_b) = sides
         if len(a) <= len(b):
             in_a, in_b = common_ends(ends_a, ends_b)
@@ -157,43 +167,38 @@ class Aligner:
             np.diff(stops_a, prepend=0),
             np.diff(stops_b, prepend=0),
             np.diff(groups, prepend=0),
-            [text[x : y - 1] for x, y in zip(cuts, cuts[1:])],
+            [text[x : max(y - 1, x)] for x, y in zip(cuts, cuts[1:])],
             np.split(links, groups[:-1]),
         )
 
     def __call__(self, texts: list[str | None]) -> list:
-        words = [self.vocabularies.words(t) if t else [] for t in texts]
-        self.vocabularies.learn({w for line in words for w in line})
-        known = self.vocabularies.known
+        texts = [(t or "").encode() for t in texts]
+        sizes = np.array([len(t) for t in texts])
+        data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+        stops = np.cumsum(sizes + 1) - 1
+        spaces = lone_spaces(data) if self.vocabularies.by_word else np.zeros(0, np.int64)
+        ends = np.sort(np.concatenate([spaces, stops]))
+        starts = np.append(0, ends[:-1] + 1)
+        of = np.searchsorted(stops, ends)
+        words, which = distinct_words(data, starts, ends)
+        known = self.vocabularies.encode(words)
+        unlike = np.array([k is None for k in known])[which]
+        left_out = np.isin(of, of[unlike]) | (sizes[of] == 0)
+        of, which = of[~left_out], which[~left_out]
+        known = [k or (b"", b"") for k in known]
         counts = np.zeros((3, len(texts)), np.int64)
-        groups, links = [[] for _ in texts], [[] for _ in texts]
-        for of, parts in self._parts([[] if any(known[w] is None for w in set(line)) else line for line in words]):
-            n_a, n_b, n_groups, text, linked = self.parts(parts)
-            np.add.at(counts, (slice(None), of), [n_a, n_b, n_groups])
-            for i, t, k in zip(of, text, linked):
+        groups, links = [[] for _ in texts], []
+        for at in range(0, len(of), PART_WORDS):  # a text may be cut between words, where a group ends anyway
+            inside, words_of = np.unique(of[at : at + PART_WORDS], return_counts=True)
+            n_a, n_b, n_groups, text, linked = self.aligned(known, which[at : at + PART_WORDS], words_of)
+            counts[:, inside] += [n_a, n_b, n_groups]
+            links += linked
+            for i, t in zip(inside, text):
                 groups[i].append(t)
-                links[i].append(k)
-        flat = [k for some in links for k in some]
-        ends = np.append(0, np.cumsum([sum(map(len, some)) for some in links])).astype(np.int32)
-        linked = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(flat) if flat else [], pa.int64()))
+        ends = np.append(0, np.cumsum(counts[2])).astype(np.int32)
+        linked = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(links) if links else [], pa.int64()))
         return [*counts, [b";".join(g).decode() for g in groups], linked]
 
-    @staticmethod
-    def _parts(lines: list[list[str]]) -> Iterator[tuple[list[int], list[list[str]]]]:
-        """Lines together up to ``PART_WORDS`` words; a longer line is cut between words, where a group ends anyway."""
-        of, parts, size = [], [], 0
-        for i, line in enumerate(lines):
-            for at in range(0, len(line), PART_WORDS):
-                part = line[at : at + PART_WORDS]
-                if size and size + len(part) > PART_WORDS:
-                    yield of, parts
-                    of, parts, size = [], [], 0
-                of.append(i)
-                parts.append(part)
-                size += len(part)
-        if parts:
-            yield of, parts
-
 
 def align(docs: DataFrame, byte_bpe_file: str, piece_file: str, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` (default: all) of ``docs`` with ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links``.

@@ -143,6 +143,13 @@ def split_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, starts, ends, np.diff(np.searchsorted(starts, stops), prepend=0)
 
 
+def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words of ``data``, told apart by their hashes, and which of them each word is."""
+    _, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    whole = data.tobytes()
+    return [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], which
+
+
 def gather(values: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
     """Stretches ``which`` of ``values``, end to end; ``lengths`` divide ``values`` into stretches."""
     begin = np.cumsum(lengths) - lengths

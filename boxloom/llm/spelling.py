@@ -16,21 +16,20 @@ the other.  Near words are found through pivotal grams:
 
 from __future__ import annotations
 
-import collections
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxloom.llm.common import slices, written
+from boxloom.llm.common import distinct_words, slices, split_texts, written
 from boxloom.session import ship_package
 
 #: Letters of words, as Latin-1 bytes: A to Z, a to z and everything from U+00C0 to U+00FF.
 LETTERS = bytes(c if chr(c).isascii() and chr(c).isalpha() or c >= 0xC0 else 0x20 for c in range(256))
-COUNTED_WORDS = 300_000
 
 
 def count_words(docs: DataFrame, *, text: str = "text") -> DataFrame:
@@ -41,19 +40,12 @@ def count_words(docs: DataFrame, *, text: str = "text") -> DataFrame:
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            words = [w.decode("latin-1") for w in seen]
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-        seen = collections.Counter()
         for batch in batches:
             for a, b in slices(batch.column(0)):
                 texts = "\n".join(t for t in batch.column(0).slice(a, b - a).to_pylist() if t)
-                seen.update(texts.encode("latin-1", "replace").translate(LETTERS).lower().split())
-                if len(seen) > COUNTED_WORDS:
-                    yield flush()
-                    seen.clear()
-        yield flush()
+                data, starts, ends, _ = split_texts([texts.encode("latin-1", "replace").translate(LETTERS).lower()])
+                words, which = distinct_words(data, starts, ends)
+                yield pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in words], pa.string()), pa.array(np.bincount(which, minlength=len(words)), pa.int64())], ["word", "n"])
 
     found = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(count, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n"))
@@ -141,9 +133,11 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = written(words.select("word", "n").mapInArrow(sign, "key long, pivotal boolean, word string, n long"), "spelling")
     pivots = signed.where("pivotal").select("key", "word", "n")
     others = signed.where("not pivotal").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    met = pivots.join(others, "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
-    turned = met.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return met.unionByName(turned).distinct()
+    met = pivots.join(others, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    ends = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
+    once = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    both = once.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
+    return both.select("p.a.word", "p.a.n", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
 
 
 def group_variants(counts: DataFrame, *, min_length: int = 5, min_count: int = 3, ratio: int = 2) -> DataFrame:
