@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from boxloom.llm.common import with_text_results
+from boxloom.llm.common import distinct_words, gather, split_texts, with_text_results
 
 PART = 2048
 KNOWN_WORDS = 300_000
@@ -34,7 +34,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.part = part
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab().items()}
-        self.known: dict[bytes, bytes] = {}  # ids as 32-bit numbers, end to end
+        self.known: dict[bytes, tuple[bytes, str]] = {}  # ids as 32-bit numbers, end to end, and their text
         probe = "Ab  c\n\td 1"
         self.by_word = self._whole(probe) == [i for w in probe.split() for i in self._whole(w)]
 
@@ -43,20 +43,38 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for null texts."""
+        return self.encode_and_decode(texts, False)[0]
+
+    def encode_and_decode(self, texts: list[str | None], decoded: bool = True) -> tuple[list[np.ndarray], list[str] | None]:
+        """Ids of each text and, if ``decoded``, what they decode to."""
         if not self.by_word:  # white space is part of the tokens
             whole = (self._long(t) if len(t or "") > 2 * self.part else self._whole(t or "") for t in texts)
-            return [np.array(ids, np.int32) for ids in whole]
+            ids = [np.array(i, np.int32) for i in whole]
+            return ids, self.decode(ids) if decoded else None
+        data, starts, ends, counts = split_texts([(t or "").encode() for t in texts])
+        words, which = distinct_words(data, starts, ends)
+        known = self._learnt(words)
+        lengths = np.array([len(ids) // 4 for ids, _ in known], np.int64)
+        ids = gather(np.frombuffer(b"".join([ids for ids, _ in known]), np.int32), lengths, which)
+        stops = np.cumsum(counts)
+        ids = np.split(ids, np.append(0, np.cumsum(lengths[which]))[stops][:-1])
+        if not decoded or self.tokenizer.decoder is not None:
+            return ids, self.decode(ids) if decoded else None
+        spelt, which = [text for _, text in known], which.tolist()
+        lines = (map(spelt.__getitem__, which[a:b]) for a, b in zip([0, *stops], stops))
+        return ids, [" ".join(line if lengths.all() else filter(None, line)) for line in lines]
+
+    def _learnt(self, words: list[bytes]) -> list[tuple[bytes, str]]:
+        """Ids and text of each word, remembered."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        lines = [t.encode().split() if t else [] for t in texts]
-        new = [w.decode() for w in {w for line in lines for w in line}.difference(self.known)]
+        new = [w.decode() for w in words if w not in self.known]
         short = [w for w in new if len(w) <= 2 * self.part]
-        for w, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
-            self.known[w.encode()] = np.array(found.ids, np.int32).tobytes()
+        found = {w: x.ids for w, x in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False))}
         for w in new:
-            if len(w) > 2 * self.part:
-                self.known[w.encode()] = np.array(self._long(w), np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, line)), np.int32) for line in lines]
+            ids = found[w] if w in found else self._long(w)
+            self.known[w.encode()] = np.array(ids, np.int32).tobytes(), " ".join(map(self.tokens.__getitem__, ids))
+        return [self.known[w] for w in words]
 
     def _long(self, text: str) -> list[int]:
         """Ids of a long text, each of its pieces encoded on its own."""
@@ -109,12 +127,12 @@ class Encoder:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Columns ``keep`` (default: all) of ``docs`` with ``token_ids`` and ``decoded``.
+def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", keep: list[str] | None = None, decode: bool = True) -> DataFrame:
+    """Columns ``keep`` (default: all) of ``docs`` with ``token_ids`` and, if ``decode``, ``decoded``.
 
     Both equal what the tokenizer itself makes of the whole text.  Null and
     empty texts have no ids and decode to an empty text; repeated rows are each
-    encoded; columns of ``docs`` named like the two results are replaced.
+    encoded; columns of ``docs`` named like the results are replaced.
     ``tokenizer_file`` is read where this runs and sent to the executors.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -124,10 +142,10 @@ def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", keep: li
         encoder = Encoder(source.value)
 
         def encoded(texts: list[str | None]) -> list:
-            ids = encoder.encode(texts)
+            ids, texts = encoder.encode_and_decode(texts, decode)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return [pa.ListArray.from_arrays(ends, np.concatenate(ids)), encoder.decode(ids)]
+            return [pa.ListArray.from_arrays(ends, np.concatenate(ids)), *([texts] if decode else [])]
 
         return encoded
 
-    return with_text_results(docs, text, keep, "token_ids array<int>, decoded string", start)
+    return with_text_results(docs, text, keep, "token_ids array<int>" + ", decoded string" * decode, start)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from boxloom.llm.common import SPACE, written
 
-BINS = 4096
 
 
 def count_words(text: Column) -> Column:

@@ -62,7 +62,7 @@ def string_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
 
 def _block_picks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``window_picks`` of less than 2**24 bytes: first window of each run, place of its string, and the string's hash."""
-    gram = min(GRAM, length)
+    gram = min(GRAM, max(length // 3, 8))
     hashes = string_hashes(data, gram, 1)
     least = window_minima(hashes, length - gram + 1)
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
