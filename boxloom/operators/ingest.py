@@ -140,17 +140,19 @@ def normalize_images(screened: DataFrame) -> DataFrame:
     return known.where(~is_other).unionByName(decoded.select(known.columns).checkpoint(eager=True))
 
 
-def register_tasks(uploads: DataFrame, tasks: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
+def register_tasks(
+    uploads: DataFrame, tasks: DataFrame, now: datetime.datetime | None = None, by_path: bool = False
+) -> DataFrame:
     """(path, task_id, name, status, created_at): one processing task per upload.
 
     Ids continue the task table; uploads are numbered by modification time,
-    then path.  ``created_at`` is one zone-less time taken once for the run.
+    then path, or ``by_path`` alone.  ``created_at`` is one zone-less time taken once for the run.
     """
     stamp = (now or datetime.datetime.now()).strftime("%Y-%m-%d %H:%M:%S.%f")
     base = next_id_base(tasks)
     ranked = global_rank(
         uploads.select("path", "name", "modification_time"),
-        [F.col("modification_time").asc(), F.col("path").asc()],
+        [F.col("path").asc()] if by_path else [F.col("modification_time").asc(), F.col("path").asc()],
         name="_pos",
     )
     return ranked.select(
@@ -197,6 +199,7 @@ def ingest_archives(
     task_base: int | None = None,
     image_base: int | None = None,
     from_files: bool = False,
+    by_path: bool = False,
 ) -> IngestResult:
     """Turn uploads into tasks and image rows continuing the current tables.
 
@@ -207,7 +210,7 @@ def ingest_archives(
     """
     ensure_checkpoint_dir(archives.sparkSession)
     uploads = read_archives(archives)
-    registered = register_tasks(uploads, tasks, now)
+    registered = register_tasks(uploads, tasks, now, by_path)
     if task_base is not None:
         registered = registered.withColumn("task_id", F.col("task_id") - F.lit(next_id_base(tasks)) + F.lit(task_base))
     registered = registered.checkpoint(eager=True)

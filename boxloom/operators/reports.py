@@ -191,6 +191,11 @@ def _overview_rows(tasks: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def overview_rows(tables: Tables) -> DataFrame:
+    """Every task with image progress and per-label counts, in no order."""
+    return _overview_rows(tables.tasks, tables)
+
+
 def task_overview(tables: Tables) -> DataFrame:
     """Every task with image progress and per-label counts, ranked newest first.
 

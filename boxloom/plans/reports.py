@@ -10,94 +10,94 @@ from boxloom.tables import load_tables
 
 def task_overview(spark: SparkSession, root: str) -> DataFrame:
     """Every task with image progress and per-label annotation counts, ranked newest first."""
-    return reports.task_overview(load_tables(spark, root))
+    return reports.task_overview(load_tables(spark, root, pixels=False))
 
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     """The one-row dashboard: totals, status histograms, top labels and recent tasks."""
-    return reports.dashboard_summary(load_tables(spark, root))
+    return reports.dashboard_summary(load_tables(spark, root, pixels=False))
 
 
 def recent_tasks(spark: SparkSession, root: str) -> DataFrame:
     """The five newest tasks with their progress and label summary."""
-    return reports.recent_tasks(load_tables(spark, root))
+    return reports.recent_tasks(load_tables(spark, root, pixels=False))
 
 
 def task_progress(spark: SparkSession, root: str) -> DataFrame:
     """Images and labeled images per task, from stored image statuses."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return reports.task_progress(t.tasks, t.images)
 
 
 def task_label_summary(spark: SparkSession, root: str) -> DataFrame:
     """Annotations per task and known label, ranked within each task."""
-    return reports.task_label_summary(load_tables(spark, root))
+    return reports.task_label_summary(load_tables(spark, root, pixels=False))
 
 
 def table_totals(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the four core tables."""
-    return reports.table_totals(load_tables(spark, root))
+    return reports.table_totals(load_tables(spark, root, pixels=False))
 
 
 def task_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tasks per stored status."""
-    return reports.task_status_counts(load_tables(spark, root).tasks)
+    return reports.task_status_counts(load_tables(spark, root, pixels=False).tasks)
 
 
 def image_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Images per stored status."""
-    return reports.image_status_counts(load_tables(spark, root).images)
+    return reports.image_status_counts(load_tables(spark, root, pixels=False).images)
 
 
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Annotations per known label in use."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return reports.label_counts(t.annotations, t.labels)
 
 
 def task_label_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Annotation and image counts per task and label, to size class balance before export."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return reports.task_label_matrix(t.tasks, t.images, t.annotations, t.labels)
 
 
 def top_labels(spark: SparkSession, root: str) -> DataFrame:
     """The five most used known labels."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return reports.top_labels(t.annotations, t.labels)
 
 
 def tasks_newest_first(spark: SparkSession, root: str) -> DataFrame:
     """Each task with its position when ordered newest first."""
-    return reports.tasks_newest_first(load_tables(spark, root).tasks)
+    return reports.tasks_newest_first(load_tables(spark, root, pixels=False).tasks)
 
 
 def labels_by_name(spark: SparkSession, root: str) -> DataFrame:
     """The label catalogue ranked by name in code-point order."""
-    return reports.labels_by_name(load_tables(spark, root).labels)
+    return reports.labels_by_name(load_tables(spark, root, pixels=False).labels)
 
 
 def task_label_set(spark: SparkSession, root: str) -> DataFrame:
     """The distinct known labels used on each task's images."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return reports.task_label_set(t.images, t.annotations, t.labels)
 
 
 def annotated_images(spark: SparkSession, root: str) -> DataFrame:
     """Images carrying at least one annotation, with the count."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return reports.annotated_images(t.images, t.annotations)
 
 
 def derived_image_status(spark: SparkSession, root: str) -> DataFrame:
     """Each image's stored status next to the one its annotations imply."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return status.derive_image_status(t.images, t.annotations).select("id", "stored_status", "derived_status")
 
 
 def derived_task_status(spark: SparkSession, root: str) -> DataFrame:
     """Each task's stored status next to the one its images imply."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return status.derive_task_status(t.tasks, status.derive_image_status(t.images, t.annotations))
 
 
@@ -215,7 +215,7 @@ def approx_top_labels(spark: SparkSession, root: str) -> DataFrame:
     """The five most used known labels from a one-pass frequent-items sketch."""
     from boxloom.operators import approx
 
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return approx.approx_top_labels(t.annotations, t.labels)
 
 
@@ -223,7 +223,7 @@ def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Annotations per known label from a one-pass frequent-items sketch."""
     from boxloom.operators import approx
 
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, pixels=False)
     return approx.approx_label_counts(t.annotations, t.labels)
 
 LABELS_BY_NAME_SQL = """

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxloom import schemas
+from boxloom import schemas, versions
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,8 +52,21 @@ class Tables:
         return Tables(**values)
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    """The four core tables of a dataset folder."""
+def load_tables(spark: SparkSession, root: str, pixels: bool = True) -> Tables:
+    """The four core tables of a dataset folder, as last published if it has versions.
+
+    Jobs that never look at ``images.data`` save a join with ``pixels=False``:
+    the images of a published version then lack that column.
+    """
+    version = versions.current(spark, root)
+    if version is not None:
+        images = versions.image_rows(spark, version)
+        return Tables(
+            tasks=spark.read.parquet(version.tables["tasks"]),
+            images=versions.with_pixels(spark, version, images) if pixels else images.drop("part"),
+            labels=spark.read.parquet(version.tables["box_labels"]),
+            annotations=spark.read.parquet(version.tables["annotations"]),
+        )
     return Tables(
         tasks=read_table(spark, root, "tasks"),
         images=read_table(spark, root, "images"),
