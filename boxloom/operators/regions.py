@@ -90,45 +90,31 @@ def region_request_validation(requests: DataFrame, images: DataFrame, annotation
     )
 
 
-# Scan filters are built from at most this many id ranges, and only when the
-# requests of one run span at most MAX_SPANS separate tasks.
+# Scan filters are built from at most this many id ranges.
 MAX_SCAN_RANGES = 32
-MAX_SPANS = 1000
 
 
-def id_ranges(spans: DataFrame) -> list[tuple[int, int]] | None:
-    """Merged (lo, hi) id ranges covering ``spans`` rows (lo, hi), at most MAX_SCAN_RANGES of them.
+def id_ranges(wanted: DataFrame, images: DataFrame) -> list[tuple[int, int]]:
+    """Ranges (lo, hi) that cover the ids in ``wanted``, at most MAX_SCAN_RANGES of them.
 
-    Images of one task have consecutive ids, so one range per request covers
-    its images.  The spans are one row per request, fetched with a limit;
-    the nearest ranges are merged until few enough remain.  Returns None when
-    there is nothing to read or too many spans to list.
+    The ids of ``images`` are divided into equal sections, and each section is
+    narrowed to the ids wanted in it, so any number of requests gives a filter.
     """
-    fetched = spans.select("lo", "hi").where(F.col("lo").isNotNull()).limit(MAX_SPANS + 1).collect()
-    if not fetched or len(fetched) > MAX_SPANS:
-        # Nothing to read, or too many requests to list: the scan is left unfiltered.
-        return None
-    rows = sorted((int(r.lo), int(r.hi)) for r in fetched)
-    merged = [list(rows[0])]
-    for lo, hi in rows[1:]:
-        if lo <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], hi)
-        else:
-            merged.append([lo, hi])
-    while len(merged) > MAX_SCAN_RANGES:
-        gaps = [(merged[i + 1][0] - merged[i][1], i) for i in range(len(merged) - 1)]
-        _, i = min(gaps)
-        merged[i][1] = merged[i + 1][1]
-        del merged[i + 1]
-    return [(lo, hi) for lo, hi in merged]
+    least, largest = images.agg(F.min("id"), F.max("id")).first()
+    if least is None:
+        return []
+    width = (largest - least) // MAX_SCAN_RANGES + 1
+    section = F.floor((F.col("image_id") - F.lit(least)) / F.lit(width))
+    inside = wanted.where(F.col("image_id").between(least, largest))
+    rows = inside.groupBy(section.alias("section")).agg(F.min("image_id").alias("lo"), F.max("image_id").alias("hi")).collect()
+    return sorted((r.lo, r.hi) for r in rows)
 
 
 def ranges_filter(column, ranges: list[tuple[int, int]]):
     """A literal range predicate the Parquet reader can use to skip row groups."""
-    cond = None
+    cond = F.lit(False)
     for lo, hi in ranges:
-        part = (column >= F.lit(lo)) & (column <= F.lit(hi))
-        cond = part if cond is None else cond | part
+        cond = cond | ((column >= F.lit(lo)) & (column <= F.lit(hi)))
     return cond
 
 
@@ -151,9 +137,7 @@ def _work_items(
         F.array_sort(F.collect_list(F.struct("annotation_id", "bounding_box"))).alias("boxes")
     )
     pixels = tables.images.select(F.col("id").alias("image_id"), "original_filename", "data")
-    ranges = id_ranges(grouped.groupBy("request_id").agg(F.min("image_id").alias("lo"), F.max("image_id").alias("hi")))
-    if ranges is not None:
-        pixels = pixels.where(ranges_filter(F.col("image_id"), ranges))
+    pixels = pixels.where(ranges_filter(F.col("image_id"), id_ranges(with_boxes, tables.images)))
     items = (
         grouped.join(chosen.select("request_id", "radius"), "request_id")
         .join(pixels, "image_id")

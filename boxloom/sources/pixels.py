@@ -262,30 +262,25 @@ def to_rgba(pixels: np.ndarray) -> np.ndarray:
     return np.concatenate([pixels, alpha], axis=2)
 
 
-def _blur_matrix(n: int, sigma: float) -> np.ndarray:
-    """Matrix applying a 1-D Gaussian with edge extension to a length-n signal."""
-    reach = int(np.ceil(4 * sigma))
-    offsets = np.arange(-reach, reach + 1)
-    weights = np.exp(-0.5 * (offsets / sigma) ** 2)
-    weights /= weights.sum()
-    rows = np.repeat(np.arange(n), offsets.size)
-    cols = np.clip(np.arange(n)[:, None] + offsets[None, :], 0, n - 1).reshape(-1)
-    matrix = np.zeros((n, n), dtype=np.float64)
-    np.add.at(matrix, (rows, cols), np.tile(weights, n))
-    return matrix
-
-
 def gaussian_reach(sigma: float) -> int:
     """Kernel half-width used for a Gaussian of standard deviation sigma."""
     return int(np.ceil(4 * sigma))
 
 
+def _blur_rows(data: np.ndarray, sigma: float) -> np.ndarray:
+    """Gaussian along the first axis, its first and last row extended: a weighted sum of shifted copies."""
+    reach = gaussian_reach(sigma)
+    offsets = np.arange(-reach, reach + 1)
+    weights = np.exp(-0.5 * (offsets / sigma) ** 2)
+    weights /= weights.sum()
+    rows, total = np.arange(len(data)), np.zeros_like(data)
+    for offset, weight in zip(offsets, weights):
+        total += weight * data[np.clip(rows + offset, 0, len(data) - 1)]
+    return total
+
+
 def gaussian_blur(region: np.ndarray, sigma: float) -> np.ndarray:
-    """Separable Gaussian blur of an (h, w, c) uint8 array, edges extended."""
-    h, w, c = region.shape
-    my = _blur_matrix(h, sigma)
-    mx = _blur_matrix(w, sigma)
-    data = region.astype(np.float64)
-    out = np.einsum("ij,jkc->ikc", my, data)
-    out = np.einsum("kl,ilc->ikc", mx, out)
-    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+    """Separable Gaussian blur of an (h, w, c) uint8 array, edges extended, in memory that grows with its area."""
+    down = _blur_rows(region.astype(np.float64), sigma)
+    across = _blur_rows(down.swapaxes(0, 1), sigma).swapaxes(0, 1)
+    return np.clip(np.rint(across), 0, 255).astype(np.uint8)

@@ -191,3 +191,25 @@ def test_a_requested_action_never_shapes_the_stored_path(world):
     sly = requests.sparkSession.createDataFrame([(7, 1, "/../../../outside", [1], 15, None)], schemas.REGION_REQUESTS)
     _, files, _ = regions.region_files(tables, sly)
     assert {r.archive_path for r in files.select("archive_path").collect()} == {"7/task_1.zip"}
+
+
+def test_any_number_of_requested_images_gives_a_scan_filter(spark):
+    images = spark.range(10, 200_000).toDF("id")
+    few = spark.createDataFrame([(12,), (13,), (150_000,), (999_999,)], "image_id long")
+    assert regions.id_ranges(few, images) == [(12, 13), (150_000, 150_000)]
+    many = spark.range(10, 200_000, 7).toDF("image_id")
+    found = regions.id_ranges(many, images)
+    assert len(found) == regions.MAX_SCAN_RANGES and found[0][0] == 10 and found[-1][1] == 199_998 - (199_998 - 10) % 7
+    assert regions.id_ranges(few.limit(0), images) == regions.id_ranges(few, images.limit(0)) == []
+
+
+def test_a_long_thin_box_blurs_in_little_memory():
+    import tracemalloc
+
+    from boxloom.sources.pixels import gaussian_blur
+
+    tracemalloc.start()
+    blurred = gaussian_blur(np.full((20_000, 3, 3), 77, np.uint8), 5.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (blurred == 77).all() and peak < 60 * blurred.size
