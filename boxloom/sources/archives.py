@@ -12,8 +12,9 @@ import io
 import zipfile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.functions import udtf
 
 from boxloom.session import ship_package
 
@@ -103,6 +104,20 @@ def expand_archives(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTE
     return archives.select("path", "content").mapInArrow(_expander(max_member_bytes), MEMBERS)
 
 
+class ArchiveMembers:
+    """Table function over one archive's bytes; its rows are those of ``expand_archives`` without the path."""
+
+    def eval(self, content: bytes):
+        for member in _members("", content, MAX_MEMBER_BYTES):
+            yield member[1:]
+
+
+def register_archive_members(spark: SparkSession, name: str = "archive_members") -> None:
+    """Make archive members available to SQL: ``FROM archives a, LATERAL archive_members(a.content) m``."""
+    ship_package(spark)
+    spark.udtf.register(name, udtf(ArchiveMembers, returnType=T.StructType(MEMBERS.fields[1:])))
+
+
 # The columns Spark's binaryFile source produces.
 BINARY_FILE_LISTING = T.StructType(
     [

@@ -219,3 +219,16 @@ def test_ingest_from_files_equals_inline_content(spark, archives, scratch_dir):
 
     assert rows(by_path) == rows(inline) and len(rows(inline)) > 0
     assert sorted(tuple(r) for r in by_path.outcomes.collect()) == sorted(tuple(r) for r in inline.outcomes.collect())
+
+
+def test_sql_lists_archive_members(spark, archives):
+    from boxloom.sources.archives import expand_archives, register_archive_members
+
+    register_archive_members(spark)
+    archives.createOrReplaceTempView("inbox")
+    found = spark.sql("SELECT a.path, m.* FROM inbox a, LATERAL archive_members(a.content) m")
+    expected = expand_archives(archives)
+    assert found.columns == expected.columns and found.count() > 0
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    counts = spark.sql("SELECT a.path, count(m.entry_name) n FROM inbox a, LATERAL archive_members(a.content) m WHERE m.entry_name LIKE '%.png' GROUP BY a.path")
+    assert counts.count() > 0
