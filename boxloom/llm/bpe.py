@@ -9,6 +9,8 @@ and neighbours are joined by encoding a growing window around each cut.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +36,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.part = part
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab().items()}
-        self.known: dict[bytes, tuple[bytes, str]] = {}  # ids as 32-bit numbers, end to end, and their text
+        self.known: dict[bytes, tuple[bytes, bytes]] = {}  # ids as 32-bit numbers, end to end, and their text
         probe = "Ab  c\n\td 1"
         self.by_word = self._whole(probe) == [i for w in probe.split() for i in self._whole(w)]
 
@@ -45,7 +47,7 @@ class Encoder:
         """Ids of each text; none for null texts."""
         return self.encode_and_decode(texts, False)[0]
 
-    def encode_and_decode(self, texts: list[str | None], decoded: bool = True) -> tuple[list[np.ndarray], list[str] | None]:
+    def encode_and_decode(self, texts: list[str | None], decoded: bool = True) -> tuple[list[np.ndarray], pa.Array | list[str] | None]:
         """Ids of each text and, if ``decoded``, what they decode to."""
         if not self.by_word:  # white space is part of the tokens
             whole = (self._long(t) if len(t or "") > 2 * self.part else self._whole(t or "") for t in texts)
@@ -60,12 +62,16 @@ class Encoder:
         ids = np.split(ids, np.append(0, np.cumsum(lengths[which]))[stops][:-1])
         if not decoded or self.tokenizer.decoder is not None:
             return ids, self.decode(ids) if decoded else None
-        spelt, which = [text for _, text in known], which.tolist()
-        lines = (map(spelt.__getitem__, which[a:b]) for a, b in zip([0, *stops], stops))
-        return ids, [" ".join(line if lengths.all() else filter(None, line)) for line in lines]
-
-    def _learnt(self, words: list[bytes]) -> list[tuple[bytes, str]]:
-        """Ids and text of each word, remembered."""
+        sizes = np.array([len(text) for _, text in known], np.int64)
+        text = gather(np.frombuffer(b"".join([text for _, text in known]), np.uint8), sizes, which)
+        stops = np.append(0, np.cumsum(sizes[which]))[stops]
+        filled = np.diff(stops, prepend=0) > 0
+        text = np.delete(text, stops[filled] - 1)  # the space behind the last token of a text
+        offsets = np.append(0, stops - np.cumsum(filled)).astype(np.int32)
+        return ids, pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(text))
+
+    def _learnt(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Ids of each word and their text, a space behind each token; remembered."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w.decode() for w in words if w not in self.known]
@@ -73,7 +79,7 @@ class Encoder:
         found = {w: x.ids for w, x in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False))}
         for w in new:
             ids = found[w] if w in found else self._long(w)
-            self.known[w.encode()] = np.array(ids, np.int32).tobytes(), " ".join(map(self.tokens.__getitem__, ids))
+            self.known[w.encode()] = np.array(ids, np.int32).tobytes(), "".join([self.tokens[i] + " " for i in ids]).encode()
         return [self.known[w] for w in words]
 
     def _long(self, text: str) -> list[int]:
@@ -127,6 +133,12 @@ class Encoder:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
+@functools.lru_cache(maxsize=1)
+def _shared_encoder(source: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that it remembers words between them."""
+    return Encoder(source)
+
+
 def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", keep: list[str] | None = None, decode: bool = True) -> DataFrame:
     """Columns ``keep`` (default: all) of ``docs`` with ``token_ids`` and, if ``decode``, ``decoded``.
 
@@ -139,7 +151,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", keep: li
         source = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def start():
-        encoder = Encoder(source.value)
+        encoder = _shared_encoder(source.value)
 
         def encoded(texts: list[str | None]) -> list:
             ids, texts = encoder.encode_and_decode(texts, decode)
