@@ -24,7 +24,7 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what is left without the 400-byte strings that occur elsewhere too."""
     docs = _documents(spark, root, "text")
     found = suffix_dedup.repeated_strings(docs, length=400)
-    found = found.select("row_a", "row_b", "removed", "spans", F.sha2("kept", 256).alias("kept_hash"), "kept_text")
+    found = written(found.select("row_a", "row_b", "removed", "spans", F.sha2("kept", 256).alias("kept_hash"), "kept_text"), "repeats")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     whole = docs.select("doc_id", "text", *suffix_dedup.row_id(docs), F.octet_length(data).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("whole_hash"))
     return whole.join(found, ["row_a", "row_b"], "left").select(
