@@ -123,15 +123,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC archives, read them back and report each capture."""
-    path = warc.write_archives(read_table(spark, root, "pages"))
-    found = warc.captures(written(warc.read_records(spark, path, blocks=False), "warc"))
-    about = F.col("metadata.block")
+    found = warc.read_pages(spark, warc.write_archives(read_table(spark, root, "pages")))
     return found.select(
-        warc.field(about, "page").cast("long").alias("page_id"),
-        warc.field(about, "payload-bytes").cast("long").alias("payload_bytes"),
-        F.regexp_replace("capture.digest", "^sha1:", "").alias("payload_digest"),
-        F.col("capture.type").alias("record_type"),
-        warc.field(about, "refers-to-page").cast("long").alias("refers_to"),
+        F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxloom.llm.common import written
+from boxloom.llm.common import join_counted, written
 from boxloom.session import ship_package
 from boxloom.tables import fresh_output_dir
 
@@ -26,7 +26,7 @@ END = "\r\n\r\n"
 LEAST_REVISIT_BYTES = 1000
 BYTES_PER_FILE = 16 << 20
 
-RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, date string, digest string, content_type string, block binary, block_bytes long, block_digest string"
+RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, date string, digest string, content_type string, block binary, payload_bytes long, payload_digest string"
 
 
 def _record(kind: Column, number: Column, headers: dict[str, Column], block: Column) -> Column:
@@ -36,8 +36,8 @@ def _record(kind: Column, number: Column, headers: dict[str, Column], block: Col
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: "), number), *lines, length), F.lit(END), block)
 
 
-def _urn(capture: Column, role: str) -> Column:
-    return F.concat(F.lit("<urn:uuid:"), capture, F.lit(f":{role}>" if role else ">"))
+def _urn(name: str) -> Column:
+    return F.concat(F.lit("<urn:uuid:"), F.col(name), F.lit(">"))
 
 
 def write_archives(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: str = "html", date: str | None = None) -> str:
@@ -51,23 +51,24 @@ def write_archives(pages: DataFrame, *, key: str = "page_id", url: str = "url",
     spark = pages.sparkSession
     stamp = F.lit(date or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     body = F.coalesce(F.col(html), F.lit(""))
-    given = pages.select(F.col(key).cast("string").alias("page"), F.col(key).alias("key"), F.regexp_replace(url, r"[\r\n]", "").alias("url"), body.alias("html"), F.sha1(body).alias("digest"), F.octet_length(body).alias("bytes"), F.uuid().alias("capture"))
+    given = pages.select(F.col(key).cast("string").alias("page"), F.col(key).alias("key"), F.regexp_replace(url, r"[\r\n]", "").alias("url"), body.alias("html"), F.sha1(body).alias("digest"), F.octet_length(body).alias("bytes"), *[F.uuid().alias(c) for c in ("capture", "asked", "noted")])
     given = written(given, "warc")
 
     large = given.where(F.col("bytes") >= LEAST_REVISIT_BYTES)
     first = large.groupBy("digest").agg(F.max(F.struct("key", "capture")).alias("first"), F.count("*").alias("copies")).where(F.col("copies") > 1)
-    again = large.select("digest", "capture", "key").join(first, "digest").where(F.col("capture") != F.col("first.capture"))
-    again = written(again.select("capture", F.col("first.capture").alias("earlier"), F.col("first.key").cast("string").alias("earlier_page")), "warc")
+    again = join_counted(large.select("digest", "capture"), first, ["digest"], "copies", given.count()).where(F.col("capture") != F.col("first.capture"))
+    again = written(again.select("capture", F.col("first.capture").alias("earlier")), "warc")
 
     rows = given.join(again, "capture", "left")
     revisit = F.col("earlier").isNotNull()
-    response, common = _urn(F.col("capture"), ""), {"WARC-Target-URI": F.col("url"), "WARC-Date": stamp}
+    response, common = _urn("capture"), {"WARC-Target-URI": F.col("url"), "WARC-Date": stamp}
     path = F.coalesce(F.nullif(F.regexp_extract("url", r"^[a-zA-Z]+://[^/?#]*(/[^#]*)", 1), F.lit("")), F.lit("/"))
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
     ask = F.concat(F.lit("GET "), path, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(END))
-    about = F.concat_ws("\r\n", F.concat(F.lit("page: "), F.col("page")), F.concat(F.lit("payload-bytes: "), F.col("bytes").cast("string")), F.concat(F.lit("refers-to-page: "), F.col("earlier_page")))
+    answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(END))
+    about = F.concat(F.lit("page: "), F.coalesce("page", F.lit("")))
     records = F.array(
-        _record(F.lit("request"), _urn(F.col("capture"), "request"), common | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/http;msgtype=request")}, ask),
+        _record(F.lit("request"), _urn("asked"), common | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/http;msgtype=request")}, ask),
         _record(
             F.when(revisit, "revisit").otherwise("response"),
             response,
@@ -75,12 +76,12 @@ def write_archives(pages: DataFrame, *, key: str = "page_id", url: str = "url",
             | {
                 "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
                 "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                "WARC-Refers-To": F.when(revisit, _urn(F.col("earlier"), "")),
-                "Content-Type": F.lit("text/html;charset=utf-8"),
+                "WARC-Refers-To": F.when(revisit, _urn("earlier")),
+                "Content-Type": F.lit("application/http;msgtype=response"),
             },
-            F.when(revisit, "").otherwise(F.col("html")),
+            F.concat(answer, F.when(revisit, "").otherwise(F.col("html"))),
         ),
-        _record(F.lit("metadata"), _urn(F.col("capture"), "metadata"), common | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/warc-fields")}, about),
+        _record(F.lit("metadata"), _urn("noted"), common | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/warc-fields")}, about),
     )
     size = given.agg(F.sum("bytes")).first()[0] or 0
     out = fresh_output_dir(spark, "warc")
@@ -102,9 +103,20 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
         at = stop + len(END)
 
 
+def _payload(headers: dict[str, str], block: memoryview) -> memoryview:
+    """The block without the HTTP headers before it."""
+    if not headers.get("content-type", "").startswith("application/http"):
+        return block
+    # Headers are short: look for their end in the first part of the block before searching all of it.
+    end = next((at for part in (block[:4096], block) if (at := bytes(part).find(END.encode())) >= 0), None)
+    return block if end is None else block[end + len(END) :]
+
+
 def read_records(spark: SparkSession, path: str, *, blocks: bool = True) -> DataFrame:
     """One row per record of the archives below ``path``; without ``blocks`` only metadata keep theirs.
 
+    ``payload_bytes`` and ``payload_digest`` (SHA-1) are those of the block as it
+    was read, without HTTP headers; ``digest`` is what the record claims.
     Files are read whole, so archives should be of moderate size, as written here.
     """
     ship_package(spark)
@@ -118,7 +130,8 @@ def read_records(spark: SparkSession, path: str, *, blocks: bool = True) -> Data
                 rows = []
                 for headers, block in parse_records(content):
                     keep = blocks or headers.get("warc-type") == "metadata"
-                    rows.append((*(headers.get(n) for n in names), bytes(block) if keep else None, len(block), hashlib.sha1(block).hexdigest()))
+                    payload = _payload(headers, block)
+                    rows.append((*(headers.get(n) for n in names), bytes(block) if keep else None, len(payload), hashlib.sha1(payload).hexdigest()))
                 yield pd.DataFrame(rows, columns=columns)
 
     return files.select("content").mapInPandas(parse, RECORD)
@@ -140,3 +153,24 @@ def captures(records: DataFrame) -> DataFrame:
 def field(block: Column, name: str) -> Column:
     """Value of a ``name: value`` line in the block of a metadata record; null if it has none."""
     return F.nullif(F.regexp_extract(block.cast("string"), rf"(?m)^{name}: (.*?)\r?$", 1), F.lit(""))
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``page``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` of each capture below ``path``.
+
+    All is taken from the records as they were read: length and digest are
+    those of the stored payload, and a revisit has those of the response that
+    its ``WARC-Refers-To`` names, nulls if that one is missing.  ``refers_to``
+    is the page of that response.
+    """
+    found = captures(written(read_records(spark, path, blocks=False), "warc"))
+    facts = [F.col(f"capture.{c}").alias(c) for c in ("record_id", "type", "refers_to", "payload_bytes", "payload_digest")]
+    found = written(found.select(field(F.col("metadata.block"), "page").alias("page"), *facts), "warc")
+
+    revisits = found.where("type = 'revisit'").select("page", "type", F.coalesce("refers_to", F.lit("")).alias("earlier"))
+    named = revisits.groupBy("earlier").agg(F.count("*").alias("times"))
+    stored = found.select(F.col("record_id").alias("earlier"), "payload_bytes", "payload_digest", F.col("page").alias("refers_to"))
+    resolved = join_counted(revisits, named.join(stored, "earlier", "left"), ["earlier"], "times", found.count())
+    columns = ["page", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"]
+    responses = found.where("type = 'response'").withColumn("refers_to", F.lit(None).cast("string"))
+    return responses.select(columns).unionByName(resolved.select(columns))

@@ -1,8 +1,12 @@
 """Search, host rules, archives, sharding and mixing on small made-up tables."""
 
 import collections
+import glob
 import gzip
+import hashlib
 import math
+import tempfile
+import uuid
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,11 +64,29 @@ def test_archives_come_back_as_written(spark):
     long = "<p>ü\r\n\r\nWARC/1.1\r\n</p>" + noise(1, 300)
     rows = [(1, "http://a.example/x?y#z", long), (2, None, long), (3, "http://b.example", long), (4, "u\r\nv", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "")]
     path = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    found = {int(r.page): r for r in warc.captures(warc.read_records(spark, path)).withColumn("page", warc.field(F.col("metadata.block"), "page")).withColumn("earlier", warc.field(F.col("metadata.block"), "refers-to-page")).collect()}
-    assert {k: (r.capture.type, r.earlier) for k, r in found.items()} == {i: ("revisit", "3") if i < 3 else ("response", None) for i in range(1, 8)}
-    assert all(bytes(found[i].capture.block) == (html or "").encode() for i, _, html in rows[2:])
+    found = {int(r.page): r for r in warc.captures(warc.read_records(spark, path)).withColumn("page", warc.field(F.col("metadata.block"), "page")).collect()}
+    assert {k: r.capture.type for k, r in found.items()} == {i: "revisit" if i < 3 else "response" for i in range(1, 8)}
+    assert all(bytes(found[i].capture.block).split(b"\r\n\r\n", 1)[1] == (html or "").encode() for i, _, html in rows[2:])
     assert bytes(found[1].request.block) == b"GET /x?y HTTP/1.1\r\nHost: a.example\r\n\r\n"
     assert found[1].capture.refers_to == found[3].capture.record_id and found[1].capture.digest == found[3].capture.digest
+    ids = [uuid.UUID(r[kind].record_id.strip("<>")) for r in found.values() for kind in ("capture", "request", "metadata")]
+    assert len(set(ids)) == 21
+
+    sha1 = lambda text: hashlib.sha1((text or "").encode()).hexdigest()
+    pages = {int(r.page): tuple(r)[1:] for r in warc.read_pages(spark, path).collect()}
+    assert pages == {i: (len((html or "").encode()), sha1(html), "revisit" if i < 3 else "response", "3" if i < 3 else None) for i, _, html in rows}
+
+
+def test_a_damaged_payload_is_reported_as_it_is(spark):
+    """One letter of a stored payload is changed on purpose; the page and its revisit must show it."""
+    text = noise(1, 300)
+    path = warc.write_archives(spark.createDataFrame([(1, "u", text), (2, "u", text)], "page_id long, url string, html string"))
+    damaged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, name in enumerate(glob.glob(path.removeprefix("file:") + "/*.gz")):
+        with gzip.open(name) as old, gzip.open(f"{damaged}/{i}.gz", "wb") as new:
+            new.write(old.read().replace(text.encode(), b"#" + text.encode()[1:]))
+    expected = hashlib.sha1(b"#" + text.encode()[1:]).hexdigest()
+    assert {r.page: r.payload_digest for r in warc.read_pages(spark, damaged).collect()} == {"1": expected, "2": expected}
 
 
 def test_records_of_plain_and_gzipped_archives():
