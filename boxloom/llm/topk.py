@@ -21,6 +21,7 @@ from boxloom.session import ship_package
 BINS = 256
 QUERIES_PER_BLOCK = 256
 VECTORS_PER_BLOCK = 2048
+BLOCKS_PER_LANE = 4
 FETCHED = 4
 LONG = np.iinfo(np.int64)
 
@@ -78,12 +79,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec_id",
     numbers = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & fine)
     given = usable.select(F.col(key).cast("long").alias("id"), numbers.alias("vector"), is_query.alias("asks"))
-    found = written(_blocks(given.select("id", "vector"), VECTORS_PER_BLOCK).withColumn("lane", F.floor(F.rand(1) * 64)), "topk")
+    found = written(_blocks(given.select("id", "vector"), VECTORS_PER_BLOCK), "topk")
+    n_lanes = -(-found.count() // BLOCKS_PER_LANE) or 1
+    found = found.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(n_lanes).cast("long")))
     asked = given.where("asks").dropDuplicates(["id"]).select("id", "vector")
     n_queries = asked.count()
     packed = _blocks(asked.repartition(max(1, -(-n_queries // QUERIES_PER_BLOCK))), QUERIES_PER_BLOCK)
     queries = written(packed.select(F.monotonically_increasing_id().alias("block"), F.col("ids").alias("q_ids"), F.col("numbers").alias("q_numbers"), F.col("width").alias("q_width")), "topk")
-    lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(63).cast("long"))).alias("lane")
+    lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lanes - 1).cast("long"))).alias("lane")
 
     def met(state: DataFrame) -> DataFrame:
         """Every query block beside every vector block, spread over lanes."""
