@@ -8,7 +8,9 @@ files runs Python on executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxloom.functions.boxes import yolo_box, yolo_line
@@ -16,7 +18,8 @@ from boxloom.functions.names import dataset_root, image_member_path, label_membe
 from boxloom.operators.ordering import global_rank
 from boxloom.operators.reports import task_label_set
 from boxloom.operators.selection import by_ids, export_readiness
-from boxloom.tables import Tables
+from boxloom.sources.workbooks import MAX_DATA_ROWS, MAX_PLAIN_SHEET
+from boxloom.tables import Tables, ensure_checkpoint_dir
 
 FLAT_COLUMNS = [
     "task_id",
@@ -105,12 +108,17 @@ def yolo_boxes(images: DataFrame, annotations: DataFrame) -> DataFrame:
     return joined.select("annotation_id", "image_id", *[v.alias(k) for k, v in yb.items()])
 
 
-def yolo_lines(images: DataFrame, annotations: DataFrame, labels: DataFrame) -> DataFrame:
-    """(annotation_id, image_id, task_id, line) for annotations with a class and a full box."""
-    classes = yolo_class_index(images, annotations, labels).select("task_id", "label_id", "class_idx")
+def yolo_lines(images: DataFrame, annotations: DataFrame, labels: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """(annotation_id, image_id, task_id, line) for annotations with a class and a full box.
+
+    Classes are numbered per task, or are those of ``common`` (label_id, class_idx) in all tasks.
+    """
+    classes = yolo_class_index(images, annotations, labels) if common is None else common
+    keys = [c for c in ("task_id", "label_id") if c in classes.columns]
+    classes = classes.select(*keys, "class_idx")
     joined = annotations.select(F.col("id").alias("annotation_id"), "image_id", "label_id", "bounding_box").join(
         images.select(F.col("id").alias("image_id"), "task_id", "width", "height"), "image_id"
-    ).join(classes, ["task_id", "label_id"])
+    ).join(classes, keys)
     yb = yolo_box(F.col("bounding_box"), F.col("width"), F.col("height"))
     complete = yb["x_center"].isNotNull() & yb["y_center"].isNotNull() & yb["width_norm"].isNotNull() & yb[
         "height_norm"
@@ -120,20 +128,20 @@ def yolo_lines(images: DataFrame, annotations: DataFrame, labels: DataFrame) ->
     )
 
 
+def yolo_label_texts(images: DataFrame, annotations: DataFrame, labels: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """(image_id, content): the label text of every image with lines, whether or not it has data."""
+    lines = yolo_lines(images, annotations, labels, common)
+    in_order = F.array_sort(F.collect_list(F.struct("annotation_id", "line")))
+    return lines.groupBy("image_id").agg(F.array_join(F.transform(in_order, lambda e: e["line"]), "\n").alias("content"))
+
+
 def yolo_label_files(images: DataFrame, annotations: DataFrame, labels: DataFrame) -> DataFrame:
     """(task_id, image_id, path, content): one label text file per image with lines."""
-    lines = yolo_lines(images, annotations, labels)
-    per_image = lines.groupBy("image_id").agg(
-        F.array_sort(F.collect_list(F.struct("annotation_id", "line"))).alias("_lines")
-    )
     with_data = images.where(F.col("data").isNotNull()).select(
         F.col("id").alias("image_id"), "task_id", "original_filename"
     )
-    return per_image.join(with_data, "image_id").select(
-        "task_id",
-        "image_id",
-        label_member_path(F.col("original_filename")).alias("path"),
-        F.array_join(F.transform("_lines", lambda e: e["line"]), "\n").alias("content"),
+    return yolo_label_texts(images, annotations, labels).join(with_data, "image_id").select(
+        "task_id", "image_id", label_member_path(F.col("original_filename")).alias("path"), "content"
     )
 
 
@@ -145,6 +153,15 @@ def _yaml_quoted(text):
     return quoted
 
 
+def _manifest_text(root: Column, names: Column) -> Column:
+    """Manifest of a dataset at ``root``; ``names`` holds (class_idx, name) in class order."""
+    entries = F.transform(names, lambda e: F.concat(F.lit("  "), e["class_idx"].cast("string"), F.lit(": "), _yaml_quoted(e["name"])))
+    block = F.when(F.size(entries) == 0, F.lit("names: {}\n")).otherwise(
+        F.concat(F.lit("names:\n"), F.array_join(entries, "\n"), F.lit("\n"))
+    )
+    return F.concat(F.lit("path: "), _yaml_quoted(root), F.lit("\ntrain: images\nval: images\n"), block)
+
+
 def yolo_manifests(tables: Tables) -> DataFrame:
     """(task_id, content) YAML manifests for exportable tasks.
 
@@ -162,20 +179,8 @@ def yolo_manifests(tables: Tables) -> DataFrame:
     base = ready.join(tables.tasks.select(F.col("id").alias("task_id"), "name"), "task_id").join(
         names, "task_id", "left"
     )
-    entries = F.transform(
-        F.coalesce(F.col("_names"), F.array().cast("array<struct<class_idx:int,name:string>>")),
-        lambda e: F.concat(F.lit("  "), e["class_idx"].cast("string"), F.lit(": "), _yaml_quoted(e["name"])),
-    )
-    names_block = F.when(F.size(entries) == 0, F.lit("names: {}\n")).otherwise(
-        F.concat(F.lit("names:\n"), F.array_join(entries, "\n"), F.lit("\n"))
-    )
-    content = F.concat(
-        F.lit("path: "),
-        _yaml_quoted(dataset_root(F.col("name"))),
-        F.lit("\ntrain: images\nval: images\n"),
-        names_block,
-    )
-    return base.select("task_id", content.alias("content"))
+    known = F.coalesce(F.col("_names"), F.array().cast("array<struct<class_idx:int,name:string>>"))
+    return base.select("task_id", _manifest_text(dataset_root(F.col("name")), known).alias("content"))
 
 
 def export_member_paths(images: DataFrame) -> DataFrame:
@@ -198,6 +203,29 @@ def file_stem_extension(images: DataFrame) -> DataFrame:
     return images.select("id", st.alias("stem"), ext.alias("extension"))
 
 
+def _picture_members(images: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Archive members of pictures and their label files, from a single scan of the pixels.
+
+    ``wanted`` has id, archive_path, image_path, label_path and text (null: no
+    label file).  A picture without data has one member with null content, which
+    the archive writer skips and lists.
+    """
+    def member(path: str, content: Column, place: int, kind: str) -> Column:
+        order = F.struct(F.col("id").alias("a"), F.lit(place).alias("b"))
+        return F.struct(F.col(path).alias("member_name"), content.alias("content"), order.alias("order"), F.lit(kind).alias("kind"))
+
+    picture = member("image_path", F.col("data"), 0, "image")
+    both = F.array(picture, member("label_path", F.encode("text", "UTF-8"), 1, "label"))
+    members = F.when(F.col("data").isNotNull() & F.col("text").isNotNull(), both).otherwise(F.array(picture))
+    return images.select("id", "data").join(wanted, "id").select("archive_path", F.explode(members).alias("m")).select("archive_path", "m.*")
+
+
+def _annotated_images(tables: Tables, ready: DataFrame) -> DataFrame:
+    """(id, task_id, original_filename) of the images of ``ready`` tasks with an annotation of any label."""
+    annotated = tables.annotations.select(F.col("image_id").alias("id")).distinct()
+    return tables.images.select("id", "task_id", "original_filename").join(annotated, "id", "left_semi").join(ready, "task_id", "left_semi")
+
+
 def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(files, summary, rejects) of the YOLO export of every exportable task.
 
@@ -217,47 +245,81 @@ def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
         F.struct(F.lit(-1).cast("bigint").alias("a"), F.lit(0).alias("b")).alias("order"),
         F.lit("manifest").alias("kind"),
     )
-    annotated = tables.annotations.select(F.col("image_id").alias("id")).distinct()
-    images = (
-        tables.images.select("id", "task_id", "original_filename", "data")
-        .join(annotated, "id", "left_semi")
-        .join(ready, "task_id", "left_semi")
+    texts = yolo_label_texts(tables.images, tables.annotations, tables.labels)
+    wanted = _annotated_images(tables, ready).join(texts.select(F.col("image_id").alias("id"), F.col("content").alias("text")), "id", "left")
+    members = _picture_members(
+        tables.images,
+        wanted.select(
+            "id",
+            archive.alias("archive_path"),
+            image_member_path(F.col("original_filename")).alias("image_path"),
+            label_member_path(F.col("original_filename")).alias("label_path"),
+            "text",
+        ),
     )
-    # Images without data stay in the member list with null content: the archive
-    # writer skips and lists them, so one pass over the pixels serves both.
-    all_members = images.select(
-        "task_id",
-        archive.alias("archive_path"),
-        image_member_path(F.col("original_filename")).alias("member_name"),
-        F.col("data").alias("content"),
-        F.struct(F.col("id").alias("a"), F.lit(0).alias("b")).alias("order"),
-        F.lit("image").alias("kind"),
+    stored = members.where(F.col("content").isNotNull()).groupBy("archive_path").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("image", "label")]
     )
-    image_members = all_members.where(F.col("content").isNotNull())
-    labels = yolo_label_files(tables.images, tables.annotations, tables.labels).join(ready, "task_id", "left_semi")
-    label_members = labels.select(
+    counts = ready.withColumn("archive_path", archive).join(stored, "archive_path", "left").select(
         "task_id",
-        archive.alias("archive_path"),
-        F.col("path").alias("member_name"),
-        F.encode("content", "UTF-8").alias("content"),
-        F.struct(F.col("image_id").alias("a"), F.lit(1).alias("b")).alias("order"),
-        F.lit("label").alias("kind"),
+        F.col("archive_path").alias("archive_name"),
+        F.coalesce("images", F.lit(0)).cast("bigint").alias("image_count"),
+        F.coalesce("labels", F.lit(0)).cast("bigint").alias("label_file_count"),
     )
-    files = manifests.unionByName(all_members.drop("task_id")).unionByName(label_members.drop("task_id"))
-    counts = (
-        ready.join(image_members.groupBy("task_id").agg(F.count(F.lit(1)).alias("image_count")), "task_id", "left")
-        .join(label_members.groupBy("task_id").agg(F.count(F.lit(1)).alias("label_file_count")), "task_id", "left")
-        .select(
-            "task_id",
-            archive.alias("archive_name"),
-            F.coalesce("image_count", F.lit(0)).cast("bigint").alias("image_count"),
-            F.coalesce("label_file_count", F.lit(0)).cast("bigint").alias("label_file_count"),
-        )
+    rejects = members.where(F.col("content").isNull()).select(
+        _task_of("archive_path").alias("task_id"), F.col("order.a").alias("image_id"), F.lit("no_image_data").alias("reason")
     )
-    rejects = images.where(F.col("data").isNull()).select(
-        "task_id", F.col("id").alias("image_id"), F.lit("no_image_data").alias("reason")
+    return manifests.unionByName(members), counts, rejects
+
+
+def _task_of(archive_path: str) -> Column:
+    return F.regexp_extract(archive_path, r"^task_(-?\d+)_yolo\.zip$", 1).cast("bigint")
+
+
+@dataclass
+class JointDataset:
+    files: DataFrame  # archive members: every picture, its label file, and the manifest
+    images: DataFrame  # image_id, image_path, label_path, content; those without data included
+
+
+def joint_yolo_dataset(tables: Tables, images_per_archive: int = 2_000) -> JointDataset:
+    """The images of all exportable tasks as one YOLO training set with common class numbers.
+
+    Files are named by image id.  They are dealt to archives by a hash of it, so
+    the largest task burdens no single archive; unpacked into one folder, the
+    archives make up the set.
+    """
+    ensure_checkpoint_dir(tables.images.sparkSession)
+    ready = export_readiness(tables.tasks, tables.images, tables.annotations).where(
+        F.col("export_blocker").isNull()
+    ).select("task_id")
+    chosen = _annotated_images(tables, ready).checkpoint()
+    used = tables.annotations.join(chosen.select(F.col("id").alias("image_id")), "image_id", "left_semi").select(F.col("label_id").alias("id"))
+    classes = global_rank(tables.labels.join(used, "id", "left_semi"), [F.col("id").asc()]).select(
+        F.col("id").alias("label_id"), "name", (F.col("rank") - 1).cast("int").alias("class_idx")
     )
-    return files, counts, rejects
+    texts = yolo_label_texts(tables.images, tables.annotations, tables.labels, classes)
+    archives = -(-chosen.count() // images_per_archive) or 1
+    number = F.pmod(F.xxhash64("id"), F.lit(archives)).cast("string")
+    wanted = chosen.join(texts.select(F.col("image_id").alias("id"), F.col("content").alias("text")), "id", "left").select(
+        "id",
+        F.concat(F.lit("part_"), number, F.lit(".zip")).alias("archive_path"),
+        F.format_string("images/%d.png", "id").alias("image_path"),
+        F.format_string("labels/%d.txt", "id").alias("label_path"),
+        "text",
+    ).checkpoint()
+    names = F.array_sort(F.collect_list(F.struct("class_idx", "name")))
+    manifest = classes.agg(names.alias("names")).select(
+        F.lit("part_0.zip").alias("archive_path"),
+        F.lit("dataset.yaml").alias("member_name"),
+        F.encode(_manifest_text(F.lit("."), F.col("names")), "UTF-8").alias("content"),
+        F.struct(F.lit(-1).cast("bigint").alias("a"), F.lit(0).alias("b")).alias("order"),
+        F.lit("manifest").alias("kind"),
+    )
+    images = wanted.select(
+        F.col("id").alias("image_id"), "image_path", F.when(F.col("text").isNotNull(), F.col("label_path")).alias("label_path"), F.col("text").alias("content")
+    )
+    return JointDataset(files=manifest.unionByName(_picture_members(tables.images, wanted)), images=images)
 
 
 def yolo_export_report(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -266,7 +328,7 @@ def yolo_export_report(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``summary``: task_id, archive_name, image_count, label_file_count.
     ``rejects``: task_id, image_id, reason for images without data.
     """
-    task_id = F.regexp_extract("archive_path", r"^task_(-?\d+)_yolo\.zip$", 1).cast("bigint")
+    task_id = _task_of("archive_path")
     summary = manifest.select(
         task_id.alias("task_id"),
         F.col("archive_path").alias("archive_name"),
@@ -279,51 +341,23 @@ def yolo_export_report(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return summary, rejects
 
 
-def _workbook_group(pdf):
-    import pandas as pd
-
-    from boxloom.sources.workbooks import workbook_bytes
-
-    pdf = pdf.sort_values("annotation_id")
-    task_id = int(pdf["task_id"].iloc[0])
-    data = pdf[pdf["annotation_id"].notna()]
-    rows = (
-        [None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in rec]
-        for rec in data[FLAT_COLUMNS].itertuples(index=False, name=None)
-    )
-    content = workbook_bytes("Annotations", FLAT_COLUMNS, rows)
-    return pd.DataFrame(
-        {
-            "task_id": [task_id],
-            "path": [f"task_{task_id}_annotations.xlsx"],
-            "row_count": [len(data)],
-            "content": [content],
-        }
-    )
-
-
-def task_workbooks(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """(workbooks, rejects): one XLSX per exportable task with its flat rows.
+def workbook_rows(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) for the workbooks of exportable tasks: flat rows with the ``path`` of their workbook.
 
-    Tasks beyond the sheet row limit are counted first and rejected, so no
-    group larger than one sheet is ever gathered into a task.
+    Tasks beyond the sheet row limit are rejected.  An exportable task whose
+    labels are all unknown has one row of nulls, so that it still gets a workbook.
     """
-    from boxloom.session import ship_package
-    from boxloom.sources.workbooks import MAX_DATA_ROWS
-
-    ship_package(tables.tasks.sparkSession)
     ready = export_readiness(tables.tasks, tables.images, tables.annotations).where(
         F.col("export_blocker").isNull()
     ).select("task_id")
     rows, _ = flat_annotations(tables, with_rank=False)
-    sizes = rows.groupBy("task_id").agg(F.count(F.lit(1)).alias("_n"))
-    sized = ready.join(sizes, "task_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    fits = sized.where(F.col("_n") <= MAX_DATA_ROWS).select("task_id")
-    too_big = sized.where(F.col("_n") > MAX_DATA_ROWS).select("task_id", F.lit("sheet_row_limit").alias("reason"))
-    # An exportable task whose labels are all unknown still gets a workbook: a null row keeps its group.
-    placeholders = fits.select("task_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in FLAT_COLUMNS[1:]])
-    grouped = rows.join(fits, "task_id", "left_semi").unionByName(placeholders)
-    books = grouped.groupBy("task_id").applyInPandas(
-        _workbook_group, "task_id bigint, path string, row_count bigint, content binary"
+    letters = F.octet_length("task_name") + F.octet_length("image_filename") + F.octet_length("label_name")
+    # A row takes up to 800 bytes of XML, and a character may need an escape of seven.
+    sheet_bytes = F.count(F.lit(1)) * 800 + 7 * F.coalesce(F.sum(letters), F.lit(0))
+    sizes = rows.groupBy("task_id").agg(F.count(F.lit(1)).alias("_n"), (sheet_bytes > MAX_PLAIN_SHEET).alias("large"))
+    sized = ready.join(sizes, "task_id", "left").fillna(0, ["_n"]).fillna(False, ["large"])
+    fits = sized.where(F.col("_n") <= MAX_DATA_ROWS).select(
+        "task_id", "large", F.concat(F.lit("task_"), F.col("task_id").cast("string"), F.lit("_annotations.xlsx")).alias("path")
     )
-    return books, too_big
+    too_big = sized.where(F.col("_n") > MAX_DATA_ROWS).select("task_id", F.lit("sheet_row_limit").alias("reason"))
+    return rows.join(fits, "task_id").unionByName(fits, allowMissingColumns=True), too_big

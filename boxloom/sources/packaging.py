@@ -59,16 +59,35 @@ def filesystem_for(path: str):
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
-class _ArchiveWriter:
-    def __init__(self, filesystem, folder: str, name: str, location: str):
-        self.location = location
-        self.fs = filesystem
-        self.final = f"{folder}/{name}"
-        parent, leaf = posixpath.split(self.final)
+class NewFile:
+    """A file written under a temporary name and renamed when complete, so a retried task never leaves half of it."""
+
+    def __init__(self, filesystem, final: str):
+        self.fs, self.final = filesystem, final
+        parent, leaf = posixpath.split(final)
         filesystem.create_dir(parent, recursive=True)
         self.temp = f"{parent}/.{leaf}.{uuid.uuid4().hex}.tmp"
         self.stream = filesystem.open_output_stream(self.temp)
-        self.zip = zipfile.ZipFile(self.stream, mode="w", compression=zipfile.ZIP_DEFLATED)
+
+    def publish(self) -> int:
+        """Give the file its name; returns its size."""
+        self.stream.close()
+        size = self.fs.get_file_info(self.temp).size
+        try:
+            self.fs.move(self.temp, self.final)
+        except OSError:
+            # Another attempt of this task already published the file; drop our own copy.
+            if self.fs.get_file_info(self.final).type != pafs.FileType.File:
+                raise
+            self.fs.delete_file(self.temp)
+        return int(size or 0)
+
+
+class _ArchiveWriter:
+    def __init__(self, filesystem, folder: str, name: str, location: str):
+        self.location = location
+        self.file = NewFile(filesystem, f"{folder}/{name}")
+        self.zip = zipfile.ZipFile(self.file.stream, mode="w", compression=zipfile.ZIP_DEFLATED)
         self.name = name
         self.count = 0
         self.kinds: dict[str, int] = {}
@@ -89,16 +108,7 @@ class _ArchiveWriter:
 
     def close(self) -> tuple:
         self.zip.close()
-        self.stream.close()
-        size = self.fs.get_file_info(self.temp).size
-        try:
-            self.fs.move(self.temp, self.final)
-        except OSError:
-            # Another attempt of this task already published the archive; drop our own copy.
-            if self.fs.get_file_info(self.final).type != pafs.FileType.File:
-                raise
-            self.fs.delete_file(self.temp)
-        return self.name, self.count, int(size or 0), self.location, list(self.kinds.items()), self.skipped
+        return self.name, self.count, self.file.publish(), self.location, list(self.kinds.items()), self.skipped
 
 
 def _writer(folder: str):

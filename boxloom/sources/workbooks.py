@@ -1,4 +1,4 @@
-"""Minimal single-sheet XLSX workbooks, built inside Spark tasks.
+"""Minimal single-sheet XLSX workbooks, streamed to storage by Spark tasks.
 
 A workbook is a ZIP of a few XML parts.  Text cells are inline strings,
 numbers are numeric cells and nulls are left empty; characters XML cannot
@@ -7,14 +7,21 @@ carry are written as ``_xHHHH_`` escapes, as spreadsheet programs read them.
 
 from __future__ import annotations
 
-import io
 import math
 import re
 import zipfile
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from boxloom.session import ship_package
+from boxloom.sources.packaging import NewFile, filesystem_for
+
 # One header row plus this many data rows fill a sheet.
 MAX_DATA_ROWS = 1_048_575
+# Larger sheets need the ZIP64 format, which not every spreadsheet program reads.
+MAX_PLAIN_SHEET = 2**31 - 1
 
 _CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -72,26 +79,73 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def workbook_bytes(sheet: str, header: list[str], rows) -> bytes:
-    """XLSX bytes with one sheet: a header row, then ``rows`` (sequences of cell values)."""
-    letters = [_column(i) for i in range(len(header))]
-    parts = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-             '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>']
-    parts.append('<row r="1">' + "".join(_cell(f"{c}1", h) for c, h in zip(letters, header)) + "</row>")
-    for n, row in enumerate(rows, start=2):
-        parts.append(f'<row r="{n}">' + "".join(_cell(f"{c}{n}", v) for c, v in zip(letters, row)) + "</row>")
-    parts.append("</sheetData></worksheet>")
-    workbook = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-        '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-        f'<sheets><sheet name="{_text(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    )
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression=zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        archive.writestr("_rels/.rels", _ROOT_RELS)
-        archive.writestr("xl/workbook.xml", workbook)
-        archive.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        archive.writestr("xl/worksheets/sheet1.xml", "".join(parts))
-    return buffer.getvalue()
+class _Workbook:
+    """One workbook whose sheet is written row by row."""
+
+    def __init__(self, filesystem, final: str, sheet: str, header: list[str], large: bool):
+        self.file = NewFile(filesystem, final)
+        self.zip = zipfile.ZipFile(self.file.stream, "w", compression=zipfile.ZIP_DEFLATED)
+        workbook = (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+            '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            f'<sheets><sheet name="{_text(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+        )
+        self.zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        self.zip.writestr("_rels/.rels", _ROOT_RELS)
+        self.zip.writestr("xl/workbook.xml", workbook)
+        self.zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self.part = self.zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=large)
+        self.part.write(
+            b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+            b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        )
+        self.letters = [_column(i) for i in range(len(header))]
+        self.rows = 0
+        self.add(header)
+
+    def add(self, values) -> None:
+        self.rows += 1
+        n = self.rows
+        self.part.write((f'<row r="{n}">' + "".join(_cell(f"{c}{n}", v) for c, v in zip(self.letters, values)) + "</row>").encode())
+
+    def close(self) -> int:
+        """Publish the workbook; returns its number of data rows."""
+        self.part.write(b"</sheetData></worksheet>")
+        self.part.close()
+        self.zip.close()
+        self.file.publish()
+        return self.rows - 1
+
+
+def write_workbooks(rows: DataFrame, folder: str, sheet: str, header: list[str], order: str) -> DataFrame:
+    """Write each ``path`` group of ``rows`` as one workbook below ``folder``, its columns ``header`` sorted by ``order``.
+
+    A row whose ``order`` is null only makes sure its workbook exists.  ``large``
+    marks workbooks whose sheet may exceed 2 GiB.  A task holds one batch of rows
+    at a time.  Returns (path, row_count); it is computed by this call.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+
+    def write(batches):
+        filesystem, base = filesystem_for(folder)
+        path, book, done = None, None, []
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in header]
+            keys = zip(batch.column("path").to_pylist(), batch.column("large").to_pylist(), batch.column("position").to_pylist())
+            for (name, large, position), values in zip(keys, zip(*columns)):
+                if name != path:
+                    if book:
+                        done.append({"path": path, "row_count": book.close()})
+                    path, book = name, _Workbook(filesystem, f"{base}/{name}", sheet, header, large)
+                if position is not None:
+                    book.add(values)
+        if book:
+            done.append({"path": path, "row_count": book.close()})
+        yield pa.RecordBatch.from_pylist(done, pa.schema([("path", pa.string()), ("row_count", pa.int64())]))
+
+    arranged = rows.select("path", "large", rows[order].alias("position"), *header).repartition("path").sortWithinPartitions("path", "position")
+    report = folder.rstrip("/") + "/_manifest"
+    arranged.mapInArrow(write, "path string, row_count bigint").write.parquet(report)
+    return spark.read.parquet(report)

@@ -14,6 +14,7 @@ from boxloom import schemas
 from boxloom.operators import exports
 from boxloom.plans import exports as jobs
 from boxloom.sources.packaging import write_zip_archives
+from boxloom.sources.workbooks import write_workbooks
 from boxloom.tables import Tables, load_tables
 from tests.conftest import data_dir
 
@@ -124,15 +125,17 @@ def _sheet_rows(content):
     return names, rows
 
 
-def test_workbooks_read_back(small):
-    books, rejects = exports.task_workbooks(small)
-    got = {r.task_id: r for r in books.collect()}
-    assert set(got) == {1, 2}
-    names, rows = _sheet_rows(got[1].content)
+def test_workbooks_read_back(small, scratch_dir):
+    rows, rejects = exports.workbook_rows(small)
+    folder = os.path.join(scratch_dir, "workbooks")
+    books = write_workbooks(rows, folder, "Annotations", exports.FLAT_COLUMNS, order="annotation_id")
+    counts = {r.path: r.row_count for r in books.collect()}
+    got = {n: open(os.path.join(folder, f"task_{n}_annotations.xlsx"), "rb").read() for n in (1, 2)}
+    names, rows = _sheet_rows(got[1])
     assert names == ["Annotations"]
     assert rows[0] == exports.FLAT_COLUMNS
     assert [r[6] for r in rows[1:]] == [100.0, 101.0, 103.0, 105.0, 106.0]
-    assert got[1].row_count == 5 and got[1].path == "task_1_annotations.xlsx"
+    assert counts == {"task_1_annotations.xlsx": 5, "task_2_annotations.xlsx": 1}
     assert rows[1][8] == 10.75 and rows[1][1] == "lane.zip.backup.zip"
     assert rejects.count() == 0
 
@@ -194,3 +197,33 @@ def test_chosen_tasks_give_the_files_of_the_full_export(spark, scratch_dir):
     assert got == {name: members for name, members in every.items() if int(name.split("_")[1]) in numbers}
     outcomes = {r.task_id: r.outcome for r in spark.read.parquet(os.path.join(out, "report")).collect()}
     assert outcomes == {-1: "unknown_task"} | dict.fromkeys(numbers, "ok")
+
+
+def test_a_task_without_known_labels_gets_an_empty_workbook(small, scratch_dir):
+    rows, _ = exports.workbook_rows(small.replace(labels=small.labels.where("id = 8")))
+    folder = os.path.join(scratch_dir, "no_labels")
+    books = write_workbooks(rows, folder, "Annotations", exports.FLAT_COLUMNS, order="annotation_id")
+    assert {r.path: r.row_count for r in books.collect()} == {"task_1_annotations.xlsx": 0, "task_2_annotations.xlsx": 1}
+    _, cells = _sheet_rows(open(os.path.join(folder, "task_1_annotations.xlsx"), "rb").read())
+    assert cells == [exports.FLAT_COLUMNS]
+
+
+def test_the_yolo_export_scans_pixels_once(small, spark):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    plan = exports.yolo_dataset_files(tables)[0]._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.split("\n") if "FileScan parquet" in line and "data#" in line]) == 1
+
+
+def test_a_joint_dataset_holds_every_listed_file(spark, small, scratch_dir):
+    dataset = exports.joint_yolo_dataset(small, images_per_archive=1)
+    folder = os.path.join(scratch_dir, "joint")
+    write_zip_archives(dataset.files, folder)
+    members = [m for found in _members(folder).values() for m in found]
+    found = dict(members)
+    assert len(found) == len(members)
+    assert yaml.safe_load(found.pop("dataset.yaml"))["names"] == {0: "yes", 1: "NA", 2: " lead, \"q\"", 3: "null", 4: "σήμα\u0001"}
+    assert {n for n in found if n.startswith("images/")} == {"images/10.png", "images/11.png", "images/20.png"}
+    assert found["images/10.png"] == b"\x89PNG-not-really"
+    texts = {r.label_path: r.content for r in dataset.images.where("content is not null and image_id != 12").collect()}
+    assert {n: c.decode() for n, c in found.items() if n.startswith("labels/")} == texts
+    assert texts["labels/10.txt"].split("\n")[0].startswith("3 ")
