@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxloom.operators import ingest
-from boxloom.operators.changes import next_id_base
+from boxloom.operators.changes import assign_ids, next_id_base
 from boxloom.operators.ordering import global_rank
 from boxloom.session import ship_package
 from boxloom.sources.pictures import decode_pictures
@@ -122,3 +122,26 @@ def merge_imported_images(imported: DataFrame, images: DataFrame) -> ImportedIma
     reason = F.when(F.col("outcome") == ingest.CANDIDATE, F.lit(ingest.UNDECODABLE)).otherwise(F.col("outcome"))
     rejects = decoded.where(~F.coalesce("ok", F.lit(False))).select("id", "original_filename", reason.alias("reason"))
     return ImportedImages(images=rows, rejects=rejects)
+
+
+def label_repeated_images(pictures: DataFrame, images: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Annotations for pictures that have none, copied from an identical picture that has some.
+
+    ``pictures`` are described pictures; those of source ``images`` may give, all
+    may receive.  Annotations count if their image is in ``images``.  Of several
+    identical pictures the one with the lowest id gives.  Returns (id, image_id,
+    source_annotation_id, label_id, bounding_box), with ids that follow those of
+    ``annotations`` in the order of image and source annotation.
+    """
+    content = ["decoded_width", "decoded_height", "pixels"]
+    counting = annotations.join(images.select(F.col("id").alias("image_id")), "image_id", "left_semi")
+    labelled = counting.select(F.col("image_id").alias("id")).distinct().withColumn("labelled", F.lit(True))
+    # An imported picture never has counting annotations, even if its new id is that of a deleted image.
+    known = pictures.join(labelled.withColumn("source", F.lit(IMAGES)), ["source", "id"], "left")
+    givers = known.where("labelled").groupBy(*content).agg(F.min("id").alias("giver"))
+    receivers = known.where("labelled is null").join(givers, content).select(F.col("id").alias("receiver"), "giver")
+    copied = counting.withColumnRenamed("image_id", "giver").join(receivers, "giver").select(
+        F.col("receiver").alias("image_id"), F.col("id").alias("source_annotation_id"), "label_id", "bounding_box"
+    )
+    numbered = assign_ids(copied, annotations, [F.col("image_id").asc(), F.col("source_annotation_id").asc()], name="id")
+    return numbered.select("id", "image_id", "source_annotation_id", "label_id", "bounding_box")
