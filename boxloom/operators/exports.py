@@ -272,6 +272,34 @@ def yolo_dataset_files(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
     return manifests.unionByName(members), counts, rejects
 
 
+def changed_exports(before: Tables, after: Tables, held: DataFrame) -> DataFrame:
+    """(task_id, action) of the YOLO archives to write or remove when ``before`` becomes ``after``.
+
+    ``held`` (task_id) lists the archives there are, written from ``before``.
+    Archives are equal when they hold the same member names with the same bytes,
+    repeats counted.  Pixels are compared by their digests, so give images whose
+    ``data`` are digests (``digested``) to read them only once.
+    """
+    sides = [
+        yolo_dataset_files(tables)[0].where(F.col("content").isNotNull()).select(
+            "archive_path", "member_name", F.sha2("content", 256).alias("digest"), F.lit(sign).alias("n")
+        )
+        for tables, sign in ((before, 1), (after, -1))
+    ]
+    uneven = sides[0].unionByName(sides[1]).groupBy("archive_path", "member_name", "digest").agg(F.sum("n").alias("n")).where("n != 0")
+    changed = uneven.select(_task_of("archive_path").alias("task_id")).distinct().withColumn("changed", F.lit(True))
+    ready = export_readiness(after.tasks, after.images, after.annotations).where("export_blocker is null").select("task_id").distinct()
+    both = held.select("task_id", F.lit(True).alias("held")).distinct().join(ready.withColumn("ready", F.lit(True)), "task_id", "full")
+    action = F.when(F.col("ready").isNull(), "removed").when(F.col("held").isNull() | F.col("changed"), "written")
+    return both.join(changed, "task_id", "left").select("task_id", action.alias("action")).where("action is not null")
+
+
+def digested(images: DataFrame) -> DataFrame:
+    """``images`` with a digest in place of their data, computed once."""
+    ensure_checkpoint_dir(images.sparkSession)
+    return images.withColumn("data", F.sha2("data", 256).cast("binary")).checkpoint()
+
+
 def _task_of(archive_path: str) -> Column:
     return F.regexp_extract(archive_path, r"^task_(-?\d+)_yolo\.zip$", 1).cast("bigint")
 

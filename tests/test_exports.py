@@ -11,11 +11,11 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from boxloom import schemas
-from boxloom.operators import exports
+from boxloom.operators import changes, exports
 from boxloom.plans import exports as jobs
 from boxloom.sources.packaging import write_zip_archives
 from boxloom.sources.workbooks import write_workbooks
-from boxloom.tables import Tables, load_tables
+from boxloom.tables import Tables, load_tables, read_table
 from tests.conftest import data_dir
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -227,3 +227,22 @@ def test_a_joint_dataset_holds_every_listed_file(spark, small, scratch_dir):
     texts = {r.label_path: r.content for r in dataset.images.where("content is not null and image_id != 12").collect()}
     assert {n: c.decode() for n, c in found.items() if n.startswith("labels/")} == texts
     assert texts["labels/10.txt"].split("\n")[0].startswith("3 ")
+
+
+def test_refreshed_archives_are_those_of_a_full_export(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    old = os.path.join(jobs.run_yolo_export(spark, root), "archives")
+    held = spark.createDataFrame([(int(n.split("_")[1]), f"{old}/{n}") for n in _members(old)], "task_id long, location string")
+    out = jobs.run_yolo_refresh(spark, root, held)
+
+    tables = load_tables(spark, root)
+    edited = changes.apply_annotation_edits(tables, read_table(spark, root, "annotation_edits")).annotations
+    full = os.path.join(scratch_dir, "full")
+    write_zip_archives(exports.yolo_dataset_files(tables.replace(annotations=edited))[0], full)
+    before, after = _members(old), _members(full)
+    locations = [r.location for r in spark.read.parquet(os.path.join(out, "archives")).collect()]
+    now = {os.path.basename(path): _members(os.path.dirname(path))[os.path.basename(path)] for path in locations}
+    assert len(now) == len(locations) and now == after
+    actions = {f"task_{r.task_id}_yolo.zip": r.action for r in spark.read.parquet(os.path.join(out, "changes")).collect()}
+    expected = {n: "written" if n in after else "removed" for n in before.keys() | after.keys() if before.get(n) != after.get(n)}
+    assert actions == expected and expected
