@@ -8,13 +8,14 @@ change in labeled images per task and the change in annotations per label.
 When a micro-batch brings a seq below one already applied, the whole log
 is replayed again from the starting tables and written as a snapshot, so
 the result always equals applying the log in seq order.  Every few batches
-a snapshot compacts the accumulated deltas.
+the last snapshot and the changes since are merged into a new one; nothing is
+replayed for that, and no batch looks further back than the last snapshot.
 """
 
 from __future__ import annotations
 
+import copy
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,177 +30,121 @@ from boxloom.tables import Tables, ensure_checkpoint_dir
 
 SNAPSHOT_EVERY = 16
 
-
-def _read(spark: SparkSession, folder: str, name: str, schema):
-    if st.has_part(folder, name):
-        return spark.read.schema(schema).parquet(os.path.join(folder, name))
-    return spark.createDataFrame([], schema)
-
-
 _ANN = schemas.ANNOTATIONS
 _STATUS = "id bigint, status string"
-_TASK_STATUS = "id bigint, status string"
-_PROGRESS = "task_id bigint, labeled_delta bigint"
+_PROGRESS = "task_id bigint, total_images bigint, labeled_images bigint"
+_PROGRESS_DELTA = "task_id bigint, labeled_delta bigint"
+_LABEL_TOTALS = "label_id bigint, n bigint"
 _LABEL_DELTA = "label_id bigint, delta bigint"
-_LOG = "seq bigint"
+_SEQS = "seq bigint"
 _REJECTS = "seq bigint, op string, reason string"
 
 
 class EditState:
-    """The tables as the committed micro-batches left them."""
+    """The tables as the committed micro-batches left them.
+
+    They are read from the latest snapshot and the fewer than ``SNAPSHOT_EVERY``
+    batches after it, however long the stream has been running.
+    """
 
     def __init__(self, spark: SparkSession, base: Tables, state_dir: str, before: int | None = None):
         self.spark = spark
         self.base = base
-        self.batches = st.committed_batches(state_dir, before)
-        snap = [i for i, (_, folder) in enumerate(self.batches) if st.has_part(folder, "snapshot_annotations")]
-        self.snapshot = snap[-1] if snap else None
+        self.snapshot, self.later = st.batches_since(state_dir, "snapshot_seqs", before)
+
+    def followed_by(self, folder: str) -> EditState:
+        """This state with the changes of one more batch."""
+        state = copy.copy(self)
+        state.later = [*self.later, folder]
+        return state
 
-    def _since(self):
-        start = 0 if self.snapshot is None else self.snapshot
-        return self.batches[start:]
+    def _kept(self, name: str, schema) -> DataFrame:
+        """A part of the snapshot, older than all batches after it."""
+        folders = [self.snapshot] if self.snapshot else []
+        return st.read_parts(self.spark, folders, f"snapshot_{name}", schema).withColumn("batch", F.lit(-1).cast("bigint"))
+
+    def _changes(self, name: str, schema) -> DataFrame:
+        return st.read_parts(self.spark, self.later, name, schema)
 
     def annotations(self) -> DataFrame:
-        spark = self.spark
-        if self.snapshot is None:
-            current = self.base.annotations.select(*_ANN.fieldNames())
-            later = self.batches
-        else:
-            folder = self.batches[self.snapshot][1]
-            current = _read(spark, folder, "snapshot_annotations", _ANN)
-            later = self.batches[self.snapshot + 1 :]
-        for _, folder in later:
-            deleted = _read(spark, folder, "deleted", "id bigint")
-            added = _read(spark, folder, "added", _ANN)
-            current = current.join(deleted, "id", "left_anti").unionByName(added)
-        return current
+        columns = _ANN.fieldNames()
+        start = self._kept("annotations", _ANN) if self.snapshot else self.base.annotations.select(*columns, F.lit(-1).cast("bigint").alias("batch"))
+        # A batch deletes first, then adds: a row goes when a later batch than its own deleted its id.
+        gone = self._changes("deleted", "id bigint").groupBy("id").agg(F.max("batch").alias("gone"))
+        rows = start.unionByName(self._changes("added", _ANN)).join(gone, "id", "left")
+        return rows.where(F.col("gone").isNull() | (F.col("batch") >= F.col("gone"))).select(columns)
+
+    def changed_statuses(self, name: str) -> DataFrame:
+        """Latest status of every row that the stream changed; ``name`` is 'image_status' or 'task_status'."""
+        found = self._kept(name, _STATUS).unionByName(self._changes(name, _STATUS))
+        return found.groupBy("id").agg(F.max_by("status", "batch").alias("status"))
 
     def statuses(self) -> tuple[DataFrame, DataFrame]:
         """(images with current status, tasks with current status)."""
-        images, tasks = self.base.images, self.base.tasks
-        parts_i, parts_t = [], []
-        for order, (_, folder) in enumerate(self._since()):
-            name_i = "snapshot_image_status" if order == 0 and self.snapshot is not None else "image_status"
-            name_t = "snapshot_task_status" if order == 0 and self.snapshot is not None else "task_status"
-            parts_i.append(_read(self.spark, folder, name_i, _STATUS).withColumn("_o", F.lit(order)))
-            parts_t.append(_read(self.spark, folder, name_t, _TASK_STATUS).withColumn("_o", F.lit(order)))
-        return _overlay(images, parts_i), _overlay(tasks, parts_t)
+        return _overlay(self.base.images, self.changed_statuses("image_status")), _overlay(self.base.tasks, self.changed_statuses("task_status"))
 
     def applied_seqs(self) -> DataFrame:
-        logs = [_read(self.spark, folder, "edits", schemas.ANNOTATION_EDITS).select("seq") for _, folder in self.batches]
-        return reduce(DataFrame.unionByName, logs, self.spark.createDataFrame([], _LOG))
+        return self._kept("seqs", _SEQS).unionByName(self._changes("edits", _SEQS)).select("seq")
 
     def max_seq(self) -> int | None:
         return self.applied_seqs().agg(F.max("seq")).first()[0]
 
     def rejects(self) -> DataFrame:
-        parts = []
-        for order, (_, folder) in enumerate(self._since()):
-            name = "snapshot_rejects" if order == 0 and self.snapshot is not None else "rejects"
-            parts.append(_read(self.spark, folder, name, _REJECTS))
-        return reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], _REJECTS))
+        return self._kept("rejects", _REJECTS).unionByName(self._changes("rejects", _REJECTS)).drop("batch")
 
     def task_progress(self) -> DataFrame:
         """Per task total and labeled images: the starting counts plus every committed change."""
-        spark = self.spark
-        if self.snapshot is None:
-            start = task_progress(self.base.tasks, self.base.images)
-            later = self.batches
-        else:
-            folder = self.batches[self.snapshot][1]
-            start = _read(spark, folder, "snapshot_progress", "task_id bigint, total_images bigint, labeled_images bigint")
-            later = self.batches[self.snapshot + 1 :]
-        deltas = reduce(
-            DataFrame.unionByName,
-            [_read(spark, folder, "progress_delta", _PROGRESS) for _, folder in later],
-            spark.createDataFrame([], _PROGRESS),
-        )
-        summed = deltas.groupBy("task_id").agg(F.sum("labeled_delta").alias("_d"))
-        return start.join(summed, "task_id", "left").select(
-            "task_id",
-            "total_images",
-            (F.col("labeled_images") + F.coalesce("_d", F.lit(0))).cast("bigint").alias("labeled_images"),
-        )
+        start = self._kept("progress", _PROGRESS) if self.snapshot else task_progress(self.base.tasks, self.base.images)
+        changed = self._changes("progress_delta", _PROGRESS_DELTA).groupBy("task_id").agg(F.sum("labeled_delta").alias("delta"))
+        labeled = (F.col("labeled_images") + F.coalesce("delta", F.lit(0))).cast("bigint").alias("labeled_images")
+        return start.join(changed, "task_id", "left").select("task_id", "total_images", labeled)
+
+    def label_totals(self) -> DataFrame:
+        """(label_id, n): annotations per label id, unknown labels included."""
+        start = self._kept("label_counts", _LABEL_TOTALS) if self.snapshot else self.base.annotations.groupBy("label_id").agg(F.count("*").alias("n"))
+        both = start.select("label_id", "n").unionByName(self._changes("label_delta", _LABEL_DELTA).select("label_id", F.col("delta").alias("n")))
+        return both.groupBy("label_id").agg(F.sum("n").alias("n")).where("n > 0")
 
     def label_counts(self) -> DataFrame:
-        spark = self.spark
-        if self.snapshot is None:
-            start = self.base.annotations.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"))
-            later = self.batches
-        else:
-            folder = self.batches[self.snapshot][1]
-            start = _read(spark, folder, "snapshot_label_counts", "label_id bigint, n bigint")
-            later = self.batches[self.snapshot + 1 :]
-        deltas = reduce(
-            DataFrame.unionByName,
-            [_read(spark, folder, "label_delta", _LABEL_DELTA) for _, folder in later],
-            spark.createDataFrame([], _LABEL_DELTA),
-        )
-        both = start.select("label_id", F.col("n").alias("delta")).unionByName(deltas)
-        totals = both.groupBy("label_id").agg(F.sum("delta").alias("annotation_count"))
-        return totals.where(F.col("annotation_count") > 0).join(
-            self.base.labels.select(F.col("id").alias("label_id"), "name"), "label_id"
-        ).select("label_id", "name", F.col("annotation_count").cast("bigint"))
-
-
-def _overlay(table: DataFrame, parts: list[DataFrame]) -> DataFrame:
-    if not parts:
-        return table
-    from pyspark.sql import Window
-
-    changes_ = reduce(DataFrame.unionByName, parts)
-    latest = changes_.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(F.col("_o").desc()))).where(
-        F.col("_r") == 1
-    )
-    return table.join(latest.select("id", F.col("status").alias("_new")), "id", "left").withColumn(
-        "status", F.coalesce("_new", "status")
-    ).drop("_new")
+        names = self.base.labels.select(F.col("id").alias("label_id"), "name")
+        return self.label_totals().join(names, "label_id").select("label_id", "name", F.col("n").alias("annotation_count"))
+
+
+def _overlay(table: DataFrame, changed: DataFrame) -> DataFrame:
+    latest = changed.select("id", F.col("status").alias("_new"))
+    return table.join(latest, "id", "left").withColumn("status", F.coalesce("_new", "status")).drop("_new")
 
 
 def _write(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
-def _snapshot(base: Tables, full_log: DataFrame, folder: str, chunk_rows: int) -> None:
-    """Replay the whole applied log from the starting tables and write it as a snapshot."""
+def _replay_log(base: Tables, full_log: DataFrame, folder: str, chunk_rows: int) -> None:
+    """Replay the whole applied log from the starting tables and write the outcome as a snapshot."""
     result = changes.apply_annotation_edits(base, full_log, chunk_rows)
     _write(result.annotations, folder, "snapshot_annotations")
     _write(result.images.select("id", "status"), folder, "snapshot_image_status")
     _write(result.tasks.select("id", "status"), folder, "snapshot_task_status")
     _write(result.rejects, folder, "snapshot_rejects")
     _write(task_progress(base.tasks, result.images), folder, "snapshot_progress")
-    _write(result.annotations.groupBy("label_id").agg(F.count(F.lit(1)).alias("n")), folder, "snapshot_label_counts")
+    _write(result.annotations.groupBy("label_id").agg(F.count("*").alias("n")), folder, "snapshot_label_counts")
+    _write(full_log.select("seq").distinct(), folder, "snapshot_seqs")
 
 
-def process_edit_batch(
-    spark: SparkSession, base: Tables, edits: DataFrame, batch_id: int, state_dir: str, chunk_rows: int
-) -> None:
-    """Apply one micro-batch of edit rows and commit its deltas."""
-    if st.committed_attempt(state_dir, batch_id):
-        return
-    ensure_checkpoint_dir(spark)
-    current = EditState(spark, base, state_dir, before=batch_id)
-    applied = current.applied_seqs()
-    fresh = changes.dedupe_log(edits).join(applied, "seq", "left_anti").checkpoint(eager=True)
-    folder = st.new_attempt(state_dir, batch_id)
-    stats = fresh.agg(F.min("seq"), F.count(F.lit(1))).first()
-    low, count = stats[0], stats[1]
-    top = current.max_seq()
-    _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
-    if count == 0:
-        st.commit(folder)
-        return
-    if (top is not None and low < top) or (len(current.batches) + 1) % SNAPSHOT_EVERY == 0:
-        # Out of order (or time to compact): replay everything applied so far plus this batch.
-        seen = reduce(
-            DataFrame.unionByName,
-            [_read(spark, f, "edits", schemas.ANNOTATION_EDITS) for _, f in current.batches],
-            spark.createDataFrame([], schemas.ANNOTATION_EDITS),
-        )
-        mine = _read(spark, folder, "edits", schemas.ANNOTATION_EDITS)
-        _snapshot(base, seen.unionByName(mine), folder, chunk_rows)
-        st.commit(folder)
-        return
+def _merge_state(state: EditState, folder: str) -> None:
+    """Write a state, merged from its snapshot and later changes, as the next snapshot."""
+    _write(state.annotations(), folder, "snapshot_annotations")
+    _write(state.changed_statuses("image_status"), folder, "snapshot_image_status")
+    _write(state.changed_statuses("task_status"), folder, "snapshot_task_status")
+    _write(state.rejects(), folder, "snapshot_rejects")
+    _write(state.task_progress(), folder, "snapshot_progress")
+    _write(state.label_totals(), folder, "snapshot_label_counts")
+    _write(state.applied_seqs(), folder, "snapshot_seqs")
+
+
+def _write_changes(current: EditState, fresh: DataFrame, folder: str, chunk_rows: int) -> None:
+    """Apply edits that follow all earlier ones, and write what they change."""
+    base = current.base
     annotations = current.annotations()
     images, tasks = current.statuses()
     replay = changes.replay_annotation_edits(fresh, annotations, base.images, chunk_rows)
@@ -229,6 +174,28 @@ def process_edit_batch(
     # Rows added and deleted within this batch never reached the table: only starting rows count as removals.
     minus = removed.where(F.col("origin") == "start").select("label_id", F.lit(-1).cast("bigint").alias("delta"))
     _write(plus.unionByName(minus).groupBy("label_id").agg(F.sum("delta").cast("bigint").alias("delta")), folder, "label_delta")
+
+
+def process_edit_batch(
+    spark: SparkSession, base: Tables, edits: DataFrame, batch_id: int, state_dir: str, chunk_rows: int
+) -> None:
+    """Apply one micro-batch of edit rows and commit its changes."""
+    if st.committed_attempt(state_dir, batch_id):
+        return
+    ensure_checkpoint_dir(spark)
+    current = EditState(spark, base, state_dir, before=batch_id)
+    fresh = changes.dedupe_log(edits).join(current.applied_seqs(), "seq", "left_anti").checkpoint(eager=True)
+    folder = st.new_attempt(state_dir, batch_id)
+    first, last = fresh.agg(F.min("seq")).first()[0], current.max_seq()
+    _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
+    if first is not None and last is not None and first < last:
+        log = st.read_parts(spark, [*st.committed_batches(state_dir, batch_id), folder], "edits", schemas.ANNOTATION_EDITS)
+        _replay_log(base, log.drop("batch"), folder, chunk_rows)
+    else:
+        if first is not None:
+            _write_changes(current, fresh, folder, chunk_rows)
+        if len(current.later) + 1 >= SNAPSHOT_EVERY:
+            _merge_state(current.followed_by(folder), folder)
     st.commit(folder)
 
 

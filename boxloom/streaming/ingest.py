@@ -7,14 +7,15 @@ Each micro-batch ingests the uploads it has not seen, with task and image
 ids continuing the starting tables and every committed batch, and writes
 the new tasks together with their images before committing.  A replayed
 batch id finds its commit marker and adds nothing, and a path already
-ingested by a committed batch is never ingested again.
+ingested by a committed batch is never ingested again.  Every few batches the
+paths and ids seen so far are merged, so that a batch reads a bounded number
+of folders.
 """
 
 from __future__ import annotations
 
 import datetime
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,36 +27,30 @@ from boxloom.operators.changes import next_id_base
 from boxloom.streaming import state as st
 from boxloom.tables import ensure_checkpoint_dir
 
+SNAPSHOT_EVERY = 16
+
 _TASKS = "path string, task_id bigint, name string, status string, created_at timestamp_ntz"
 _IMAGE_IDS = "path string, entry_index int, task_id bigint, image_id bigint"
+_IMAGES = (
+    "path string, entry_index int, task_id bigint, image_id bigint, original_filename string, data binary, "
+    "width int, height int, channels int, status string"
+)
+_SEEN = "path string, task_id bigint, last_image bigint"
 
 
-def _parts(spark: SparkSession, batches, name: str, schema) -> DataFrame:
-    frames = [
-        spark.read.schema(schema).parquet(os.path.join(folder, name))
-        for _, folder in batches
-        if st.has_part(folder, name)
-    ]
-    return reduce(DataFrame.unionByName, frames, spark.createDataFrame([], schema))
-
-
-def committed_tasks(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+def committed_tasks(spark: SparkSession, state_dir: str) -> DataFrame:
     """Tasks registered by the committed micro-batches."""
-    return _parts(spark, st.committed_batches(state_dir, before), "tasks", _TASKS)
+    return st.read_parts(spark, st.committed_batches(state_dir), "tasks", _TASKS).drop("batch")
 
 
-def committed_image_ids(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+def committed_image_ids(spark: SparkSession, state_dir: str) -> DataFrame:
     """Image ids appended by the committed micro-batches."""
-    return _parts(spark, st.committed_batches(state_dir, before), "image_ids", _IMAGE_IDS)
+    return st.read_parts(spark, st.committed_batches(state_dir), "image_ids", _IMAGE_IDS).drop("batch")
 
 
 def committed_images(spark: SparkSession, state_dir: str) -> DataFrame:
     """Image rows appended by the committed micro-batches."""
-    schema = (
-        "path string, entry_index int, task_id bigint, image_id bigint, original_filename string, data binary, "
-        "width int, height int, channels int, status string"
-    )
-    return _parts(spark, st.committed_batches(state_dir), "images", schema)
+    return st.read_parts(spark, st.committed_batches(state_dir), "images", _IMAGES).drop("batch")
 
 
 def process_archive_batch(
@@ -71,14 +66,16 @@ def process_archive_batch(
     if st.committed_attempt(state_dir, batch_id):
         return
     ensure_checkpoint_dir(spark)
-    done_tasks = committed_tasks(spark, state_dir, before=batch_id)
-    done_images = committed_image_ids(spark, state_dir, before=batch_id)
-    task_base = max(next_id_base(tasks), next_id_base(done_tasks.select(F.col("task_id").alias("id"))))
-    image_base = max(next_id_base(images), next_id_base(done_images.select(F.col("image_id").alias("id"))))
-    fresh = rows.dropDuplicates(["path"]).join(done_tasks.select("path"), "path", "left_anti")
+    merged, later = st.batches_since(state_dir, "all_seen", batch_id)
+    seen = st.read_parts(spark, [merged] if merged else [], "all_seen", _SEEN).unionByName(st.read_parts(spark, later, "seen", _SEEN)).drop("batch")
+    task_base = max(next_id_base(tasks), next_id_base(seen.select(F.col("task_id").alias("id"))))
+    image_base = max(next_id_base(images), next_id_base(seen.select(F.col("last_image").alias("id"))))
+    fresh = rows.dropDuplicates(["path"]).join(seen, "path", "left_anti")
     fresh = fresh.select(*schemas.ARCHIVES.fieldNames()).checkpoint(eager=True)
     folder = st.new_attempt(state_dir, batch_id)
-    if fresh.limit(1).count() == 0:
+    if fresh.isEmpty():
+        if len(later) + 1 >= SNAPSHOT_EVERY:
+            seen.write.parquet(os.path.join(folder, "all_seen"))
         st.commit(folder)
         return
     result = ingest.ingest_archives(
@@ -97,6 +94,10 @@ def process_archive_batch(
     result.registered.write.parquet(os.path.join(folder, "tasks"))
     result.rejects.write.parquet(os.path.join(folder, "rejects"))
     result.outcomes.write.parquet(os.path.join(folder, "outcomes"))
+    last = written.groupBy("task_id").agg(F.max("image_id").alias("last_image"))
+    spark.read.parquet(os.path.join(folder, "tasks")).join(last, "task_id", "left").select("path", "task_id", "last_image").write.parquet(os.path.join(folder, "seen"))
+    if len(later) + 1 >= SNAPSHOT_EVERY:
+        seen.unionByName(st.read_parts(spark, [folder], "seen", _SEEN).drop("batch")).write.parquet(os.path.join(folder, "all_seen"))
     st.commit(folder)
 
 

@@ -27,9 +27,8 @@ class LabelState:
     """The catalogue, its rejects and the applied edits as of the last committed batch."""
 
     def __init__(self, spark: SparkSession, base: Tables, state_dir: str, before: int | None = None):
-        batches = st.committed_batches(state_dir, before)
-        if batches:
-            folder = batches[-1][1]
+        folder, _ = st.batches_since(state_dir, "box_labels", before)
+        if folder:
             self.labels = spark.read.schema(schemas.LABELS).parquet(os.path.join(folder, "box_labels"))
             self.rejects = spark.read.schema(REJECTS).parquet(os.path.join(folder, "rejects"))
             self.edits = spark.read.schema(schemas.LABEL_EDITS).parquet(os.path.join(folder, "edits"))

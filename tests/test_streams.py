@@ -67,7 +67,8 @@ def test_edit_stream_incremental_pieces_in_order(spark):
     assert sorted(final.label_counts().collect()) == sorted(reports.label_counts(want.annotations, base.labels).collect())
 
 
-def test_ingest_stream_restart_never_duplicates(spark):
+def test_ingest_stream_restart_never_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(ingest_stream, "SNAPSHOT_EVERY", 2)
     root = data_dir("sf0.01")
     base = load_tables(spark, root)
     uploads = read_table(spark, root, "archives")
@@ -81,7 +82,8 @@ def test_ingest_stream_restart_never_duplicates(spark):
     # The rest arrives, together with a repeat of the first piece under another file.
     uploads.where(~F.col("path").isin(half)).coalesce(1).write.parquet(os.path.join(inbox, "piece=1"))
     uploads.where(F.col("path").isin(half)).coalesce(1).write.parquet(os.path.join(inbox, "piece=2"))
-    again = ingest_stream.start_ingest_stream(spark, inbox + "/*", base.tasks, base.images, state, checkpoint)
+    # One file at a time: the repeat meets what the first two batches were merged into.
+    again = ingest_stream.start_ingest_stream(spark, inbox + "/*", base.tasks, base.images, state, checkpoint, max_files_per_trigger=1)
     again.awaitTermination()
     report = ingest_stream.ingest_stream_report(spark, state).collect()
     accepted = ingest.read_archives(uploads).count()
@@ -147,10 +149,14 @@ def test_edit_stream_compaction_snapshots(spark, monkeypatch):
     for i in range(5):
         part = seqs[i * step : (i + 1) * step] if i < 4 else seqs[4 * step :]
         log.where(F.col("seq").isin(part)).coalesce(1).write.parquet(os.path.join(inbox, f"piece={i}"))
+    replays = []
+    monkeypatch.setattr(edit_stream, "_replay_log", lambda *args: replays.append(args))
     query = edit_stream.start_edit_stream(spark, inbox + "/*", base, state, checkpoint, max_files_per_trigger=1)
     query.awaitTermination()
     final = edit_stream.EditState(spark, base, state)
-    assert final.snapshot is not None
+    # Five batches, the second and fourth merged: only the fifth follows the snapshot, and nothing was replayed.
+    assert "batch=000000000003" in final.snapshot and len(final.later) == 1 and not replays
+    assert all("batch=000000000003" in f or "batch=000000000004" in f for part in (final.annotations(), final.applied_seqs()) for f in part.inputFiles() if state in f)
     want = changes.apply_annotation_edits(base, log)
     assert sorted(final.annotations().collect()) == sorted(want.annotations.collect())
     assert sorted(final.rejects().collect()) == sorted(want.rejects.collect())
