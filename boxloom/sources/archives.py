@@ -207,36 +207,35 @@ def list_archive_members(uploads: DataFrame) -> DataFrame:
 
 
 def _fetcher(wanted: str, max_member_bytes: int):
+    def read(opened: dict, path: str, index: int) -> tuple[bytes | None, str | None]:
+        try:
+            if path not in opened:
+                opened[path] = _open_zip(path)
+            info = opened[path][1].infolist()[index]
+            return (None, OVERSIZED) if info.file_size > max_member_bytes else (opened[path][1].read(info), None)
+        except Exception:
+            return None, UNREADABLE
+
+    def filled(rows: pa.RecordBatch, contents: list, problems: list) -> pa.RecordBatch:
+        new = {"content": pa.array(contents, pa.binary()), "member_error": pa.array(problems, pa.string())}
+        return pa.RecordBatch.from_arrays([new.get(name, rows.column(name)) for name in rows.schema.names], names=rows.schema.names)
+
     def fetch(batches):
         opened: dict[str, tuple] = {}
         try:
             for batch in batches:
-                columns = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-                contents, problems = [], []
-                for i, path in enumerate(columns["path"]):
-                    data = problem = None
-                    if columns[wanted][i] and columns["entry_index"][i] is not None:
-                        try:
-                            if path not in opened:
-                                opened[path] = _open_zip(path)
-                            info = opened[path][1].infolist()[columns["entry_index"][i]]
-                            if info.file_size > max_member_bytes:
-                                problem = OVERSIZED
-                            else:
-                                data = opened[path][1].read(info)
-                        except Exception:
-                            problem = UNREADABLE
+                paths, indexes, chosen, errors = (batch.column(c).to_pylist() for c in ("path", "entry_index", wanted, "member_error"))
+                start, held, contents, problems = 0, 0, [], []
+                for i, path in enumerate(paths):
+                    data, problem = read(opened, path, indexes[i]) if chosen[i] and indexes[i] is not None else (None, None)
                     contents.append(data)
-                    problems.append(problem if problem else columns["member_error"][i])
-                arrays = []
-                for name in batch.schema.names:
-                    if name == "content":
-                        arrays.append(pa.array(contents, pa.binary()))
-                    elif name == "member_error":
-                        arrays.append(pa.array(problems, pa.string()))
-                    else:
-                        arrays.append(batch.column(name))
-                yield pa.RecordBatch.from_arrays(arrays, names=batch.schema.names)
+                    problems.append(problem or errors[i])
+                    held += len(data or b"")
+                    if held >= _FLUSH_BYTES:
+                        yield filled(batch.slice(start, i + 1 - start), contents, problems)
+                        start, held, contents, problems = i + 1, 0, [], []
+                if contents:
+                    yield filled(batch.slice(start), contents, problems)
         finally:
             for handle, _ in opened.values():
                 handle.close()

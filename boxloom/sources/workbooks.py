@@ -1,4 +1,4 @@
-"""Minimal single-sheet XLSX workbooks, streamed to storage by Spark tasks.
+"""Minimal single-sheet XLSX workbooks, streamed to and from storage by Spark tasks.
 
 A workbook is a ZIP of a few XML parts.  Text cells are inline strings,
 numbers are numeric cells and nulls are left empty; characters XML cannot
@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 import re
 import zipfile
+import zlib
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -49,12 +51,13 @@ _WORKBOOK_RELS = (
     'Target="worksheets/sheet1.xml"/></Relationships>'
 )
 
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+# Characters that XML can't carry or would change, and underscores that would be read as the start of an escape.
+_SPECIAL = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def _text(value: str) -> str:
-    value = _ILLEGAL.sub(lambda m: "_x%04X_" % ord(m.group(0)), value)
-    return escape(value)
+    return escape(_SPECIAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", value))
 
 
 def _column(index: int) -> str:
@@ -149,3 +152,60 @@ def write_workbooks(rows: DataFrame, folder: str, sheet: str, header: list[str],
     report = folder.rstrip("/") + "/_manifest"
     arranged.mapInArrow(write, "path string, row_count bigint").write.parquet(report)
     return spark.read.parquet(report)
+
+
+BAD_WORKBOOK = "bad_workbook"
+_SHEET = "xl/worksheets/sheet1.xml"
+_ROWS_PER_BATCH = 10_000
+
+
+def _sheet_rows(stream):
+    """Rows of a sheet as dictionaries from column letters to text; empty cells are absent."""
+    table = None
+    for event, element in ElementTree.iterparse(stream, events=("start", "end")):
+        name = element.tag.rpartition("}")[2]
+        if name == "sheetData" and event == "start":
+            table = element
+        elif name == "row" and event == "end":
+            row = {}
+            for cell in element:
+                text = "".join(part.text or "" for part in cell.iter() if part.tag.rpartition("}")[2] in ("t", "v"))
+                row[cell.get("r").rstrip("0123456789")] = _ESCAPE.sub(lambda m: chr(int(m[1], 16)), text)
+            yield row
+            table.clear()  # rows already read would pile up below it
+
+
+def read_workbooks(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of the workbooks at ``path``, as text: (path, error, *columns), columns being found by their header.
+
+    An empty cell is null, an empty text is not.  Workbooks are read row by row,
+    so their size doesn't matter.  One that can't be read ends with a row whose
+    ``error`` is 'bad_workbook'; failing storage fails the task instead.  Text must be stored in its cells, as
+    ``write_workbooks`` does, and not in a table of shared strings.
+    """
+    ship_package(files.sparkSession)
+    schema = pa.schema([(name, pa.string()) for name in ("path", "error", *columns)])
+
+    def rows(path: str):
+        filesystem, place = filesystem_for(path)
+        try:
+            with filesystem.open_input_file(place) as file, zipfile.ZipFile(file).open(_SHEET) as sheet:
+                found = _sheet_rows(sheet)
+                letters = {name: letter for letter, name in next(found).items()}
+                for row in found:
+                    yield {"path": path, **{name: row.get(letters[name]) for name in columns}}
+        except (ValueError, KeyError, EOFError, StopIteration, zipfile.BadZipFile, zlib.error, ElementTree.ParseError):
+            yield {"path": path, "error": BAD_WORKBOOK}
+
+    def read(batches):
+        held = []
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                for row in rows(path):
+                    held.append(row)
+                    if len(held) == _ROWS_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(held, schema)
+                        held = []
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    return files.select("path").distinct().mapInArrow(read, ", ".join(f"{name} string" for name in schema.names))
