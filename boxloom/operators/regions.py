@@ -2,17 +2,18 @@
 
 Requests are validated with joins and counts before any pixel work.  The
 selected boxes of each (request, image) pair are gathered into one ordered
-list, joined to the image bytes, and one Arrow task decodes each image once
-and produces every crop or the single redacted image.
+list, and the requests for one image are joined to its bytes together: it is
+read and decoded once, whatever they ask for.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from boxloom.functions.boxes import clamp_radius
 from boxloom.functions.names import crop_member_name
@@ -31,7 +32,7 @@ from boxloom.tables import Tables
 CROP = "crop"
 BLACKEN = "blacken"
 BLUR = "blur"
-ACTIONS = [CROP, BLACKEN, BLUR]
+ACTIONS = (CROP, BLACKEN, BLUR)
 
 OK = "ok"
 NO_LABELS = "no_labels"
@@ -76,7 +77,7 @@ def validate_requests(
         "task_id",
         "action",
         outcome.alias("outcome"),
-        F.coalesce(F.col("action").isin(ACTIONS), F.lit(False)).alias("action_known"),
+        F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)).alias("action_known"),
         F.coalesce("selected_annotations", F.lit(0)).cast("bigint").alias("selected_annotations"),
         F.coalesce("selected_images", F.lit(0)).cast("bigint").alias("selected_images"),
         clamp_radius(F.col("blur_radius")).alias("radius"),
@@ -90,6 +91,11 @@ def region_request_validation(requests: DataFrame, images: DataFrame, annotation
     )
 
 
+# Requests of one task that share each decoded image, about.
+REQUESTS_PER_DECODE = 64
+# Produced images that leave a task together.
+BATCH_BYTES = 32 * 1024 * 1024
+
 # Scan filters are built from at most this many id ranges.
 MAX_SCAN_RANGES = 32
 
@@ -119,35 +125,33 @@ def ranges_filter(column, ranges: list[tuple[int, int]]):
 
 
 def _work_items(
-    tables: Tables,
-    requests: DataFrame,
-    action: str,
-    checked: DataFrame | None = None,
-    selected: DataFrame | None = None,
+    tables: Tables, requests: DataFrame, actions: tuple[str, ...], checked: DataFrame | None = None, selected: DataFrame | None = None
 ) -> DataFrame:
-    """(request_id, image_id, original_filename, data, radius, boxes) for ok requests of one action."""
+    """(image_id, original_filename, data, work): the images that ok requests want, with what each request wants of them.
+
+    ``work`` holds about REQUESTS_PER_DECODE requests (request_id, action, radius,
+    boxes); where a task has more, its images have several rows.
+    """
     ship_package(requests.sparkSession)
     if selected is None:
         selected = select_boxes(requests, tables.images, tables.annotations)
     if checked is None:
         checked = validate_requests(requests, tables.images, tables.annotations, selected)
-    chosen = checked.where((F.col("outcome") == OK) & (F.col("action") == action))
-    with_boxes = selected.join(chosen.select("request_id"), "request_id", "left_semi")
-    grouped = with_boxes.groupBy("request_id", "image_id").agg(
-        F.array_sort(F.collect_list(F.struct("annotation_id", "bounding_box"))).alias("boxes")
+    rows_per_image = F.ceil(F.count("*").over(Window.partitionBy("task_id")) / REQUESTS_PER_DECODE)
+    chosen = checked.where((F.col("outcome") == OK) & F.col("action").isin(*actions)).select(
+        "request_id", "action", "radius", F.pmod(F.xxhash64("request_id"), rows_per_image).alias("lane")
     )
+    with_boxes = selected.join(chosen.select("request_id"), "request_id", "left_semi")
+    boxes = F.array_sort(F.collect_list(F.struct("annotation_id", "bounding_box"))).alias("boxes")
+    wanted = with_boxes.groupBy("request_id", "image_id").agg(boxes).join(chosen, "request_id")
+    wanted = wanted.groupBy("image_id", "lane").agg(F.collect_list(F.struct("request_id", "action", "radius", "boxes")).alias("work"))
     pixels = tables.images.select(F.col("id").alias("image_id"), "original_filename", "data")
     pixels = pixels.where(ranges_filter(F.col("image_id"), id_ranges(with_boxes, tables.images)))
-    items = (
-        grouped.join(chosen.select("request_id", "radius"), "request_id")
-        .join(pixels, "image_id")
-        .select("request_id", "image_id", "original_filename", "data", "radius", "boxes")
-    )
     # Pixel work is CPU-bound Python: spread the items over every core rather than
     # leaving them in the few partitions the image scan happens to have.
     spark = requests.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    return items.repartition(parts, "request_id", "image_id")
+    return wanted.join(pixels, "image_id").repartition(parts, "image_id", "lane").select("image_id", "original_filename", "data", "work")
 
 
 def _pixel_box(box):
@@ -171,111 +175,57 @@ def _decode(data):
         return None, False
 
 
-_CROPS = pa.schema(
+_EDITED = T.StructType(
     [
-        ("request_id", pa.int64()),
-        ("annotation_id", pa.int64()),
-        ("image_id", pa.int64()),
-        ("original_filename", pa.string()),
-        ("ok", pa.bool_()),
-        ("width", pa.int32()),
-        ("height", pa.int32()),
-        ("content", pa.binary()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("image_id", T.LongType()),
+        T.StructField("annotation_id", T.LongType()),
+        T.StructField("original_filename", T.StringType()),
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("changed_pixels", T.LongType()),
+        T.StructField("content", T.BinaryType()),
     ]
 )
 
 
-def _crop_batches(batches):
-    for batch in batches:
-        out = {n: [] for n in _CROPS.names}
-        rows = batch.to_pylist()
-        for row in rows:
-            pixels, _ = _decode(row["data"])
-            for item in row["boxes"]:
-                pb = _pixel_box(item["bounding_box"])
-                content = None
-                width = height = None
-                if pixels is not None and pb is not None:
-                    left, top, right, bottom = pb
-                    w, h = right - left, bottom - top
-                    if w > 0 and h > 0 and w * h <= MAX_BOX_PIXELS:
-                        H, W, C = pixels.shape
-                        crop = np.zeros((h, w, C), dtype=np.uint8)
-                        x0, y0, x1, y1 = max(left, 0), max(top, 0), min(right, W), min(bottom, H)
-                        if x1 > x0 and y1 > y0:
-                            crop[y0 - top : y1 - top, x0 - left : x1 - left] = pixels[y0:y1, x0:x1]
-                        content = encode_png(crop)
-                        width, height = w, h
-                out["request_id"].append(row["request_id"])
-                out["annotation_id"].append(item["annotation_id"])
-                out["image_id"].append(row["image_id"])
-                out["original_filename"].append(row["original_filename"])
-                out["ok"].append(content is not None)
-                out["width"].append(width)
-                out["height"].append(height)
-                out["content"].append(content)
-        yield pa.RecordBatch.from_pydict(out, schema=_CROPS)
-
-
-def crop_regions(
-    tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
-) -> DataFrame:
-    """One PNG per selected annotation of ok crop requests."""
-    items = _work_items(tables, requests, CROP, checked, selected)
-    schema = T.StructType(
-        [
-            T.StructField("request_id", T.LongType()),
-            T.StructField("annotation_id", T.LongType()),
-            T.StructField("image_id", T.LongType()),
-            T.StructField("original_filename", T.StringType()),
-            T.StructField("ok", T.BooleanType()),
-            T.StructField("width", T.IntegerType()),
-            T.StructField("height", T.IntegerType()),
-            T.StructField("content", T.BinaryType()),
-        ]
-    )
-    crops = items.mapInArrow(_crop_batches, schema)
-    return crops.select(
-        "request_id",
-        "annotation_id",
-        "image_id",
-        crop_member_name(F.col("original_filename"), F.col("annotation_id")).alias("member_name"),
-        "ok",
-        "width",
-        "height",
-        "content",
-    )
-
-
-_REDACTED = pa.schema(
-    [
-        ("request_id", pa.int64()),
-        ("image_id", pa.int64()),
-        ("member_name", pa.string()),
-        ("ok", pa.bool_()),
-        ("changed_pixels", pa.int64()),
-        ("content", pa.binary()),
-    ]
-)
-
-
-def _redact(row, blur: bool):
-    """(ok, changed_pixels, png) for one image and its ordered boxes."""
-    pixels, _ = _decode(row["data"])
+def _crop(pixels, bounding_box) -> dict:
+    """One box of an image as its own PNG; what lies outside the image is zero."""
+    box = _pixel_box(bounding_box)
+    if pixels is None or box is None:
+        return {"ok": False}
+    left, top, right, bottom = box
+    w, h = right - left, bottom - top
+    if w <= 0 or h <= 0 or w * h > MAX_BOX_PIXELS:
+        return {"ok": False}
+    H, W, C = pixels.shape
+    crop = np.zeros((h, w, C), dtype=np.uint8)
+    x0, y0, x1, y1 = max(left, 0), max(top, 0), min(right, W), min(bottom, H)
+    if x1 > x0 and y1 > y0:
+        crop[y0 - top : y1 - top, x0 - left : x1 - left] = pixels[y0:y1, x0:x1]
+    return {"ok": True, "width": w, "height": h, "content": encode_png(crop)}
+
+
+def _redact(pixels, job: dict) -> dict:
+    """An image with a request's boxes blackened or blurred, in the boxes' order."""
+    failed = {"ok": False}
     if pixels is None:
-        return False, None, None
+        return failed
+    blur = job["action"] == BLUR
     boxes = []
-    for item in row["boxes"]:
+    for item in job["boxes"]:
         pb = _pixel_box(item["bounding_box"])
         if pb is None:
-            return False, None, None
+            return failed
         left, top, right, bottom = pb
         if right < left or bottom < top or (right - left) * (bottom - top) > MAX_BOX_PIXELS:
-            return False, None, None
+            return failed
         boxes.append(pb)
-    radius = row.get("radius")
+    radius = job["radius"]
     if blur and radius is None:
-        return False, None, None
+        return failed
     image = to_rgba(pixels)
     H, W, _ = image.shape
     covered = np.zeros((H, W), dtype=bool)
@@ -297,60 +247,60 @@ def _redact(row, blur: bool):
         window[y0 - wy0 : y1 - wy0, x0 - wx0 : x1 - wx0] = image[y0:y1, x0:x1]
         blurred = gaussian_blur(window, float(radius))
         image[y0:y1, x0:x1] = blurred[y0 - wy0 : y1 - wy0, x0 - wx0 : x1 - wx0]
-    return True, int(covered.sum()), encode_png(image)
-
-
-def _redact_batches(blur: bool):
-    def run(batches):
-        for batch in batches:
-            out = {n: [] for n in _REDACTED.names}
-            for row in batch.to_pylist():
-                ok, changed, content = _redact(row, blur)
-                out["request_id"].append(row["request_id"])
-                out["image_id"].append(row["image_id"])
-                out["member_name"].append(row["original_filename"])
-                out["ok"].append(ok)
-                out["changed_pixels"].append(changed)
-                out["content"].append(content)
-            yield pa.RecordBatch.from_pydict(out, schema=_REDACTED)
-
-    return run
-
-
-def _redacted(
-    tables: Tables,
-    requests: DataFrame,
-    action: str,
-    count_name: str,
-    checked: DataFrame | None = None,
-    selected: DataFrame | None = None,
+    return {"ok": True, "changed_pixels": int(covered.sum()), "content": encode_png(image)}
+
+
+def _edit_batches(batches):
+    schema = to_arrow_schema(_EDITED)
+    done, held = [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            pixels, _ = _decode(row["data"])
+            for job in row["work"]:
+                common = {"request_id": job["request_id"], "action": job["action"], "image_id": row["image_id"], "original_filename": row["original_filename"]}
+                crops = job["boxes"] if job["action"] == CROP else [None]
+                for item in crops:
+                    made = _redact(pixels, job) if item is None else {"annotation_id": item["annotation_id"], **_crop(pixels, item["bounding_box"])}
+                    done.append(common | made)
+                    held += len(made.get("content", b""))
+                    if held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(done, schema)
+                        done, held = [], 0
+    yield pa.RecordBatch.from_pylist(done, schema)
+
+
+def edit_images(
+    tables: Tables, requests: DataFrame, actions: tuple[str, ...] = ACTIONS, checked: DataFrame | None = None, selected: DataFrame | None = None
 ) -> DataFrame:
-    items = _work_items(tables, requests, action, checked, selected)
-    schema = T.StructType(
-        [
-            T.StructField("request_id", T.LongType()),
-            T.StructField("image_id", T.LongType()),
-            T.StructField("member_name", T.StringType()),
-            T.StructField("ok", T.BooleanType()),
-            T.StructField("changed_pixels", T.LongType()),
-            T.StructField("content", T.BinaryType()),
-        ]
+    """Everything that ok requests of ``actions`` ask for: a row per crop, and per blackened or blurred image.
+
+    Pixels are scanned once whatever the actions, and an image is decoded once for all its requests.
+    """
+    edited = _work_items(tables, requests, actions, checked, selected).mapInArrow(_edit_batches, _EDITED)
+    name = F.when(F.col("action") == CROP, crop_member_name(F.col("original_filename"), F.col("annotation_id"))).otherwise(F.col("original_filename"))
+    return edited.withColumn("member_name", name).drop("original_filename")
+
+
+def crop_regions(tables: Tables, requests: DataFrame) -> DataFrame:
+    """One PNG per selected annotation of ok crop requests."""
+    return edit_images(tables, requests, (CROP,)).select(
+        "request_id", "annotation_id", "image_id", "member_name", "ok", "width", "height", "content"
     )
-    return items.mapInArrow(_redact_batches(action == BLUR), schema).withColumnRenamed("changed_pixels", count_name)
 
 
-def blacken_regions(
-    tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
-) -> DataFrame:
+def _redacted(tables: Tables, requests: DataFrame, action: str, count_name: str) -> DataFrame:
+    count = F.col("changed_pixels").alias(count_name)
+    return edit_images(tables, requests, (action,)).select("request_id", "image_id", "member_name", "ok", count, "content")
+
+
+def blacken_regions(tables: Tables, requests: DataFrame) -> DataFrame:
     """One RGBA PNG per (ok blacken request, selected image) with the boxes blacked out."""
-    return _redacted(tables, requests, BLACKEN, "blackened_pixels", checked, selected)
+    return _redacted(tables, requests, BLACKEN, "blackened_pixels")
 
 
-def blur_regions(
-    tables: Tables, requests: DataFrame, checked: DataFrame | None = None, selected: DataFrame | None = None
-) -> DataFrame:
+def blur_regions(tables: Tables, requests: DataFrame) -> DataFrame:
     """One RGBA PNG per (ok blur request, selected image) with the boxes blurred."""
-    return _redacted(tables, requests, BLUR, "blurred_pixels", checked, selected)
+    return _redacted(tables, requests, BLUR, "blurred_pixels")
 
 
 def region_archive_name():
@@ -376,23 +326,16 @@ def region_files(tables: Tables, requests: DataFrame) -> tuple[DataFrame, DataFr
     never share a file.  ``failures`` lists the
     crops and images that failed, with reason 'region_failed'.
     """
-    # The chosen boxes and one row per request: computed once, shared by the three image jobs.
+    # The chosen boxes and one row per request: computed once, for the checks and the images.
     selected = select_boxes(requests, tables.images, tables.annotations)
     checked = validate_requests(requests, tables.images, tables.annotations, selected).checkpoint(eager=True)
     ok = checked.where(F.col("outcome") == OK).select(
         "request_id",
         F.concat(F.col("request_id").cast("string"), F.lit("/"), stored_archive_name()).alias("archive_path"),
     )
-    crops = crop_regions(tables, requests, checked, selected).select(
-        "request_id", "member_name", "ok", "content", F.col("annotation_id").alias("_k")
-    )
-    black = blacken_regions(tables, requests, checked, selected).select(
-        "request_id", "member_name", "ok", "content", F.col("image_id").alias("_k")
-    )
-    blurred = blur_regions(tables, requests, checked, selected).select(
-        "request_id", "member_name", "ok", "content", F.col("image_id").alias("_k")
+    produced = edit_images(tables, requests, checked=checked, selected=selected).select(
+        "request_id", "member_name", "ok", "content", F.coalesce("annotation_id", "image_id").alias("_k")
     )
-    produced = crops.unionByName(black).unionByName(blurred)
     # Failed items travel with null content: the archive writer skips and lists them,
     # so the pixel work runs once for both the archives and the failure report.
     files = produced.join(ok, "request_id").select(

@@ -186,6 +186,26 @@ def test_process_region_requests_writes_archives(spark, world, scratch_dir):
     assert sorted(from_writer.collect()) == sorted(failures.collect())
 
 
+def test_requests_share_a_scan_and_keep_apart(world, monkeypatch):
+    tables, _ = world
+    spark = tables.images.sparkSession
+    # Blackening must not show in what later requests make of the same image.
+    actions = ["blacken", "crop", "blur", "crop"] * 5
+    requests = spark.createDataFrame([(i, 1, a, [2], 3, None) for i, a in enumerate(actions)], schemas.REGION_REQUESTS)
+    together = regions.edit_images(tables, requests)
+    plan = together._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    results = {(r.request_id, r.member_name, bytes(r.content)) for r in together.collect()}
+    assert len(results) == len(actions)
+    assert len({(actions[i], name, content) for i, name, content in results}) == 3
+    crop = next(content for i, name, content in results if i == 1)
+    pixels, _ = decode_image(crop)
+    assert (pixels[:12, :14] == _pixels(12, 64, 32)[20:32, 50:64]).all()
+    # Fewer requests per decoded image, or batches cut earlier, change nothing.
+    monkeypatch.setattr(regions, "REQUESTS_PER_DECODE", 2)
+    assert {(r.request_id, r.member_name, bytes(r.content)) for r in regions.edit_images(tables, requests).collect()} == results
+
+
 def test_a_requested_action_never_shapes_the_stored_path(world):
     tables, requests = world
     sly = requests.sparkSession.createDataFrame([(7, 1, "/../../../outside", [1], 15, None)], schemas.REGION_REQUESTS)
