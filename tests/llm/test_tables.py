@@ -37,6 +37,12 @@ def test_top_k_of_few_or_no_vectors(spark):
     assert topk.top_k(few.limit(0), F.col("vec_id") == 0, 5).count() == 0
 
 
+def test_top_k_never_broadcasts_the_copies_of_its_queries(spark):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    plan = topk.top_k(table, F.col("vec_id") % 100 == 0, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [lane" in plan and "BroadcastHashJoin [lane" not in plan
+
+
 def test_text_measures_match_plain_counting(spark):
     texts = [None, "", "a", "a b c a b c", "x y z\n\nx y z\r\nx y z", "  #tag 5% \t<b>\x0b", "no   break", "la " * 3000, noise(1, 200)]
     found = host_rules.measured(documents(spark, list(enumerate(texts))), ["doc_id"]).collect()
