@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from boxloom.functions.boxes import clamp_radius
 from boxloom.functions.names import crop_member_name
 from boxloom.operators.selection import annotations_for_labels
-from boxloom.session import ship_package
+from boxloom.session import ship_package, spread
 from boxloom.sources.pixels import (
     UndecodableImage,
     decode_image,
@@ -149,9 +149,7 @@ def _work_items(
     pixels = pixels.where(ranges_filter(F.col("image_id"), id_ranges(with_boxes, tables.images)))
     # Pixel work is CPU-bound Python: spread the items over every core rather than
     # leaving them in the few partitions the image scan happens to have.
-    spark = requests.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    return wanted.join(pixels, "image_id").repartition(parts, "image_id", "lane").select("image_id", "original_filename", "data", "work")
+    return spread(wanted.join(pixels, "image_id"), "image_id", "lane").select("image_id", "original_filename", "data", "work")
 
 
 def _pixel_box(box):

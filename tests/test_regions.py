@@ -233,3 +233,9 @@ def test_a_long_thin_box_blurs_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (blurred == 77).all() and peak < 60 * blurred.size
+
+
+def test_pixel_work_keeps_its_tasks_however_small_the_images(world):
+    tables, requests = world
+    items = regions._work_items(tables, requests, regions.ACTIONS)
+    assert items.rdd.getNumPartitions() >= items.sparkSession.sparkContext.defaultParallelism
