@@ -220,8 +220,7 @@ def ingest_archives(
         # Archives stay in storage: list members from the central directories, then read
         # only the candidates, each task seeking to the members it was given.
         members = screen_entries(list_archive_members(spread))
-        members = members.repartition(member_parts, "path", "entry_index")
-        members = fetch_member_bytes(members.withColumn("_read", F.col("outcome") == CANDIDATE), "_read").drop("_read")
+        members = fetch_member_bytes(members.withColumn("_read", F.col("outcome") == CANDIDATE), "_read", partitions=member_parts).drop("_read")
     else:
         members = screen_entries(expand_archives(spread))
         # Decoding is the costly step: members of one large archive are spread over many tasks.

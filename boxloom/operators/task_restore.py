@@ -17,6 +17,7 @@ from boxloom.functions.names import image_member_path
 from boxloom.operators.exports import FLAT_COLUMNS
 from boxloom.operators.ordering import global_rank
 from boxloom.operators.status import COMPLETED, LABELED, READY
+from boxloom.session import spread
 from boxloom.sources.archives import fetch_member_bytes, list_archive_members
 from boxloom.sources.workbooks import read_workbooks
 from boxloom.tables import Tables
@@ -47,7 +48,7 @@ def locate_pictures(rows: DataFrame, archives: DataFrame) -> DataFrame:
     )
     names = images.groupBy("task_id", "image_filename").agg(F.count("*").alias("images"))
     members = (
-        list_archive_members(archives.select("path").distinct())
+        list_archive_members(spread(archives.select("path").distinct(), "path"))
         .where(F.col("entry_name").startswith("images/"))
         .groupBy(F.regexp_extract("path", r"task_(-?\d+)_yolo\.zip$", 1).try_cast("bigint").alias("task_id"), "entry_name")
         .agg(F.count("*").alias("members"), F.min_by(F.struct("path", "entry_index"), "entry_index").alias("member"))
@@ -64,13 +65,12 @@ def locate_pictures(rows: DataFrame, archives: DataFrame) -> DataFrame:
 def restored_images(located: DataFrame) -> DataFrame:
     """The images table: every located image with its picture, byte for byte.
 
-    Images are spread over tasks one by one, so a large archive is no straggler.
-    Those whose member is damaged are left out.
+    Images whose member is damaged are left out.
     """
     wanted = located.where("reason is null").select(
         "*", F.lit(True).alias("wanted"), F.lit(None).cast("string").alias("member_error"), F.lit(None).cast("binary").alias("content")
     )
-    return fetch_member_bytes(wanted.repartition("path", "entry_index"), "wanted").where("content is not null").select(
+    return fetch_member_bytes(wanted, "wanted").where("content is not null").select(
         F.col("image_id").alias("id"),
         "task_id",
         F.col("image_filename").alias("original_filename"),

@@ -17,7 +17,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from boxloom.session import ship_package
+from boxloom.session import ship_package, spread
 from boxloom.sources.packaging import NewFile, filesystem_for
 
 # One header row plus this many data rows fill a sheet.
@@ -208,4 +208,4 @@ def read_workbooks(files: DataFrame, columns: list[str]) -> DataFrame:
                         held = []
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return files.select("path").distinct().mapInArrow(read, ", ".join(f"{name} string" for name in schema.names))
+    return spread(files.select("path").distinct(), "path").mapInArrow(read, ", ".join(f"{name} string" for name in schema.names))

@@ -232,3 +232,33 @@ def test_sql_lists_archive_members(spark, archives):
     assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
     counts = spark.sql("SELECT a.path, count(m.entry_name) n FROM inbox a, LATERAL archive_members(a.content) m WHERE m.entry_name LIKE '%.png' GROUP BY a.path")
     assert counts.count() > 0
+
+
+def test_members_are_fetched_from_one_open_archive_at_a_time(spark, tmp_path, monkeypatch):
+    from boxloom.sources import archives
+
+    for n in range(6):
+        with zipfile.ZipFile(tmp_path / f"{n}.zip", "w") as made:
+            for i in range(40):
+                made.writestr(f"{i}.txt", f"{n}/{i}")
+    paths = spark.createDataFrame([(str(tmp_path / f"{n}.zip"),) for n in range(6)], "path string")
+    listed = archives.list_archive_members(paths).withColumn("wanted", F.col("entry_index") != 3)
+    found = archives.fetch_member_bytes(listed, "wanted").withColumn("task", F.spark_partition_id()).collect()
+    for r in found:
+        text = f"{r.path[-5]}/{r.entry_index}".encode()
+        assert r.member_error is None and (r.content is None if r.entry_index == 3 else bytes(r.content) == text)
+    assert len(found) == 240
+    # Neighbouring members share a task, so not every task opens every archive.
+    assert len({(r.path, r.entry_index // archives.MEMBERS_PER_BLOCK, r.task) for r in found}) == 18
+
+    handles, most = [], []
+
+    def opened(path, open_zip=archives._open_zip):
+        handles.append(open_zip(path))
+        most.append(sum(not handle.closed for handle, _ in handles))
+        return handles[-1]
+
+    monkeypatch.setattr(archives, "_open_zip", opened)
+    rows = listed.orderBy("path", "entry_index").toArrow().to_batches()
+    assert sum(batch.num_rows for batch in archives._fetcher("wanted", 100)(iter(rows))) == 240
+    assert len(most) == 6 and max(most) == 1
