@@ -262,3 +262,17 @@ def test_members_are_fetched_from_one_open_archive_at_a_time(spark, tmp_path, mo
     rows = listed.orderBy("path", "entry_index").toArrow().to_batches()
     assert sum(batch.num_rows for batch in archives._fetcher("wanted", 100)(iter(rows))) == 240
     assert len(most) == 6 and max(most) == 1
+
+
+def test_members_of_many_archives_are_listed_in_small_batches(tmp_path):
+    import pyarrow as pa
+
+    from boxloom.sources import archives
+
+    for n in range(3):
+        with zipfile.ZipFile(tmp_path / f"{n}.zip", "w") as made:
+            for i in range(1500):
+                made.writestr(f"{i}.txt", "")
+    paths = pa.RecordBatch.from_pydict({"path": [str(tmp_path / f"{n}.zip") for n in range(3)]})
+    sizes = [batch.num_rows for batch in archives._list_members([paths])]
+    assert sum(sizes) == 4500 and max(sizes) <= archives._FLUSH_ROWS
