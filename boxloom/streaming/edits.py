@@ -25,6 +25,7 @@ from boxloom import schemas
 from boxloom.operators import changes
 from boxloom.operators.reports import task_progress
 from boxloom.operators.status import LABELED, refresh_statuses
+from boxloom.session import small_broadcasts
 from boxloom.streaming import state as st
 from boxloom.tables import Tables, ensure_checkpoint_dir
 
@@ -183,20 +184,21 @@ def process_edit_batch(
     if st.committed_attempt(state_dir, batch_id):
         return
     ensure_checkpoint_dir(spark)
-    current = EditState(spark, base, state_dir, before=batch_id)
-    fresh = changes.dedupe_log(edits).join(current.applied_seqs(), "seq", "left_anti").checkpoint(eager=True)
-    folder = st.new_attempt(state_dir, batch_id)
-    first, last = fresh.agg(F.min("seq")).first()[0], current.max_seq()
-    _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
-    if first is not None and last is not None and first < last:
-        log = st.read_parts(spark, [*st.committed_batches(state_dir, batch_id), folder], "edits", schemas.ANNOTATION_EDITS)
-        _replay_log(base, log.drop("batch"), folder, chunk_rows)
-    else:
-        if first is not None:
-            _write_changes(current, fresh, folder, chunk_rows)
-        if len(current.later) + 1 >= SNAPSHOT_EVERY:
-            _merge_state(current.followed_by(folder), folder)
-    st.commit(folder)
+    with small_broadcasts(spark, edits.sparkSession):
+        current = EditState(spark, base, state_dir, before=batch_id)
+        fresh = changes.dedupe_log(edits).join(current.applied_seqs(), "seq", "left_anti").checkpoint(eager=True)
+        folder = st.new_attempt(state_dir, batch_id)
+        first, last = fresh.agg(F.min("seq")).first()[0], current.max_seq()
+        _write(fresh.select(*schemas.ANNOTATION_EDITS.fieldNames()), folder, "edits")
+        if first is not None and last is not None and first < last:
+            log = st.read_parts(spark, [*st.committed_batches(state_dir, batch_id), folder], "edits", schemas.ANNOTATION_EDITS)
+            _replay_log(base, log.drop("batch"), folder, chunk_rows)
+        else:
+            if first is not None:
+                _write_changes(current, fresh, folder, chunk_rows)
+            if len(current.later) + 1 >= SNAPSHOT_EVERY:
+                _merge_state(current.followed_by(folder), folder)
+        st.commit(folder)
 
 
 def start_edit_stream(

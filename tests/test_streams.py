@@ -164,3 +164,22 @@ def test_edit_stream_compaction_snapshots(spark, monkeypatch):
     assert sorted(images.select("id", "status").collect()) == sorted(want.images.select("id", "status").collect())
     assert sorted(final.task_progress().collect()) == sorted(reports.task_progress(base.tasks, want.images).collect())
     assert sorted(final.label_counts().collect()) == sorted(reports.label_counts(want.annotations, base.labels).collect())
+
+
+def test_edit_batches_broadcast_small_tables_only(spark, monkeypatch):
+    from boxloom.session import MOST_BROADCAST
+
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before, seen = spark.conf.get(name), []
+    write = edit_stream._write_changes
+
+    def watched(current, fresh, *rest):
+        seen.extend([spark.conf.get(name), fresh.sparkSession.conf.get(name)])
+        write(current, fresh, *rest)
+
+    monkeypatch.setattr(edit_stream, "_write_changes", watched)
+    root, work = data_dir("sf0.001"), _folder()
+    read_table(spark, root, "annotation_edits").write.parquet(os.path.join(work, "inbox", "piece=0"))
+    places = [os.path.join(work, n) for n in ("state", "checkpoint")]
+    edit_stream.start_edit_stream(spark, os.path.join(work, "inbox", "*"), load_tables(spark, root), *places).awaitTermination()
+    assert seen == [str(MOST_BROADCAST)] * 2 and spark.conf.get(name) == before
