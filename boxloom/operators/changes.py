@@ -99,9 +99,10 @@ def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[Data
     deletes took away: origin 'start' for rows of the starting table, 'added'
     for rows added earlier in the same log.
     """
+    # Checkpointed like the removed rows below: no larger than the log, and the start of many branches.
     with_op = replay.outcomes.join(
         replay.classified.select("seq", "op", "image_id", "label_id", "annotation_id"), "seq"
-    )
+    ).checkpoint()
     rejects = replay.classified.where(F.col("static_reason").isNotNull()).select(
         "seq", "op", F.col("static_reason").alias("reason")
     ).unionByName(with_op.where(~F.col("accepted")).select("seq", "op", "reason"))
@@ -130,7 +131,7 @@ def edit_effects(replay: AnnotationReplay, annotations: DataFrame) -> tuple[Data
         .join(annotations.select(F.col("id").alias("target"), "image_id", "label_id"), "target")
         .select(F.col("target").alias("id"), "image_id", "label_id", F.lit("start").alias("origin"))
     )
-    removed_rows = from_adds.unionByName(from_start)
+    removed_rows = from_adds.unionByName(from_start).checkpoint()
     touched = added_images.unionByName(removed_rows.select(F.col("image_id").alias("id"))).distinct()
     return rejects, touched, removed_rows
 

@@ -25,7 +25,7 @@ from boxloom import schemas
 from boxloom.operators import changes
 from boxloom.operators.reports import task_progress
 from boxloom.operators.status import LABELED, refresh_statuses
-from boxloom.session import small_broadcasts
+from boxloom.session import shuffled_joins
 from boxloom.streaming import state as st
 from boxloom.tables import Tables, ensure_checkpoint_dir
 
@@ -128,7 +128,8 @@ def _replay_log(base: Tables, full_log: DataFrame, folder: str, chunk_rows: int)
     _write(result.tasks.select("id", "status"), folder, "snapshot_task_status")
     _write(result.rejects, folder, "snapshot_rejects")
     _write(task_progress(base.tasks, result.images), folder, "snapshot_progress")
-    _write(result.annotations.groupBy("label_id").agg(F.count("*").alias("n")), folder, "snapshot_label_counts")
+    written = st.read_parts(base.annotations.sparkSession, [folder], "snapshot_annotations", _ANN)
+    _write(written.groupBy("label_id").agg(F.count("*").alias("n")), folder, "snapshot_label_counts")
     _write(full_log.select("seq").distinct(), folder, "snapshot_seqs")
 
 
@@ -153,8 +154,9 @@ def _write_changes(current: EditState, fresh: DataFrame, folder: str, chunk_rows
     _write(replay.survivors, folder, "added")
     _write(replay.deleted_ids, folder, "deleted")
     _write(rejects, folder, "rejects")
-    new_annotations = annotations.join(replay.deleted_ids, "id", "left_anti").unionByName(replay.survivors)
-    touched, _, _ = refresh_statuses(tasks, images, new_annotations, touched_ids)
+    # What was just written is read back, so that the joins behind it run once.
+    new_annotations = current.followed_by(folder).annotations()
+    touched, _, _ = refresh_statuses(tasks, images, new_annotations, touched_ids, checkpoint_small=True)
     touched = touched.checkpoint(eager=True)
     _write(touched.select(F.col("image_id").alias("id"), F.col("image_status").alias("status")), folder, "image_status")
     _write(
@@ -171,7 +173,8 @@ def _write_changes(current: EditState, fresh: DataFrame, folder: str, chunk_rows
         ).alias("labeled_delta"),
     )
     _write(flips.groupBy("task_id").agg(F.sum("labeled_delta").cast("bigint").alias("labeled_delta")), folder, "progress_delta")
-    plus = replay.survivors.select("label_id", F.lit(1).cast("bigint").alias("delta"))
+    added = st.read_parts(current.spark, [folder], "added", _ANN)
+    plus = added.select("label_id", F.lit(1).cast("bigint").alias("delta"))
     # Rows added and deleted within this batch never reached the table: only starting rows count as removals.
     minus = removed.where(F.col("origin") == "start").select("label_id", F.lit(-1).cast("bigint").alias("delta"))
     _write(plus.unionByName(minus).groupBy("label_id").agg(F.sum("delta").cast("bigint").alias("delta")), folder, "label_delta")
@@ -184,7 +187,7 @@ def process_edit_batch(
     if st.committed_attempt(state_dir, batch_id):
         return
     ensure_checkpoint_dir(spark)
-    with small_broadcasts(spark, edits.sparkSession):
+    with shuffled_joins(spark, edits.sparkSession):
         current = EditState(spark, base, state_dir, before=batch_id)
         fresh = changes.dedupe_log(edits).join(current.applied_seqs(), "seq", "left_anti").checkpoint(eager=True)
         folder = st.new_attempt(state_dir, batch_id)

@@ -3,12 +3,14 @@
 import os
 import tempfile
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from boxloom import schemas
 from boxloom.operators import changes, ingest, reports
 from boxloom.streaming import edits as edit_stream
 from boxloom.streaming import ingest as ingest_stream
-from boxloom.tables import load_tables, read_table
+from boxloom.tables import Tables, load_tables, read_table
 from tests.conftest import data_dir
 
 
@@ -183,3 +185,28 @@ def test_edit_batches_broadcast_small_tables_only(spark, monkeypatch):
     places = [os.path.join(work, n) for n in ("state", "checkpoint")]
     edit_stream.start_edit_stream(spark, os.path.join(work, "inbox", "*"), load_tables(spark, root), *places).awaitTermination()
     assert seen == [str(MOST_BROADCAST)] * 2 and spark.conf.get(name) == before
+
+
+def test_edit_batch_sends_no_table_through_the_driver(spark, monkeypatch):
+    box = Row(x=1.0, y=2.0, width=3.0, height=4.0)
+    base = Tables(
+        spark.createDataFrame([(1, "a.zip", "ready", None)], schemas.TASKS),
+        spark.createDataFrame([Row(id=i, task_id=1, status="labeled") for i in (1, 2, 3)]),
+        spark.createDataFrame([(1, "Cat")], schemas.LABELS),
+        spark.createDataFrame([(i, i, 1, box) for i in (1, 2)], schemas.ANNOTATIONS),
+    )
+    edits = [Row(1, "delete", 1, None, None, None, None), Row(2, "add", None, 3, 1, box, None)]
+    plans, write = {}, edit_stream._write
+
+    def watched(df, folder, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, folder, name)
+
+    monkeypatch.setattr(edit_stream, "_write", watched)
+    state = os.path.join(_folder(), "state")
+    edit_stream.process_edit_batch(spark, base, spark.createDataFrame(edits, schemas.ANNOTATION_EDITS), 0, state, 10)
+    assert {"added", "deleted", "image_status", "task_status", "progress_delta", "label_delta"} <= plans.keys()
+    assert [name for name, plan in plans.items() if "Broadcast" in plan] == []
+    final = edit_stream.EditState(spark, base, state)
+    assert sorted((r.id, r.image_id) for r in final.annotations().collect()) == [(2, 2), (3, 3)]
+    assert [tuple(r) for r in final.task_progress().collect()] == [(1, 3, 2)]
