@@ -35,6 +35,9 @@ from boxloom.tables import ensure_checkpoint_dir
 
 #: Consecutive edits that are numbered together.
 CHUNK_ROWS = 1_000_000
+#: Edits that one task sorts. Spark samples the sort keys of every task on the driver, so
+#: their number follows the log: a small batch of a stream is sorted by a single task.
+SORT_ROWS = 100_000
 
 EXISTS = "exists"
 IN_USE = "in_use"
@@ -213,7 +216,7 @@ def replay(
     free = (F.col("op") == "add") & F.col("reason").isNull()
     settled = judged.where(~F.col("step") & ~free)
 
-    placed = global_rank(judged.where(F.col("step") | free).drop("reason"), [F.col("seq").asc()], name="place")
+    placed = global_rank(judged.where(F.col("step") | free).drop("reason"), [F.col("seq").asc()], name="place", partitions=1 + edits // SORT_ROWS)
     known = stored.join(leaving, "id", "left_semi").select(F.col("id").alias("target"), "key")
     known = known if unique_names else known.where(above)
     known = known.unionByName(spark.range(1).select(F.lit(floor).cast("bigint").alias("target"), F.lit(None).cast("string").alias("key")))

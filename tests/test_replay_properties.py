@@ -9,6 +9,7 @@ from pyspark.sql import Row
 
 from boxloom import schemas
 from boxloom.operators import changes
+from boxloom.operators import replay as replays
 from boxloom.operators.replay import replay
 from boxloom.tables import Tables
 from tests import brute
@@ -104,3 +105,21 @@ def test_long_log_equals_sequential(spark):
     assert {r.seq for r in rows if not r.accepted} == rejected
     kept = {r.id for r in start.join(done.deleted_ids, "id", "left_anti").collect()}
     assert kept | {r.new_id for r in rows if r.alive} == present
+
+
+def test_sorting_tasks_follow_the_number_of_edits(spark, monkeypatch):
+    """Each sorting task sends sampled keys to the driver, so a small log must not get one for every shuffle partition."""
+    rank, asked = replays.global_rank, []
+
+    def watched(rows, order, name="rank", partitions=None):
+        asked.append(partitions)
+        return rank(rows, order, name, partitions)
+
+    monkeypatch.setattr(replays, "global_rank", watched)
+    start = spark.createDataFrame([(7, None)], "id bigint, key string")
+    log = spark.createDataFrame([(seq, "add", None, None) for seq in range(25)], "seq bigint, op string, target bigint, key string")
+    for most in (replays.SORT_ROWS, 10):
+        monkeypatch.setattr(replays, "SORT_ROWS", most)
+        done = replay(log, start, "absent")
+        assert {r.seq: r.new_id for r in done.outcomes.collect()} == {seq: 8 + seq for seq in range(25)}
+    assert asked == [1, 3]
